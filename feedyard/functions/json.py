@@ -105,3 +105,15 @@ def decode_object(df: DataFrame, obj_col: str, fields, keep: list[str],
     checked = checked.withColumn("valid", F.coalesce(valid, F.lit(False)))
     return checked.select(*keep, *[F.when(F.col("valid"), F.col(n)).alias(name)
                                    for (name, _), n in zip(fields, names)], "valid")
+
+
+def variant_value(field: Column, kind: str) -> Column:
+    """Lenient typed value of a VARIANT: the value when its JSON type fits
+    ``kind`` (integer text counts for integer kinds), else null."""
+    value, _ = typed_field(field, F.schema_of_variant(field), kind)
+    return value
+
+
+def path_value(parsed: Column, path: str, kind: str) -> Column:
+    """Lenient typed value at a JSON path of a parsed VARIANT."""
+    return variant_value(F.variant_get(parsed, path, "variant"), kind)

@@ -15,13 +15,14 @@ import json
 import pandas as pd
 from pyspark.sql import functions as F
 
-from feedyard.schemas import PROFILE_SPACED_NAMES, PROFILE_WIRE_NAMES
+from feedyard.schemas import PROFILE_SPACED_NAMES, PROFILE_WIRE_NAMES, struct_of
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 BIGINT_MIN, BIGINT_MAX = -(2 ** 63), 2 ** 63 - 1
 
-PARSED_PROFILE = ("id bigint, login string, name string, html_url string, public_repos int, "
-                  "public_gists int, followers int, following int")
+PARSED_PROFILE = struct_of([("id", "bigint"), ("login", "string"), ("name", "string"),
+                            ("html_url", "string"), ("public_repos", "int"),
+                            ("public_gists", "int"), ("followers", "int"), ("following", "int")])
 _SPACED = frozenset(PROFILE_SPACED_NAMES)
 _WIRE = frozenset(PROFILE_WIRE_NAMES)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Whitespace: the Unicode White_Space characters plus the separators
 # U+001C-U+001F, written as a Java regex class.
@@ -78,7 +79,7 @@ def _decode_escapes(value: str) -> str:
         return value
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def decode_escapes(text: pd.Series) -> pd.Series:
     """Read UTF-8 bytes one per character and decode Python backslash escapes.
 

@@ -22,6 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Running word counts keep one entry per distinct word forever; RocksDB
     # keeps that state off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
