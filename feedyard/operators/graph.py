@@ -14,59 +14,102 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHECKPOINT_EVERY = 5
+# Per-node state (an id, a flag and a number) is broadcast to the edge join
+# when the graph has at most this many nodes (counted exactly first);
+# larger graphs use shuffle joins.
+BROADCAST_NODES = 2_000_000
 
 
-def _advance(state: DataFrame, previous: DataFrame | None, iteration: int) -> DataFrame:
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= BROADCAST_NODES else df
+
+
+def _advance(state: DataFrame, iteration: int) -> DataFrame:
+    """Keep an iteration's state: persisted, or checkpointed every few
+    iterations.  The caller releases the previous state only after this one
+    has been computed."""
     if iteration % CHECKPOINT_EVERY == 0:
-        state = state.checkpoint(eager=True)
-    else:
-        state = state.persist(StorageLevel.MEMORY_AND_DISK)
+        return state.checkpoint(eager=True)
+    return state.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _release(previous: DataFrame | None) -> None:
     if previous is not None:
         previous.unpersist()
-    return state
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
-             damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-9, max_iter: int = 500,
+             block: int = 10) -> DataFrame:
     """PageRank over a weighted directed edge list; returns (id, rank).
 
     r(v) = (1-d)/N + d * (sum over u->v of r(u) w(u,v) / W(u) + D/N), where
     W(u) is u's total out-weight and D the rank held by nodes without
-    out-edges.  Iterates from the uniform vector until the L1 change is
-    below ``tol``.  Ranks sum to 1.
+    out-edges.  Ranks sum to 1.
+
+    The dangling mass travels through one virtual node: every node without
+    out-edges links to it, and it links to every node with weight 1/N.  Its
+    own update is undamped, so the fixed point is exactly the one above,
+    so each iteration is a join and an aggregation with nothing pulled to the
+    driver.  ``block`` iterations run as one job, checkpointed at its end;
+    the L1 change of its last iteration (one number) decides whether to
+    stop (below ``tol``).
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"),
                      F.col(weight).cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    links = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
-    links = links.checkpoint(eager=True)
+    real = e.join(out_w, "src").select(
+        "src", F.lit(False).alias("src_v"), "dst", F.lit(False).alias("dst_v"),
+        (F.col("w") / F.col("out_weight")).alias("p"))
     nodes = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct()
-    nodes = nodes.join(out_w.select(F.col("src").alias("id"), F.lit(False).alias("sink")),
-                       "id", "left").select("id", F.coalesce("sink", F.lit(True)).alias("sink"))
     nodes = nodes.checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("id", "sink", F.lit(1.0 / n).alias("rank"))
-    dangling = float(ranks.where("sink").count()) / n
-    previous = None
-    for iteration in range(1, max_iter + 1):
-        contrib = links.join(ranks.select(F.col("id").alias("src"), "rank"), "src") \
-            .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(contrib, ranks["id"] == contrib["dst"], "left").select(
-            "id", "sink", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0)))
-            .alias("rank"), F.col("rank").alias("_old"))
-        new = _advance(new, previous, iteration)
-        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("diff"),
-                        F.sum(F.when(F.col("sink"), F.col("rank")).otherwise(0.0))
-                        .alias("dangling")).first()
-        dangling = float(stats["dangling"] or 0.0)
-        previous = new
-        ranks = new.drop("_old")
-        if stats["diff"] < tol:
+    sinks = nodes.join(out_w, nodes["id"] == out_w["src"], "left_anti")
+    to_virtual = sinks.select(F.col("id").alias("src"), F.lit(False).alias("src_v"),
+                              F.lit(0).cast("bigint").alias("dst"), F.lit(True).alias("dst_v"),
+                              F.lit(1.0).alias("p"))
+    from_virtual = nodes.select(F.lit(0).cast("bigint").alias("src"), F.lit(True).alias("src_v"),
+                                F.col("id").alias("dst"), F.lit(False).alias("dst_v"),
+                                F.lit(1.0 / n).alias("p"))
+    links = real.unionByName(to_virtual).unionByName(from_virtual).checkpoint(eager=True)
+    keys = nodes.select("id", F.lit(False).alias("v")).unionByName(
+        nodes.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("id"),
+                                           F.lit(True).alias("v"))).checkpoint(eager=True)
+    state = keys.select("id", "v", F.when(F.col("v"), F.lit(0.0))
+                        .otherwise(F.lit(1.0 / n)).alias("rank")).checkpoint(eager=True)
+    teleport = (1.0 - damping) / n
+
+    def step(ranks: DataFrame, keep_old: bool) -> DataFrame:
+        contrib = links.join(_small(ranks.select(F.col("id").alias("src"),
+                                                 F.col("v").alias("src_v"), "rank"), n + 1),
+                             ["src", "src_v"]) \
+            .groupBy(F.col("dst").alias("id"), F.col("dst_v").alias("v")) \
+            .agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
+        base = ranks.select("id", "v", F.col("rank").alias("_old")) if keep_old else keys
+        c = F.coalesce(F.col("c"), F.lit(0.0))
+        out = base.join(_small(contrib, n + 1), ["id", "v"], "left").withColumn(
+            "rank", F.when(F.col("v"), c).otherwise(F.lit(teleport) + F.lit(damping) * c))
+        return out.select("id", "v", "rank", *(["_old"] if keep_old else []))
+
+    done = 0
+    while done < max_iter:
+        # A block of iterations is one plan; each step reads the previous
+        # ranks once, so the plan grows linearly, and only the last step
+        # keeps the previous ranks for the convergence check.
+        steps = min(block, max_iter - done)
+        current = state
+        for _ in range(steps - 1):
+            current = step(current, keep_old=False)
+        current = step(current, keep_old=True).checkpoint(eager=True)
+        done += steps
+        diff = current.where(~F.col("v")).agg(
+            F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        state = current.drop("_old")
+        if diff is None or diff < tol:
             break
-    return ranks.select("id", "rank")
+    return state.where(~F.col("v")).select("id", "rank")
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -82,18 +125,20 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             .where(F.col("a") != F.col("b")).distinct()
     both = both.checkpoint(eager=True)
     nodes = e.select(F.col("a").alias("id")).union(e.select(F.col("b").alias("id"))).distinct()
-    labels = nodes.select("id", F.col("id").alias("label"))
-    previous = None
+    # Every node also offers its label to itself, so one aggregation gives
+    # the minimum over the node and its neighbours and reads the labels once.
+    offers = both.unionByName(nodes.select(F.col("id").alias("a"), F.col("id").alias("b")))
+    offers = offers.checkpoint(eager=True)
+    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    n = labels.count()
     for iteration in range(1, max_iter + 1):
-        offered = both.join(labels.select(F.col("id").alias("a"), "label"), "a") \
-            .groupBy(F.col("b").alias("id")).agg(F.min("label").alias("offer"))
-        new = labels.join(offered, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label")))
-            .alias("label"), F.col("label").alias("_old"))
-        new = _advance(new, previous, iteration)
-        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
-        previous = new
-        labels = new.drop("_old")
+        new = offers.join(_small(labels.select(F.col("id").alias("a"), "label"), n), "a") \
+            .groupBy(F.col("b").alias("id")).agg(F.min("label").alias("label"))
+        new = _advance(new, iteration)
+        changed = new.join(_small(labels.select("id", F.col("label").alias("_old")), n), "id") \
+            .where(F.col("label") != F.col("_old")).count()
+        _release(labels)
+        labels = new
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
