@@ -154,3 +154,17 @@ FEED_NAMES = PROFILE_WIRE_NAMES
 def listing_items_job(spark: SparkSession, root: str) -> DataFrame:
     """Repository items of the landed listing responses."""
     return listing_items(repo_listings(spark, root))
+
+
+# -- reference SQL (DuckDB) over the landed tables, used as test oracles ---------------------
+
+RESPONSE_STATUS_SUMMARY_SQL = """
+WITH r AS (
+  SELECT 'repo_listings' AS source, status, body, fetched_at FROM repo_listings
+  UNION ALL
+  SELECT 'profile_responses' AS source, status, body, fetched_at FROM profile_responses)
+SELECT source, status, count(*) AS responses, count(*) FILTER (WHERE body IS NULL) AS null_bodies,
+       count(*) FILTER (WHERE body IN ('', '[]', '{}')) AS empty_bodies,
+       min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM r GROUP BY source, status
+"""

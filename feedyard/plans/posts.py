@@ -289,3 +289,128 @@ def approx_daily_authors(spark: SparkSession, root: str) -> DataFrame:
     return posts.groupBy(utc_date(F.col("created_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("posts"),
         F.approx_count_distinct("user.id", 0.01).alias("authors_est"))
+
+
+# -- reference SQL (DuckDB) over the landed tables, used as test oracles ---------------------
+
+# Current copy of each post, as a common table expression.
+CURRENT_POSTS_CTE = """
+cur AS (
+  SELECT * FROM raw_posts
+  QUALIFY row_number() OVER (PARTITION BY id_str
+                             ORDER BY fetched_at DESC, retweet_count DESC, favorite_count DESC) = 1)
+"""
+# Non-whitespace run as an RE2 class (Unicode White_Space plus U+001C-U+001F excluded).
+_NS = ("[^\\t-\\r\\x1c-\\x20\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}"
+       "\\x{202f}\\x{205f}\\x{3000}]+")
+CLEAN_TEXT_SQL_EXPR = (
+    "trim(regexp_replace(lower(replace(regexp_replace(regexp_replace(regexp_replace("
+    "full_text, '(?:www\\.|https?://)" + _NS + "', 'URL', 'g'), '[^\\x00-\\x7f]', '', 'g'), "
+    "'@" + _NS + "', 'USER', 'g'), 'RT', '')), '[^a-z1-9]+', ' ', 'g'), ' ')")
+
+CLEAN_POST_TEXT_SQL = f"""
+WITH {CURRENT_POSTS_CTE}
+SELECT id_str, {CLEAN_TEXT_SQL_EXPR} AS clean FROM cur WHERE full_text IS NOT NULL
+"""
+
+POST_HASHTAGS_SQL = f"""
+WITH {CURRENT_POSTS_CTE}
+SELECT id_str, coalesce(list_transform(entities.hashtags, lambda h: h.text), []::VARCHAR[]) AS hashtags
+FROM cur WHERE entities IS NOT NULL
+"""
+
+HASHTAG_COUNTS_SQL = f"""
+WITH {CURRENT_POSTS_CTE},
+uses AS (SELECT id_str, "user".id AS user_id, lower(unnest(entities.hashtags).text) AS tag FROM cur)
+SELECT tag, count(*) AS uses, count(DISTINCT id_str) AS posts, count(DISTINCT user_id) AS authors
+FROM uses WHERE tag IS NOT NULL GROUP BY tag
+"""
+
+TOP_HASHTAGS_BY_LANG_SQL = f"""
+WITH {CURRENT_POSTS_CTE},
+uses AS (SELECT lang, lower(unnest(entities.hashtags).text) AS tag FROM cur WHERE lang IS NOT NULL),
+counted AS (SELECT lang, tag, count(*) AS uses FROM uses WHERE tag IS NOT NULL GROUP BY lang, tag)
+SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY uses DESC, tag) AS INTEGER) AS rank,
+       tag, uses
+FROM counted QUALIFY rank <= 10
+"""
+
+LINK_DOMAINS_SQL = f"""
+WITH {CURRENT_POSTS_CTE},
+links AS (SELECT id_str, "user".id AS user_id, unnest(entities.urls).expanded_url AS url FROM cur)
+SELECT translate(regexp_extract(url, '^.*?://([^/:?#]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                 'abcdefghijklmnopqrstuvwxyz') AS domain, count(*) AS links,
+       count(DISTINCT id_str) AS posts, count(DISTINCT user_id) AS authors
+FROM links WHERE url LIKE '%://%' GROUP BY 1
+"""
+
+HOURLY_POST_COUNTS_SQL = f"""
+WITH {CURRENT_POSTS_CTE}
+SELECT date_trunc('hour', created_at) AS hour, count(*) AS posts,
+       count(DISTINCT "user".id) AS authors, count(*) FILTER (WHERE lang = 'en') AS en_posts,
+       count(*) FILTER (WHERE len(entities.urls) > 0) AS with_links
+FROM cur GROUP BY 1
+"""
+
+POST_SUMMARY_BY_LANG_SQL = f"""
+WITH {CURRENT_POSTS_CTE}
+SELECT lang, count(*) AS posts, count(DISTINCT "user".id) AS authors,
+       sum(retweet_count) AS retweets, sum(favorite_count) AS favorites,
+       avg("user".followers_count) AS followers_avg, max("user".followers_count) AS followers_max
+FROM cur GROUP BY lang
+"""
+
+RETWEET_SHARE_BY_LANG_SQL = f"""
+WITH {CURRENT_POSTS_CTE}
+SELECT lang, count(*) AS posts,
+       count(*) FILTER (WHERE starts_with(full_text, 'RT @')) AS retweets,
+       (count(*) FILTER (WHERE starts_with(full_text, 'RT @')))::DOUBLE / count(*) AS share
+FROM cur GROUP BY lang
+"""
+
+AUTHOR_ENGAGEMENT_SQL = f"""
+WITH {CURRENT_POSTS_CTE}
+SELECT "user".id AS user_id,
+       arg_max("user".screen_name, (epoch_us(created_at)::HUGEINT * 100000000000000000000
+                                    + id_str::HUGEINT)) AS screen_name,
+       count(*) AS posts, sum(retweet_count) AS retweets, sum(favorite_count) AS favorites,
+       min(created_at) AS first_post_at, max(created_at) AS last_post_at
+FROM cur WHERE "user".id IS NOT NULL GROUP BY 1
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH {CURRENT_POSTS_CTE},
+firsts AS (SELECT id_str, min(fetched_at) AS first_fetched_at FROM raw_posts GROUP BY id_str)
+SELECT cur.id_str, cur."user".id AS user_id, cur.created_at, f.first_fetched_at,
+       (epoch_us(f.first_fetched_at) - epoch_us(cur.created_at)) // 1000000 AS lag_seconds
+FROM cur JOIN firsts f USING (id_str)
+WHERE epoch_us(f.first_fetched_at) - epoch_us(cur.created_at) > 3600000000
+"""
+
+POST_UPSERT_SQL = f"""
+WITH {CURRENT_POSTS_CTE},
+n AS (SELECT id_str, count(*) AS landings FROM raw_posts GROUP BY id_str)
+SELECT id_str, created_at, full_text, lang, retweet_count, favorite_count, "user".id AS user_id,
+       fetched_at, landings
+FROM cur JOIN n USING (id_str)
+"""
+
+POST_FEED_SQL = """
+WITH m AS (
+  SELECT * FROM raw_posts
+  WHERE lang = 'en' AND regexp_matches(full_text, '(?i)(^|[^\\pL\\pN_])music([^\\pL\\pN_]|$)')
+  QUALIFY row_number() OVER (PARTITION BY id_str
+                             ORDER BY fetched_at DESC, retweet_count DESC, favorite_count DESC) = 1)
+SELECT id_str, "user".name AS username, full_text AS tweet, "user".location AS location,
+       retweet_count, favorite_count, "user".followers_count AS followers_count, lang
+FROM m
+"""
+
+REPEATED_POST_TEXTS_SQL = f"""
+WITH {CURRENT_POSTS_CTE},
+c AS (SELECT id_str, "user".id AS user_id, {CLEAN_TEXT_SQL_EXPR} AS clean
+      FROM cur WHERE full_text IS NOT NULL)
+SELECT clean, count(*) AS posts, count(DISTINCT user_id) AS authors,
+       arg_min(id_str, id_str::HUGEINT) AS first_id
+FROM c WHERE clean <> '' GROUP BY clean HAVING count(*) >= 2
+"""

@@ -184,3 +184,41 @@ def repo_owner_enrichment(repos: DataFrame, profiles: DataFrame) -> DataFrame:
     joined = repos.join(by_login, repos["owner"] == by_login["_login"], "left")
     return joined.select("partition", "offset", "id", "name", "owner", "owner_id",
                          "owner_name", "owner_followers")
+
+
+# -- reference SQL (DuckDB) over the landed tables, used as test oracles ---------------------
+
+TOPIC_PARTITION_OFFSETS_SQL = """
+SELECT topic, "partition", count(*) AS messages, min("offset") AS min_offset,
+       max("offset") AS max_offset, max("offset") - min("offset") + 1 - count(*) AS missing,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       count(*) FILTER (WHERE "key" IS NULL) AS null_keys
+FROM topic_messages GROUP BY topic, "partition"
+"""
+
+OUT_OF_ORDER_MESSAGES_SQL = """
+WITH s AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM topic_messages)
+SELECT topic, "partition", "offset", "timestamp" AS ts,
+       (epoch_us(prior_max) - epoch_us("timestamp")) / 1e6 AS behind_seconds
+FROM s WHERE "timestamp" < prior_max
+"""
+
+REPEATED_MESSAGES_SQL = """
+WITH m AS (
+  SELECT topic, "partition", "offset", "value",
+         lag("offset") OVER w AS prev_offset, lag("value") OVER w AS prev_value
+  FROM topic_messages WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset")),
+f AS (
+  SELECT *, CASE WHEN prev_offset = "offset" - 1 AND prev_value IS NOT DISTINCT FROM "value"
+                 THEN 0 ELSE 1 END AS starts
+  FROM m),
+g AS (
+  SELECT *, sum(starts) OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS run FROM f)
+SELECT topic, "partition", min("offset") AS first_offset, count(*) AS copies,
+       CAST(octet_length(any_value("value")) AS INTEGER) AS bytes
+FROM g GROUP BY topic, "partition", run HAVING count(*) >= 2
+"""

@@ -191,3 +191,96 @@ def cells_to_profiles(spark: SparkSession, root: str) -> DataFrame:
         "login", "name", "html_url",
         *[integer_text(F.col(q), "int").alias(q)
           for q in ["public_repos", "public_gists", "followers", "following"]])
+
+
+# -- reference SQL (DuckDB) over the landed tables, used as test oracles ---------------------
+
+ARCHIVE_COLLAPSE_REPEATS_SQL = """
+SELECT file, line_no, line FROM archive_lines
+QUALIFY lag(line) OVER (PARTITION BY file ORDER BY line_no) IS DISTINCT FROM line
+"""
+
+# Export lines split by position; shared by the scan and the rejects.
+_EXPORT_FIELDS_CTE = """
+prepared AS (
+  SELECT file, line_no,
+         CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS line
+  FROM export_lines),
+fields AS (
+  SELECT file, line_no, line, string_split(line, ',') AS f FROM prepared
+  WHERE line <> '' AND line <> 'ID,Login,Name,HTML URL,Public Repos,Public Gists,Followers,Following')
+"""
+
+
+def _number(i: int, kind: str) -> str:
+    return (f"CASE WHEN regexp_full_match(f[{i}], '-?[0-9]+') THEN TRY_CAST(f[{i}] AS {kind}) END")
+
+
+def _text(i: int) -> str:
+    return f"CASE WHEN f[{i}] <> '\\N' THEN f[{i}] END"
+
+
+EXPORT_SCAN_SQL = f"""
+WITH {_EXPORT_FIELDS_CTE}
+SELECT file, line_no, {_number(1, 'BIGINT')} AS id, {_text(2)} AS login, {_text(3)} AS name,
+       {_text(4)} AS html_url, {_number(5, 'INTEGER')} AS public_repos,
+       {_number(6, 'INTEGER')} AS public_gists, {_number(7, 'INTEGER')} AS num_followers,
+       {_number(8, 'INTEGER')} AS num_following
+FROM fields
+"""
+
+
+def _number_ok(i: int, kind: str) -> str:
+    return (f"(f[{i}] = '\\N' OR (regexp_full_match(f[{i}], '-?[0-9]+') "
+            f"AND TRY_CAST(f[{i}] AS {kind}) IS NOT NULL))")
+
+
+EXPORT_REJECTS_SQL = f"""
+WITH {_EXPORT_FIELDS_CTE}
+SELECT file, line_no, line, CAST(len(f) AS INTEGER) AS fields,
+       CASE WHEN len(f) <> 8 THEN 'fields' ELSE 'number' END AS reason
+FROM fields
+WHERE len(f) <> 8 OR NOT ({_number_ok(1, 'BIGINT')} AND {_number_ok(5, 'INTEGER')}
+                          AND {_number_ok(6, 'INTEGER')} AND {_number_ok(7, 'INTEGER')}
+                          AND {_number_ok(8, 'INTEGER')})
+"""
+
+WAREHOUSE_LOAD_SQL = f"""
+WITH scan AS ({EXPORT_SCAN_SQL})
+SELECT id, login, name, html_url, public_repos, public_gists, num_followers, num_following FROM scan
+"""
+
+WAREHOUSE_ORDER_BY_ID_SQL = f"""
+WITH scan AS ({EXPORT_SCAN_SQL})
+SELECT row_number() OVER (ORDER BY id ASC NULLS LAST, login ASC NULLS LAST, name ASC NULLS LAST,
+                                   html_url ASC NULLS LAST, public_repos ASC NULLS LAST,
+                                   public_gists ASC NULLS LAST, num_followers ASC NULLS LAST,
+                                   num_following ASC NULLS LAST) AS pos,
+       id, login, name, html_url, public_repos, public_gists, num_followers, num_following
+FROM scan
+"""
+
+CURRENT_CELLS_SQL = """
+SELECT row_key, family, qualifier, arg_max(value, seq) AS value,
+       arg_max(written_at, seq) AS last_written_at, count(*) AS puts
+FROM cell_puts GROUP BY row_key, family, qualifier
+"""
+
+
+def _cell(q: str) -> str:
+    return f"arg_max(value, seq) FILTER (WHERE qualifier = '{q}')"
+
+
+def _int_cell(q: str) -> str:
+    v = _cell(q)
+    return f"CASE WHEN regexp_full_match({v}, '-?[0-9]+') THEN TRY_CAST({v} AS INTEGER) END"
+
+
+CELLS_TO_PROFILES_SQL = f"""
+SELECT row_key,
+       CASE WHEN regexp_full_match(row_key, '-?[0-9]+') THEN TRY_CAST(row_key AS BIGINT) END AS id,
+       {_cell('login')} AS login, {_cell('name')} AS name, {_cell('html_url')} AS html_url,
+       {_int_cell('public_repos')} AS public_repos, {_int_cell('public_gists')} AS public_gists,
+       {_int_cell('followers')} AS followers, {_int_cell('following')} AS following
+FROM cell_puts WHERE family = 'info' GROUP BY row_key
+"""
