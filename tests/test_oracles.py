@@ -31,6 +31,9 @@ CASES = [
      warehouse.ARCHIVE_COLLAPSE_REPEATS_SQL),
     ("export_scan", warehouse.export_scan, warehouse.EXPORT_SCAN_SQL),
     ("export_rejects", warehouse.export_rejects, warehouse.EXPORT_REJECTS_SQL),
+    ("warehouse_load", warehouse.warehouse_load, warehouse.WAREHOUSE_LOAD_SQL),
+    ("warehouse_order_by_id", warehouse.warehouse_order_by_id,
+     warehouse.WAREHOUSE_ORDER_BY_ID_SQL),
     ("current_cells", warehouse.current_cells, warehouse.CURRENT_CELLS_SQL),
     ("cells_to_profiles", warehouse.cells_to_profiles, warehouse.CELLS_TO_PROFILES_SQL),
 ]
