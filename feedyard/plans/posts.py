@@ -15,6 +15,7 @@ from feedyard.functions.text import (ascii_lower, clean_text, mentions_music, st
                                      whitespace_tokens, words)
 from feedyard.operators.keyed import latest_by_key
 from feedyard.operators.ordering import top_k, top_k_per_group
+from feedyard.operators.sessions import sessions
 from feedyard.tables import read_table
 
 CURRENT_ORDER = ["fetched_at", "retweet_count", "favorite_count"]
@@ -267,6 +268,15 @@ def post_upsert_batch(raw: DataFrame) -> DataFrame:
                           "landings")
 
 
+def posting_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Each author's posting split into sessions separated by more than
+    ``gap_minutes`` of silence."""
+    posts = _current(spark, root).where(F.col("user.id").isNotNull()).select(
+        F.col("user.id").alias("user_id"), "created_at")
+    found = sessions(posts, "user_id", "created_at", gap_minutes * 60 * 1_000_000)
+    return found.withColumnRenamed("events", "posts")
+
+
 # -- sketches ---------------------------------------------------------------------------
 
 def follower_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
@@ -414,3 +424,19 @@ SELECT clean, count(*) AS posts, count(DISTINCT user_id) AS authors,
        arg_min(id_str, id_str::HUGEINT) AS first_id
 FROM c WHERE clean <> '' GROUP BY clean HAVING count(*) >= 2
 """
+
+POSTING_SESSIONS_SQL = f"""
+WITH {CURRENT_POSTS_CTE},
+p AS (SELECT "user".id AS user_id, created_at,
+             lag(created_at) OVER (PARTITION BY "user".id ORDER BY created_at) AS prev
+      FROM cur WHERE "user".id IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL
+                              OR epoch_us(created_at) - epoch_us(prev) > 1800000000
+                         THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id ORDER BY created_at
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+      FROM p)
+SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end,
+       count(*) AS posts
+FROM s GROUP BY user_id, session
+"""

@@ -21,6 +21,7 @@ CASES = [
      posts.POST_UPSERT_SQL),
     ("music_posts", lambda s, r: posts.music_posts(posts.raw_posts(s, r)), posts.POST_FEED_SQL),
     ("repeated_post_texts", posts.repeated_post_texts, posts.REPEATED_POST_TEXTS_SQL),
+    ("posting_sessions", posts.posting_sessions, posts.POSTING_SESSIONS_SQL),
     ("topic_partition_offsets", topics.topic_partition_offsets,
      topics.TOPIC_PARTITION_OFFSETS_SQL),
     ("out_of_order_messages", topics.out_of_order_messages, topics.OUT_OF_ORDER_MESSAGES_SQL),
