@@ -44,27 +44,30 @@ def json_object(parsed: Column) -> Column:
     return F.try_variant_get(parsed, "$", "map<string,variant>")
 
 
-def typed_field(field: Column, vtype: Column, kind: str) -> tuple[Column, Column]:
-    """Convert one JSON field to ``kind``.
+def field_value(field: Column, vtype: Column, kind: str) -> Column:
+    """Typed value of one JSON field, or null when its JSON type does not fit.
 
     ``field`` is the field's VARIANT (null when missing) and ``vtype`` its
-    ``schema_of_variant``.  Returns ``(value, ok)``.  A missing field or
-    JSON null gives a null value and ok.  Strings must be JSON strings.
-    Integer kinds accept a JSON integer or a JSON string of an optional '-'
-    and digits, within the kind's range; anything else (fractions, booleans,
-    out-of-range numbers, objects) gives a null value and not ok.
+    ``schema_of_variant``.  Strings must be JSON strings.  Integer kinds
+    accept a JSON integer or a JSON string of an optional '-' and digits,
+    within the kind's range.
     """
-    is_null = field.isNull() | (vtype == "VOID")
     if kind == "string":
-        value = F.when(vtype == "STRING", F.variant_get(field, "$", "string"))
-    elif kind in ("int", "bigint"):
-        value = F.when(vtype == "BIGINT", F.try_variant_get(field, "$", kind)).when(
+        return F.when(vtype == "STRING", F.variant_get(field, "$", "string"))
+    if kind in ("int", "bigint"):
+        return F.when(vtype == "BIGINT", F.try_variant_get(field, "$", kind)).when(
             vtype == "STRING", integer_text(F.variant_get(field, "$", "string"), kind))
-    elif kind == "boolean":
-        value = F.when(vtype == "BOOLEAN", F.variant_get(field, "$", "boolean"))
-    else:
-        raise ValueError(f"unsupported field kind {kind}")
-    return value, F.coalesce(is_null | value.isNotNull(), F.lit(False))
+    if kind == "boolean":
+        return F.when(vtype == "BOOLEAN", F.variant_get(field, "$", "boolean"))
+    raise ValueError(f"unsupported field kind {kind}")
+
+
+def typed_field(field: Column, vtype: Column, kind: str) -> tuple[Column, Column]:
+    """``(value, ok)``: ok unless the field is present, not JSON null, and
+    its value does not convert to ``kind``."""
+    value = field_value(field, vtype, kind)
+    present = field.isNotNull() & (vtype != "VOID")
+    return value, F.coalesce(~present | value.isNotNull(), F.lit(False))
 
 
 def integer_text(text: Column, kind: str) -> Column:
@@ -80,29 +83,26 @@ def decode_object(df: DataFrame, obj_col: str, fields, keep: list[str],
     With ``strict`` a field that cannot be converted makes the record
     invalid and all its fields null; without it only that field is null.
 
-    The work is staged so every expression stays linear in the number of
-    fields: field variants and their types come out of a one-row generator
-    (which also stops later filters from being pushed below the decode and
-    evaluated twice), then values and checks, then validity.
+    The work is staged so that every expression is small and computed once:
+    field variants come out of a one-row generator (which also stops later
+    filters from being pushed below the decode and evaluated twice), then
+    their JSON types, then typed values with a presence flag, then validity.
     """
     names = [f"_f{i}" for i in range(len(fields))]
     raw = F.struct(*[F.col(obj_col).getItem(name).alias(n) for (name, _), n in zip(fields, names)],
                    F.col(obj_col).isNotNull().alias("_isobj"))
     staged = df.select(*keep, F.inline(F.array(raw)))
-    typed = staged.select(*keep, "_isobj", *[
-        F.struct(F.col(n).alias("v"), F.schema_of_variant(F.col(n)).alias("t")).alias(n)
-        for n in names])
-    values, oks = [], []
-    for (name, kind), n in zip(fields, names):
-        value, ok = typed_field(F.col(f"{n}.v"), F.col(f"{n}.t"), kind)
-        values.append(value.alias(n))
-        oks.append(ok.alias(f"{n}_ok"))
-    checked = typed.select(*keep, "_isobj", *values, *oks)
+    typed = staged.select(*keep, "_isobj", *names,
+                          *[F.schema_of_variant(F.col(n)).alias(f"{n}_t") for n in names])
+    valued = typed.select(*keep, "_isobj", *[
+        field_value(F.col(n), F.col(f"{n}_t"), kind).alias(n)
+        for (_, kind), n in zip(fields, names)], *[
+        (F.col(n).isNotNull() & (F.col(f"{n}_t") != "VOID")).alias(f"{n}_p") for n in names])
     valid = F.col("_isobj")
     if strict:
         for n in names:
-            valid = valid & F.col(f"{n}_ok")
-    checked = checked.withColumn("valid", F.coalesce(valid, F.lit(False)))
+            valid = valid & (~F.col(f"{n}_p") | F.col(n).isNotNull())
+    checked = valued.withColumn("valid", F.coalesce(valid, F.lit(False)))
     return checked.select(*keep, *[F.when(F.col("valid"), F.col(n)).alias(name)
                                    for (name, _), n in zip(fields, names)], "valid")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lists up to this size are inlined as a hash set in the filter itself.
@@ -31,3 +31,22 @@ def remove_stop_words(df: DataFrame, word_col: str, stop_words: DataFrame,
     listed = (stop_words.where(F.col("lang") == lang)
               .select(F.col("word").alias("_stop")).distinct())
     return df.join(listed, F.col(word_col) == F.col("_stop"), "left_anti")
+
+
+def explode_kept_words(df: DataFrame, words: Column, stop_words: DataFrame, keep: list[str],
+                       lang: str = "en", limit: int = INLINE_LIMIT) -> DataFrame:
+    """One row per element of the ``words`` array that is not a stop word.
+
+    A list of checked size is applied to the array before exploding, so no
+    filter sits on the generated rows (a filter there makes the optimizer
+    push inferred predicates back through everything that built the array);
+    a larger list becomes a left anti join on the exploded rows.
+    """
+    values = stop_word_values(stop_words, lang, limit)
+    if values is not None:
+        kept = F.filter(words, lambda w: ~w.isin(values))
+        return df.select(*keep, F.explode(kept).alias("word"))
+    exploded = df.select(*keep, F.explode(words).alias("word"))
+    listed = (stop_words.where(F.col("lang") == lang)
+              .select(F.col("word").alias("_stop")).distinct())
+    return exploded.join(listed, F.col("word") == F.col("_stop"), "left_anti")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.text import clean_text, words
-from feedyard.operators.stopwords import remove_stop_words
+from feedyard.operators.stopwords import explode_kept_words
 from feedyard.plans.common import stop_words
 from feedyard.plans.posts import _current
 
@@ -85,9 +85,9 @@ def post_topic_clusters(spark: SparkSession, root: str, topics: int = 8,
     (the post's share of that topic) and the topic's top terms.
     """
     posts = _current(spark, root).where(F.col("full_text").isNotNull())
-    tokens = posts.select("id_str", F.explode(words(clean_text(F.col("full_text")))).alias("w"))
-    kept = remove_stop_words(tokens, "w", stop_words(spark, root))
-    docs = kept.groupBy("id_str").agg(F.collect_list("w").alias("words"))
+    kept = explode_kept_words(posts, words(clean_text(F.col("full_text"))),
+                              stop_words(spark, root), ["id_str"])
+    docs = kept.groupBy("id_str").agg(F.collect_list("word").alias("words"))
     vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 14,
                                  minDF=2.0)
     lda = LDA(k=topics, maxIter=20, optimizer="online", seed=seed)

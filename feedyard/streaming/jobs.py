@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.json import utf8_text
 from feedyard.functions.text import clean_text, words
-from feedyard.operators.stopwords import remove_stop_words
+from feedyard.operators.stopwords import explode_kept_words
 from feedyard.sinks.index import current_documents, index_documents, write_batch
 from feedyard.sinks.merge import merge_version, read_current
 from feedyard.sources.topics import TopicSource, decode, stream_topics
@@ -130,9 +130,8 @@ def run_windowed_words(spark: SparkSession, path: str, schema, stop_words: DataF
     counts are written once, when the watermark passes its end.
     """
     posts = stream_parquet(spark, path, schema).withWatermark("created_at", lateness)
-    kept = posts.select("created_at", F.explode(words(clean_text(F.col("full_text"))))
-                        .alias("word"))
-    kept = remove_stop_words(kept, "word", stop_words)
+    kept = explode_kept_words(posts, words(clean_text(F.col("full_text"))), stop_words,
+                              ["created_at"])
     counts = kept.groupBy(F.window("created_at", window).alias("w"), "word").agg(
         F.count(F.lit(1)).alias("number"))
     out = counts.select(F.col("w.start").alias("window_start"),

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from feedyard.schemas import struct_of
 
 from feedyard.functions.text import words
-from feedyard.operators.stopwords import remove_stop_words
+from feedyard.operators.stopwords import explode_kept_words
 from feedyard.sinks.index import current_documents, index_documents, read_documents, write_batch
 from feedyard.sources.topics import TopicSource, decode, quarantine_rows, stream_topics
-from feedyard.streaming.runner import run_available
+from feedyard.streaming.runner import run_all_available
 
 COUNT_DOC = struct_of([("word", "string"), ("number", "bigint")])
 
@@ -27,9 +27,8 @@ COUNT_DOC = struct_of([("word", "string"), ("number", "bigint")])
 def counted_words(decoded: DataFrame, text_col: str, clean: Callable[[Column], Column],
                   stop_words: DataFrame, extra: list[str] = ()) -> DataFrame:
     """One row per kept word of the valid messages' text."""
-    valid = decoded.where(~F.col("corrupt") & F.col(text_col).isNotNull())
-    exploded = valid.select(*extra, F.explode(words(clean(F.col(text_col)))).alias("word"))
-    return remove_stop_words(exploded, "word", stop_words)
+    text = F.when(~F.col("corrupt"), F.col(text_col))
+    return explode_kept_words(decoded, words(clean(text)), stop_words, list(extra))
 
 
 def run_word_count(spark: SparkSession, source: TopicSource, topic: str, fields,
@@ -50,11 +49,11 @@ def run_word_count(spark: SparkSession, source: TopicSource, topic: str, fields,
         write_batch(index_documents(batch, index, F.col("word"), ["word", "number"]),
                     index_dir, batch_id)
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(upsert),
-                  f"{folder}/checkpoints/counts")
-    run_available(quarantine_rows(decoded).writeStream.format("parquet")
-                  .option("path", f"{folder}/quarantine"),
-                  f"{folder}/checkpoints/quarantine")
+    run_all_available([
+        (counts.writeStream.outputMode("update").foreachBatch(upsert),
+         f"{folder}/checkpoints/counts"),
+        (quarantine_rows(decoded).writeStream.format("parquet")
+         .option("path", f"{folder}/quarantine"), f"{folder}/checkpoints/quarantine")])
 
 
 def read_counts(spark: SparkSession, folder: str) -> DataFrame:
