@@ -63,29 +63,53 @@ def with_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos")
                          *[F.col(c) for c in cols])
 
 
+def chunked_scan(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
+                 chunk: Column, value: Column, how: str, out_col: str,
+                 inclusive: bool = False) -> DataFrame:
+    """Add a running ``how`` ('max', 'min' or 'sum') of ``value`` over the rows
+    of the same partition that come before each row in ``order`` (and the
+    row itself with ``inclusive``).
+
+    ``chunk`` must not decrease along ``order`` within a partition (a time
+    bucket or offset bucket of the leading order column), and ``order``
+    must be unique within a partition.  Each window task holds one chunk of
+    one partition; a table with one row per chunk carries the prefix across
+    chunk borders.  Exact for any data.
+    """
+    agg = {"max": F.max, "min": F.min, "sum": F.sum}[how]
+    staged = df.withColumn("_value", value).withColumn("_chunk", chunk)
+    keys = list(partition) + ["_chunk"]
+    per_chunk = staged.groupBy(*keys).agg(agg("_value").alias("_ctotal"))
+    carried = per_chunk.withColumn(
+        "_before", agg("_ctotal").over(
+            Window.partitionBy(*partition).orderBy("_chunk")
+                  .rowsBetween(Window.unboundedPreceding, -1))).drop("_ctotal")
+    frame_end = Window.currentRow if inclusive else -1
+    within = agg("_value").over(Window.partitionBy(*keys).orderBy(*order)
+                                .rowsBetween(Window.unboundedPreceding, frame_end))
+    scanned = staged.withColumn("_within", within).join(carried, keys, "left")
+    if how == "max":
+        total = F.greatest(F.col("_before"), F.col("_within"))
+    elif how == "min":
+        total = F.least(F.col("_before"), F.col("_within"))
+    else:
+        total = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))
+    return scanned.withColumn(out_col, total).drop("_value", "_chunk", "_before", "_within")
+
+
 def prior_max(df: DataFrame, partition: Sequence[str], order_col: str, value_col: str,
               out_col: str, inclusive: bool = False, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Add the maximum of ``value_col`` over rows of the same partition whose
     integer ``order_col`` is smaller (or also equal, with ``inclusive``).
 
-    ``order_col`` must be unique within a partition (as offsets are).
-    Exact for any data; each window task holds at most ``chunk`` order
-    values of one partition, and the carried prefix table has one row per
-    chunk.
+    ``order_col`` must be unique within a partition (as offsets are); the
+    order values are cut into chunks of ``chunk``.
     """
     bucket = F.floor(F.col(order_col) / F.lit(chunk)).cast("bigint")
-    staged = df.withColumn("_chunk", bucket)
-    keys = list(partition) + ["_chunk"]
-    per_chunk = staged.groupBy(*keys).agg(F.max(value_col).alias("_cmax"))
-    carried = per_chunk.withColumn(
-        "_before", F.max("_cmax").over(
-            Window.partitionBy(*partition).orderBy("_chunk")
-                  .rowsBetween(Window.unboundedPreceding, -1))).drop("_cmax")
-    frame_end = Window.currentRow if inclusive else -1
-    within = F.max(value_col).over(
-        Window.partitionBy(*keys).orderBy(order_col)
-              .rowsBetween(Window.unboundedPreceding, frame_end))
-    scanned = staged.withColumn("_within", within)
-    out = scanned.join(carried, keys, "left")
-    return out.withColumn(out_col, F.greatest(F.col("_before"), F.col("_within"))) \
-              .drop("_chunk", "_before", "_within")
+    return chunked_scan(df, partition, [F.col(order_col)], bucket, F.col(value_col), "max",
+                        out_col, inclusive)
+
+
+def time_bucket(ts: Column, micros: int) -> Column:
+    """Bucket number of a timestamp for ``chunked_scan`` (buckets of ``micros``)."""
+    return F.floor(F.unix_micros(ts) / F.lit(micros)).cast("bigint")

@@ -8,16 +8,19 @@ adaptive skew handling instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.json import json_object, path_value, strict_json
 from feedyard.operators.keyed import latest_by_key
-from feedyard.operators.ordering import top_k
+from feedyard.operators.ordering import chunked_scan, time_bucket, top_k
 from feedyard.schemas import PROFILE_API_NAMES, PROFILE_WIRE_FIELDS, PROFILE_WIRE_NAMES
 from feedyard.tables import read_table
 
 
+HOUR_MICROS = 3_600_000_000
+
+
 def repo_listings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "repo_listings")
 
@@ -127,8 +130,13 @@ def refetch_changes(spark: SparkSession, root: str) -> DataFrame:
         "login", "seq", "fetched_at",
         path_value(F.col("_body"), "$.followers", "bigint").alias("followers")
     ).where(F.col("followers").isNotNull())
-    order = Window.partitionBy("login").orderBy("fetched_at", "seq")
-    with_prev = with_followers.withColumn("previous_followers", F.lag("followers").over(order))
+    # The previous lookup is the largest (fetched_at, seq, followers) before
+    # this one: a chunked scan over hourly buckets, so a login looked up very
+    # often is spread over many tasks.
+    with_prev = chunked_scan(with_followers, ["login"], [F.col("fetched_at"), F.col("seq")],
+                             time_bucket(F.col("fetched_at"), HOUR_MICROS),
+                             F.struct("fetched_at", "seq", "followers"), "max", "_prev")
+    with_prev = with_prev.withColumn("previous_followers", F.col("_prev.followers"))
     changed = with_prev.where(F.col("previous_followers").isNotNull()
                               & (F.col("followers") != F.col("previous_followers")))
     return changed.select("login", "seq", "fetched_at", "previous_followers", "followers",

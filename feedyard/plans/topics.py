@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.json import json_object, strict_json, utf8_text
 from feedyard.operators.keyed import first_by_key, latest_by_key
-from feedyard.operators.ordering import prior_max
+from feedyard.operators.ordering import chunked_scan, prior_max, time_bucket
 from feedyard.plans.common import topic_batch
 from feedyard.schemas import (POST_TOPIC, POST_WIRE_NAMES, PROFILE_TOPIC, PROFILE_WIRE_NAMES,
                               REPO_TOPIC)
@@ -15,6 +15,7 @@ from feedyard.sources.topics import decode_posts, decode_profiles, decode_repos
 from feedyard.tables import read_table
 
 ALL_TOPICS = [PROFILE_TOPIC, POST_TOPIC, REPO_TOPIC]
+HOUR_MICROS = 3_600_000_000
 PROFILE_FIELDS_AFTER_ID = PROFILE_WIRE_NAMES[1:]
 
 
@@ -135,28 +136,39 @@ def profile_upsert_batch(profiles: DataFrame) -> DataFrame:
     return latest.select(*PROFILE_WIRE_NAMES, F.col("ts").alias("updated_at"), "messages")
 
 
-def profile_history(spark: SparkSession, root: str) -> DataFrame:
+def profile_history(spark: SparkSession, root: str, bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """Versions of each profile: periods in which its seven other fields held.
 
     Consecutive messages of an ID with equal fields (nulls equal) form one
-    version; a value that returns later starts a new one.
+    version; a value that returns later starts a new one.  The previous
+    message and the version number are chunked scans over hourly buckets,
+    so a profile with a huge share of the messages is spread over many
+    tasks; a version ends where the next one (an equi-join on the number)
+    starts.
     """
-    profiles = valid_profiles(spark, root).where(F.col("ID").isNotNull())
+    # The decoded messages feed three scans; a checkpoint decodes them once
+    # and keeps the plans above it small.
+    profiles = valid_profiles(spark, root).where(F.col("ID").isNotNull()).checkpoint(eager=True)
     fields = F.struct(*[F.col(c) for c in PROFILE_FIELDS_AFTER_ID])
-    order = Window.partitionBy("ID").orderBy("ts", "partition", "offset")
-    flagged = profiles.withColumn("_fields", fields).withColumn(
-        "_new", F.coalesce(~F.lag("_fields").over(order).eqNullSafe(F.col("_fields")),
-                           F.lit(True)).cast("int"))
-    versioned = flagged.withColumn("version", F.sum("_new").over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
+    order = [F.col("ts"), F.col("partition"), F.col("offset")]
+    bucket = time_bucket(F.col("ts"), bucket_micros)
+    staged = profiles.withColumn("_fields", fields)
+    with_prev = chunked_scan(staged, ["ID"], order, bucket,
+                             F.struct("ts", "partition", "offset", "_fields"), "max", "_prev")
+    flagged = with_prev.withColumn("_new", F.when(
+        F.col("_prev").isNull() | ~F.col("_prev._fields").eqNullSafe(F.col("_fields")), 1)
+        .otherwise(0))
+    versioned = chunked_scan(flagged, ["ID"], order, bucket, F.col("_new"), "sum", "version",
+                             inclusive=True)
     grouped = versioned.groupBy("ID", "version").agg(
         F.min_by(F.col("_fields"), F.struct("ts", "partition", "offset")).alias("_fields"),
         F.min("ts").alias("valid_from"), F.count(F.lit(1)).alias("messages"))
-    with_end = grouped.withColumn("valid_to", F.lead("valid_from").over(
-        Window.partitionBy("ID").orderBy("version")))
-    return with_end.select("ID", "version",
-                           *[F.col(f"_fields.{c}").alias(c) for c in PROFILE_FIELDS_AFTER_ID],
-                           "valid_from", "valid_to", "messages")
+    nexts = grouped.select("ID", (F.col("version") - 1).alias("version"),
+                           F.col("valid_from").alias("valid_to"))
+    joined = grouped.join(nexts, ["ID", "version"], "left")
+    return joined.select("ID", F.col("version").cast("int").alias("version"),
+                         *[F.col(f"_fields.{c}").alias(c) for c in PROFILE_FIELDS_AFTER_ID],
+                         "valid_from", "valid_to", "messages")
 
 
 def profile_summary_by_repos(profiles: DataFrame) -> DataFrame:

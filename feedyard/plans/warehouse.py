@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.delimited import (is_data_line, number_ok, split_fields, strip_one_cr,
@@ -10,7 +10,7 @@ from feedyard.functions.delimited import (is_data_line, number_ok, split_fields,
 from feedyard.functions.json import integer_text
 from feedyard.functions.literals import parse_profile_lines
 from feedyard.operators.keyed import latest_by_key
-from feedyard.operators.ordering import with_position
+from feedyard.operators.ordering import chunked_scan, with_position
 from feedyard.schemas import (CELL_QUALIFIERS, PROFILE_SPACED_NAMES, WAREHOUSE_COLUMNS,
                               WAREHOUSE_NAMES)
 from feedyard.session import job_folder
@@ -21,6 +21,7 @@ from feedyard.tables import read_table
 PARSED_COLUMNS = ["id", "login", "name", "html_url", "public_repos", "public_gists",
                   "followers", "following"]
 CSV_HEADER = ",".join(PROFILE_SPACED_NAMES)
+LINE_CHUNK = 1 << 20
 
 
 def parsed_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -49,11 +50,17 @@ def archive_scan_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_collapse_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """Archive lines without those equal to the line just before them."""
+    """Archive lines without those equal to the line just before them.
+
+    The line before is the largest (line_no, line) below each line_no of
+    the file, found by a chunked scan, so one huge file never sits in one
+    task.
+    """
     lines = read_table(spark, root, "archive_lines")
-    prev = F.lag("line").over(Window.partitionBy("file").orderBy("line_no"))
-    flagged = lines.withColumn("_prev", prev)
-    return flagged.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("line"))) \
+    chunk = F.floor(F.col("line_no") / F.lit(LINE_CHUNK)).cast("bigint")
+    flagged = chunked_scan(lines, ["file"], [F.col("line_no")], chunk,
+                           F.struct("line_no", "line"), "max", "_prev")
+    return flagged.where(F.col("_prev").isNull() | (F.col("_prev.line") != F.col("line"))) \
                   .select("file", "line_no", "line")
 
 
