@@ -12,8 +12,8 @@ from feedyard.plans.posts import _current
 
 def mention_edges(spark: SparkSession, root: str) -> DataFrame:
     """Weighted mention edges between authors: mentions and distinct posts."""
-    posts = _current(spark, root).where(F.col("user.id").isNotNull()
-                                        & F.col("entities").isNotNull())
+    posts = _current(spark, root, "user.id", "entities.user_mentions").where(
+        F.col("user.id").isNotNull() & F.col("entities").isNotNull())
     mentions = posts.select("id_str", F.col("user.id").alias("src"),
                             F.explode(F.col("entities.user_mentions")).alias("m"))
     edges = mentions.where(F.col("m.id").isNotNull()).select(
@@ -36,7 +36,8 @@ def mention_components(spark: SparkSession, root: str) -> DataFrame:
 def similar_authors(spark: SparkSession, root: str, threshold: float = 0.5,
                     min_shared: int = 2) -> DataFrame:
     """Author pairs whose lower-cased hashtag sets overlap strongly."""
-    posts = _current(spark, root).where(F.col("user.id").isNotNull())
+    posts = _current(spark, root, "user.id", "entities.hashtags").where(
+        F.col("user.id").isNotNull())
     tags = posts.select(F.col("user.id").alias("author"),
                         F.explode(F.col("entities.hashtags")).alias("h")) \
                 .select("author", F.lower(F.col("h.text")).alias("tag")) \

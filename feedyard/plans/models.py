@@ -40,7 +40,7 @@ def language_pipeline() -> Pipeline:
 
 
 def language_training_rows(spark: SparkSession, root: str) -> DataFrame:
-    posts = _current(spark, root)
+    posts = _current(spark, root, "full_text", "lang")
     return _with_chars(posts.where(F.col("lang").isin(LANGUAGES)
                                    & (F.length("full_text") > 0)).select("id_str", "full_text",
                                                                          "lang"))
@@ -62,7 +62,7 @@ def predict_languages(model: PipelineModel, posts: DataFrame) -> DataFrame:
 def language_identification(spark: SparkSession, root: str) -> DataFrame:
     """Label posts whose language code is 'und' with one of six languages."""
     model = train_language_model(language_training_rows(spark, root))
-    unknown = _current(spark, root).where((F.col("lang") == "und")
+    unknown = _current(spark, root, "full_text", "lang").where((F.col("lang") == "und")
                                           & (F.length("full_text") > 0))
     return predict_languages(model, unknown.select("id_str", "full_text"))
 
@@ -84,7 +84,7 @@ def post_topic_clusters(spark: SparkSession, root: str, topics: int = 8,
     One row per current post with words: id_str, topic (0-based), weight
     (the post's share of that topic) and the topic's top terms.
     """
-    posts = _current(spark, root).where(F.col("full_text").isNotNull())
+    posts = _current(spark, root, "full_text").where(F.col("full_text").isNotNull())
     kept = explode_kept_words(posts, words(clean_text(F.col("full_text"))),
                               stop_words(spark, root), ["id_str"])
     docs = kept.groupBy("id_str").agg(F.collect_list("word").alias("words"))

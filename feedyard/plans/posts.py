@@ -8,6 +8,8 @@ on id_str, so repeated landings collapse inside each task first.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +34,32 @@ def current_posts(raw: DataFrame, landings_col: str | None = None) -> DataFrame:
     return latest_by_key(raw, ["id_str"], CURRENT_ORDER, landings_col)
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
-    return current_posts(raw_posts(spark, root))
+def only_fields(raw: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """The key, ordering columns and only the listed fields of landed posts.
+
+    ``paths`` are column names or ``struct.field`` paths; a struct keeps its
+    nullness and only the named fields, so the Parquet scan reads just
+    those leaves and the current-copy shuffle carries nothing else.
+    """
+    groups: dict[str, list[str]] = {}
+    for path in paths:
+        top, _, rest = path.partition(".")
+        groups.setdefault(top, []).append(rest)
+    cols = []
+    for top, rests in groups.items():
+        if top in ("id_str", *CURRENT_ORDER):
+            continue
+        if "" in rests:
+            cols.append(F.col(top))
+        else:
+            inner = F.struct(*[F.col(f"{top}.{r}").alias(r) for r in rests])
+            cols.append(F.when(F.col(top).isNotNull(), inner).alias(top))
+    return raw.select("id_str", *CURRENT_ORDER, *cols)
+
+
+def _current(spark: SparkSession, root: str, *paths: str) -> DataFrame:
+    """Current copy of each post with only the fields in ``paths``."""
+    return current_posts(only_fields(raw_posts(spark, root), paths))
 
 
 def post_id_number(id_str: Column) -> Column:
@@ -56,13 +82,13 @@ def utc_date(ts: Column) -> Column:
 
 def clean_post_text(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned text of each current post with text: (id_str, clean)."""
-    posts = _current(spark, root).where(F.col("full_text").isNotNull())
+    posts = _current(spark, root, "full_text").where(F.col("full_text").isNotNull())
     return posts.select("id_str", clean_text(F.col("full_text")).alias("clean"))
 
 
 def post_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Whitespace-separated tokens of each current post, 1-based positions."""
-    posts = _current(spark, root)
+    posts = _current(spark, root, "full_text")
     return posts.select("id_str", F.posexplode(whitespace_tokens(F.col("full_text")))) \
         .select("id_str", (F.col("pos") + 1).cast("int").alias("pos"), F.col("col").alias("token"))
 
@@ -75,7 +101,7 @@ def post_words_stripped(spark: SparkSession, root: str) -> DataFrame:
 
 def post_hashtags(spark: SparkSession, root: str) -> DataFrame:
     """Hashtag texts of each current post with entities, in order, repeats kept."""
-    posts = _current(spark, root).where(F.col("entities").isNotNull())
+    posts = _current(spark, root, "entities.hashtags").where(F.col("entities").isNotNull())
     tags = F.coalesce(F.transform(F.col("entities.hashtags"), lambda h: h["text"]),
                       F.array().cast("array<string>"))
     return posts.select("id_str", tags.alias("hashtags"))
@@ -100,7 +126,7 @@ def word_bigrams(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_post_texts(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned texts shared by at least two distinct posts."""
-    posts = _current(spark, root).where(F.col("full_text").isNotNull())
+    posts = _current(spark, root, "full_text", "user.id").where(F.col("full_text").isNotNull())
     cleaned = posts.select("id_str", F.col("user.id").alias("user_id"),
                            clean_text(F.col("full_text")).alias("clean")).where("clean != ''")
     grouped = cleaned.groupBy("clean").agg(
@@ -122,7 +148,8 @@ def music_posts(raw: DataFrame) -> DataFrame:
     The language test reaches the Parquet scan as a pushed filter.
     """
     matching = raw.where((F.col("lang") == "en") & mentions_music(F.col("full_text")))
-    current = current_posts(matching)
+    current = current_posts(only_fields(matching, [
+        "full_text", "lang", "user.name", "user.location", "user.followers_count"]))
     return current.select(
         "id_str", F.col("user.name").alias("username"), F.col("full_text").alias("tweet"),
         F.col("user.location").alias("location"), "retweet_count", "favorite_count",
@@ -138,6 +165,9 @@ def latest_music_posts(spark: SparkSession, root: str, k: int = 100) -> DataFram
 
 # -- hashtags, links and engagement ---------------------------------------------------------
 
+HASHTAG_FIELDS = ["lang", "user.id", "entities.hashtags"]
+
+
 def _hashtag_uses(posts: DataFrame) -> DataFrame:
     tags = posts.select("id_str", "lang", F.col("user.id").alias("user_id"),
                         F.explode(F.col("entities.hashtags")).alias("h"))
@@ -147,7 +177,7 @@ def _hashtag_uses(posts: DataFrame) -> DataFrame:
 
 def hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Uses, posts and authors per lower-cased hashtag."""
-    uses = _hashtag_uses(_current(spark, root))
+    uses = _hashtag_uses(_current(spark, root, *HASHTAG_FIELDS))
     return uses.groupBy("tag").agg(F.count(F.lit(1)).alias("uses"),
                                    F.count_distinct("id_str").alias("posts"),
                                    F.count_distinct("user_id").alias("authors"))
@@ -155,7 +185,7 @@ def hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def top_hashtags_by_lang(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most used hashtags per language code (null codes left out)."""
-    uses = _hashtag_uses(_current(spark, root)).where(F.col("lang").isNotNull())
+    uses = _hashtag_uses(_current(spark, root, *HASHTAG_FIELDS)).where(F.col("lang").isNotNull())
     counted = uses.groupBy("lang", "tag").agg(F.count(F.lit(1)).alias("uses"))
     ranked = top_k_per_group(counted, ["lang"], k, [F.desc("uses"), F.asc("tag")])
     return ranked.select("lang", "rank", "tag", "uses")
@@ -167,7 +197,7 @@ def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     Each post's distinct tags are paired inside its own row, so no shuffle
     precedes the per-pair count and its partial aggregation.
     """
-    posts = _current(spark, root).select(
+    posts = _current(spark, root, "entities.hashtags").select(
         "id_str", F.array_distinct(F.filter(
             F.transform(F.col("entities.hashtags"), lambda h: F.lower(h["text"])),
             lambda t: t.isNotNull())).alias("tags"))
@@ -182,7 +212,7 @@ def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 
 def link_domains(spark: SparkSession, root: str) -> DataFrame:
     """Links, posts and authors per linked web domain (from expanded links)."""
-    posts = _current(spark, root)
+    posts = _current(spark, root, "user.id", "entities.urls")
     links = posts.select("id_str", F.col("user.id").alias("user_id"),
                          F.explode(F.col("entities.urls")).alias("u"))
     url = F.col("u.expanded_url")
@@ -196,7 +226,7 @@ def link_domains(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_post_counts(spark: SparkSession, root: str) -> DataFrame:
     """Posts, authors, English posts and linking posts per UTC hour."""
-    posts = _current(spark, root)
+    posts = _current(spark, root, "created_at", "user.id", "lang", "entities.urls")
     return posts.groupBy(hour_of(F.col("created_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("posts"),
         F.count_distinct("user.id").alias("authors"),
@@ -206,7 +236,7 @@ def hourly_post_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def post_summary_by_lang(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard figures per language code (null is a group)."""
-    posts = _current(spark, root)
+    posts = _current(spark, root, "lang", "user.id", "user.followers_count")
     return posts.groupBy("lang").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count_distinct("user.id").alias("authors"),
@@ -218,7 +248,7 @@ def post_summary_by_lang(spark: SparkSession, root: str) -> DataFrame:
 
 def retweet_share_by_lang(spark: SparkSession, root: str) -> DataFrame:
     """Share of posts per language that are retweets marked by a leading 'RT @'."""
-    posts = _current(spark, root)
+    posts = _current(spark, root, "lang", "full_text")
     is_rt = F.coalesce(F.col("full_text").startswith("RT @"), F.lit(False))
     counted = posts.groupBy("lang").agg(F.count(F.lit(1)).alias("posts"),
                                         F.count(F.when(is_rt, 1)).alias("retweets"))
@@ -227,7 +257,8 @@ def retweet_share_by_lang(spark: SparkSession, root: str) -> DataFrame:
 
 def author_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Posts, engagement and active span per author, each post counted once."""
-    posts = _current(spark, root).where(F.col("user.id").isNotNull())
+    posts = _current(spark, root, "created_at", "user.id", "user.screen_name").where(
+        F.col("user.id").isNotNull())
     latest = F.struct(F.col("created_at"), post_id_number(F.col("id_str")))
     return posts.groupBy(F.col("user.id").alias("user_id")).agg(
         F.max_by(F.col("user.screen_name"), latest).alias("screen_name"),
@@ -262,7 +293,8 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def post_upsert_batch(raw: DataFrame) -> DataFrame:
     """Current posts keyed by id_str with their landing counts."""
-    current = current_posts(raw, "landings")
+    current = current_posts(only_fields(raw, ["created_at", "full_text", "lang", "user.id"]),
+                            "landings")
     return current.select("id_str", "created_at", "full_text", "lang", "retweet_count",
                           "favorite_count", F.col("user.id").alias("user_id"), "fetched_at",
                           "landings")
@@ -271,7 +303,7 @@ def post_upsert_batch(raw: DataFrame) -> DataFrame:
 def posting_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     """Each author's posting split into sessions separated by more than
     ``gap_minutes`` of silence."""
-    posts = _current(spark, root).where(F.col("user.id").isNotNull()).select(
+    posts = _current(spark, root, "created_at", "user.id").where(F.col("user.id").isNotNull()).select(
         F.col("user.id").alias("user_id"), "created_at")
     found = sessions(posts, "user_id", "created_at", gap_minutes * 60 * 1_000_000)
     return found.withColumnRenamed("events", "posts")
@@ -285,7 +317,8 @@ def follower_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -
     Each post counts once.  ``percentile_approx`` keeps a bounded summary
     per group; rank error is at most n / ``accuracy``.
     """
-    posts = _current(spark, root).where(F.col("lang").isNotNull()
+    posts = _current(spark, root, "lang", "user.followers_count").where(
+        F.col("lang").isNotNull()
                                         & F.col("user.followers_count").isNotNull())
     q = F.percentile_approx(F.col("user.followers_count"), [0.5, 0.9, 0.99], accuracy)
     out = posts.groupBy("lang").agg(F.count(F.lit(1)).alias("posts"), q.alias("q"))
@@ -295,7 +328,7 @@ def follower_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -
 
 def approx_daily_authors(spark: SparkSession, root: str) -> DataFrame:
     """Exact posts and estimated distinct authors per UTC day of posting."""
-    posts = _current(spark, root)
+    posts = _current(spark, root, "created_at", "user.id")
     return posts.groupBy(utc_date(F.col("created_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("posts"),
         F.approx_count_distinct("user.id", 0.01).alias("authors_est"))

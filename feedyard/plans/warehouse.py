@@ -38,7 +38,11 @@ def archive_scan(spark: SparkSession, root: str, quarantine: str | None = None)
     Rejected lines (with file and line_no) are written to ``quarantine``
     when given.
     """
-    parsed = parsed_archive(spark, root)
+    return accepted_lines(parsed_archive(spark, root), quarantine)
+
+
+def accepted_lines(parsed: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """Accepted rows of a parsed archive; rejected lines go to ``quarantine``."""
     if quarantine:
         parsed.where(~F.col("accepted")).select("file", "line_no", "line") \
               .write.mode("overwrite").parquet(quarantine)
@@ -110,7 +114,9 @@ def archive_to_warehouse(spark: SparkSession, root: str, folder: str | None = No
     wide-column cells under ``folder``; returns the table's rows.
     """
     folder = folder or job_folder(spark, "archive_to_warehouse")
-    accepted = archive_scan(spark, root, f"{folder}/quarantine")
+    # Four outputs read the parsed archive; a checkpoint parses each line once.
+    parsed = parsed_archive(spark, root).checkpoint(eager=True)
+    accepted = accepted_lines(parsed, f"{folder}/quarantine")
     records = distinct_records(accepted)
     write_csv(profile_csv_lines(records), CSV_HEADER, f"{folder}/csv")
     name = create_profile_table(spark, database, table or _table_name(folder),
