@@ -43,3 +43,17 @@ def similar_authors(spark: SparkSession, root: str, threshold: float = 0.5,
                 .select("author", F.lower(F.col("h.text")).alias("tag")) \
                 .where(F.col("tag").isNotNull())
     return jaccard_pairs(tags, "author", "tag", threshold, min_shared)
+
+
+# -- reference SQL (DuckDB) over the landed tables, used as a test oracle --------------------
+
+MENTION_EDGES_SQL = """
+WITH cur AS (
+  SELECT * FROM raw_posts
+  QUALIFY row_number() OVER (PARTITION BY id_str
+                             ORDER BY fetched_at DESC, retweet_count DESC, favorite_count DESC) = 1),
+m AS (SELECT id_str, "user".id AS src, unnest(entities.user_mentions).id AS dst
+      FROM cur WHERE "user".id IS NOT NULL AND entities IS NOT NULL)
+SELECT src, dst, count(*) AS mentions, count(DISTINCT id_str) AS posts
+FROM m WHERE dst IS NOT NULL GROUP BY src, dst
+"""

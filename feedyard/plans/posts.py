@@ -473,3 +473,52 @@ SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end
        count(*) AS posts
 FROM s GROUP BY user_id, session
 """
+
+_WS = ("[\\t-\\r\\x1c-\\x20\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}"
+       "\\x{202f}\\x{205f}\\x{3000}]+")
+
+POST_TOKENS_SQL = f"""
+WITH {CURRENT_POSTS_CTE},
+t AS (SELECT id_str, list_filter(regexp_split_to_array(full_text, '{_WS}'), lambda x: x <> '')
+                     AS tokens
+      FROM cur WHERE full_text IS NOT NULL)
+SELECT id_str, CAST(generate_subscripts(tokens, 1) AS INTEGER) AS pos, unnest(tokens) AS token
+FROM t
+"""
+
+STRIP_PUNCTUATION_SQL = f"""
+WITH toks AS ({POST_TOKENS_SQL})
+SELECT id_str, pos, regexp_replace(token, '[!-/:-@\\[-`{{-~]', '', 'g') AS word FROM toks
+"""
+
+WORD_BIGRAMS_SQL = f"""
+WITH c AS ({CLEAN_POST_TEXT_SQL}),
+w AS (SELECT id_str, string_split(clean, ' ') AS ws FROM c WHERE clean <> ''),
+p AS (SELECT id_str, ws, unnest(generate_series(1, len(ws) - 1)) AS i FROM w WHERE len(ws) >= 2)
+SELECT ws[i] AS w1, ws[i + 1] AS w2, count(*) AS pairs, count(DISTINCT id_str) AS posts
+FROM p GROUP BY 1, 2
+"""
+
+HASHTAG_COOCCURRENCE_SQL = f"""
+WITH {CURRENT_POSTS_CTE},
+t AS (SELECT id_str, unnest(list_distinct(list_filter(
+          list_transform(entities.hashtags, lambda h: lower(h.text)), lambda x: x IS NOT NULL)))
+          AS tag
+      FROM cur)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+FROM t a JOIN t b ON a.id_str = b.id_str AND a.tag < b.tag
+GROUP BY 1, 2
+"""
+
+TOP_AUTHORS_SQL = f"""
+WITH e AS ({AUTHOR_ENGAGEMENT_SQL})
+SELECT CAST(row_number() OVER (ORDER BY retweets + favorites DESC, user_id) AS INTEGER) AS rank,
+       user_id, screen_name, retweets + favorites AS engagement
+FROM e ORDER BY rank LIMIT 20
+"""
+
+LATEST_MUSIC_POSTS_SQL = f"""
+WITH f AS ({POST_FEED_SQL})
+SELECT CAST(row_number() OVER (ORDER BY id_str::HUGEINT DESC) AS INTEGER) AS rank, *
+FROM f ORDER BY rank LIMIT 100
+"""

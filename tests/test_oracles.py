@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedyard.plans import landing, posts, topics, warehouse
+from feedyard.plans import graph, landing, posts, topics, warehouse
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -22,6 +22,13 @@ CASES = [
     ("music_posts", lambda s, r: posts.music_posts(posts.raw_posts(s, r)), posts.POST_FEED_SQL),
     ("repeated_post_texts", posts.repeated_post_texts, posts.REPEATED_POST_TEXTS_SQL),
     ("posting_sessions", posts.posting_sessions, posts.POSTING_SESSIONS_SQL),
+    ("post_tokens", posts.post_tokens, posts.POST_TOKENS_SQL),
+    ("strip_punctuation", posts.post_words_stripped, posts.STRIP_PUNCTUATION_SQL),
+    ("word_bigrams", posts.word_bigrams, posts.WORD_BIGRAMS_SQL),
+    ("hashtag_cooccurrence", posts.hashtag_cooccurrence, posts.HASHTAG_COOCCURRENCE_SQL),
+    ("top_authors", posts.top_authors, posts.TOP_AUTHORS_SQL),
+    ("latest_music_posts", posts.latest_music_posts, posts.LATEST_MUSIC_POSTS_SQL),
+    ("mention_edges", graph.mention_edges, graph.MENTION_EDGES_SQL),
     ("topic_partition_offsets", topics.topic_partition_offsets,
      topics.TOPIC_PARTITION_OFFSETS_SQL),
     ("out_of_order_messages", topics.out_of_order_messages, topics.OUT_OF_ORDER_MESSAGES_SQL),
