@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from feedyard.operators.lineage import checkpointed
 
 DEFAULT_CHUNK = 1 << 20
 
@@ -40,27 +41,33 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], k: int, order: Sequence
               .where(F.col(rank_col) <= k))
 
 
-def with_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos") -> DataFrame:
-    """Add the 1-based position of each row in a total ``order``.
+def with_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos",
+                  group: Sequence[str] = ()) -> DataFrame:
+    """Add the 1-based position of each row in a total ``order`` (within each
+    ``group`` when given).
 
-    The rows are range-partitioned and sorted (no single task sees them
-    all), tagged with monotonically increasing ids, and fixed with a
-    reliable checkpoint so positions cannot shift if a task is retried.
-    Partition offsets come from per-partition counts, one row per partition.
+    The rows are range-partitioned and sorted by group and order (no single
+    task sees them all, even for one huge group), tagged with monotonically
+    increasing ids, and fixed with a reliable checkpoint so positions cannot
+    shift if a task is retried.  A table with one row per (task, group)
+    carries each group's count from earlier tasks; its size is bounded by
+    the number of tasks times the number of groups a task holds.
     """
-    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), 33)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(
-            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    within = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    joined = tagged.join(F.broadcast(offsets.select("_part", "_off")),
-                         part == F.col("_part"))
-    cols = [c for c in df.columns]
-    return joined.select((F.col("_off") + within + 1).cast("bigint").alias(pos_col),
-                         *[F.col(c) for c in cols])
+    keys = [F.col(g) for g in group]
+    tagged = df.orderBy(*keys, *order).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = checkpointed(tagged)
+    tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33)) \
+                   .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    gcols = list(group) + ["_part"]
+    counts = tagged.groupBy(*gcols).agg(F.count(F.lit(1)).alias("_n"),
+                                        F.min("_idx").alias("_first"))
+    earlier = Window.partitionBy(*group).orderBy("_part") \
+                    .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))) \
+                    .drop("_n")
+    joined = tagged.join(F.broadcast(offsets), gcols)
+    position = F.col("_off") + F.col("_idx") - F.col("_first") + 1
+    return joined.select(position.cast("bigint").alias(pos_col), *[F.col(c) for c in df.columns])
 
 
 def chunked_scan(df: DataFrame, partition: Sequence[str], order: Sequence[Column],

@@ -13,6 +13,7 @@ from feedyard.schemas import (POST_TOPIC, POST_WIRE_NAMES, PROFILE_TOPIC, PROFIL
                               REPO_TOPIC)
 from feedyard.sources.topics import decode_posts, decode_profiles, decode_repos
 from feedyard.tables import read_table
+from feedyard.operators.lineage import checkpointed
 
 ALL_TOPICS = [PROFILE_TOPIC, POST_TOPIC, REPO_TOPIC]
 HOUR_MICROS = 3_600_000_000
@@ -148,7 +149,7 @@ def profile_history(spark: SparkSession, root: str, bucket_micros: int = HOUR_MI
     """
     # The decoded messages feed three scans; a checkpoint decodes them once
     # and keeps the plans above it small.
-    profiles = valid_profiles(spark, root).where(F.col("ID").isNotNull()).checkpoint(eager=True)
+    profiles = checkpointed(valid_profiles(spark, root).where(F.col("ID").isNotNull()))
     fields = F.struct(*[F.col(c) for c in PROFILE_FIELDS_AFTER_ID])
     order = [F.col("ts"), F.col("partition"), F.col("offset")]
     bucket = time_bucket(F.col("ts"), bucket_micros)

@@ -17,6 +17,7 @@ from feedyard.session import job_folder
 from feedyard.sinks.warehouse import (create_profile_table, csv_lines, load_profiles, write_cells,
                                       write_csv)
 from feedyard.tables import read_table
+from feedyard.operators.lineage import checkpointed
 
 PARSED_COLUMNS = ["id", "login", "name", "html_url", "public_repos", "public_gists",
                   "followers", "following"]
@@ -115,7 +116,7 @@ def archive_to_warehouse(spark: SparkSession, root: str, folder: str | None = No
     """
     folder = folder or job_folder(spark, "archive_to_warehouse")
     # Four outputs read the parsed archive; a checkpoint parses each line once.
-    parsed = parsed_archive(spark, root).checkpoint(eager=True)
+    parsed = checkpointed(parsed_archive(spark, root))
     accepted = accepted_lines(parsed, f"{folder}/quarantine")
     records = distinct_records(accepted)
     write_csv(profile_csv_lines(records), CSV_HEADER, f"{folder}/csv")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedyard.operators.ordering import with_position
 from feedyard.schemas import TOPIC_ROW
 from feedyard.sources.topics import TopicSource
 
@@ -40,8 +41,7 @@ def publish(spark: SparkSession, df: DataFrame, fields: Sequence[str], source: T
     part = F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int")
     staged = messages.withColumn("partition", part)
     ends = _end_offsets(spark, source.path, topic)
-    numbered = staged.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("partition").orderBy("value")))
+    numbered = with_position(staged, [F.col("value")], "_n", group=["partition"])
     if ends is not None:
         numbered = numbered.join(F.broadcast(ends), "partition", "left")
         start = F.coalesce(F.col("_end") + 1, F.lit(0))
