@@ -23,8 +23,6 @@ LINK_PATTERN = f"(?:www\\.|https?://){NON_WHITESPACE_RUN}"
 MENTION_PATTERN = f"@{NON_WHITESPACE_RUN}"
 # The 32 ASCII punctuation characters !"#$%&'()*+,-./:;<=>?@[\]^_`{|}~
 ASCII_PUNCTUATION_CLASS = "[!-/:-@\\[-`{-~]"
-# The word 'music' in any letter case, not inside a longer word.
-MUSIC_PATTERN = "(?iu)(?<![\\p{L}\\p{N}_])music(?![\\p{L}\\p{N}_])"
 
 
 def clean_text(text: Column) -> Column:
@@ -65,8 +63,15 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def mentions_word(text: Column, word: str) -> Column:
+    """The word in any letter case, not inside a longer word (no letter,
+    digit or underscore directly before or after it).  Null text is false."""
+    pattern = "(?iu)(?<![\\p{L}\\p{N}_])\\Q" + word + "\\E(?![\\p{L}\\p{N}_])"
+    return F.coalesce(text.rlike(pattern), F.lit(False))
+
+
 def mentions_music(text: Column) -> Column:
-    return F.coalesce(text.rlike(MUSIC_PATTERN), F.lit(False))
+    return mentions_word(text, "music")
 
 
 def _decode_escapes(value: str) -> str:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.functions.text import (ascii_lower, clean_text, mentions_music, strip_punctuation,
+from feedyard.functions.text import (ascii_lower, clean_text, mentions_word, strip_punctuation,
                                      whitespace_tokens, words)
 from feedyard.operators.keyed import latest_by_key
 from feedyard.operators.ordering import top_k, top_k_per_group
@@ -142,12 +142,13 @@ FEED_COLUMNS = ["id_str", "username", "tweet", "location", "retweet_count", "fav
                 "followers_count", "lang"]
 
 
-def music_posts(raw: DataFrame) -> DataFrame:
-    """English posts mentioning the word 'music', current copy of each, flat.
+def search_posts(raw: DataFrame, keyword: str, lang: str) -> DataFrame:
+    """Posts in ``lang`` mentioning ``keyword`` as a whole word in any case,
+    current copy of each, flattened with their author.
 
     The language test reaches the Parquet scan as a pushed filter.
     """
-    matching = raw.where((F.col("lang") == "en") & mentions_music(F.col("full_text")))
+    matching = raw.where((F.col("lang") == lang) & mentions_word(F.col("full_text"), keyword))
     current = current_posts(only_fields(matching, [
         "full_text", "lang", "user.name", "user.location", "user.followers_count"]))
     return current.select(
@@ -156,6 +157,11 @@ def music_posts(raw: DataFrame) -> DataFrame:
         F.col("user.followers_count").alias("followers_count"), "lang")
 
 
+def music_posts(raw: DataFrame) -> DataFrame:
+    """English posts mentioning the word 'music': the music feed."""
+    return search_posts(raw, "music", "en")
+
+
 def latest_music_posts(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` music-feed posts with the highest numeric ids."""
     feed = music_posts(raw_posts(spark, root)).withColumn("_num", post_id_number(F.col("id_str")))

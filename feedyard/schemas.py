@@ -69,3 +69,16 @@ _SIMPLE_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "int": T.Inte
 def struct_of(fields) -> T.StructType:
     """StructType of a [(name, simple type name)] list, built without a session."""
     return T.StructType([T.StructField(name, _SIMPLE_TYPES[kind]) for name, kind in fields])
+
+
+PROFILE_NAMINGS = {"wire": PROFILE_WIRE_NAMES, "spaced": PROFILE_SPACED_NAMES,
+                   "warehouse": WAREHOUSE_NAMES, "api": PROFILE_API_NAMES}
+
+
+def rename_profile_fields(df, source: str, target: str):
+    """Keep the eight profile fields of ``df`` named in the ``source`` style
+    and rename them to the ``target`` style ('wire', 'spaced', 'warehouse'
+    or 'api')."""
+    from pyspark.sql import functions as F
+    pairs = zip(PROFILE_NAMINGS[source], PROFILE_NAMINGS[target])
+    return df.select(*[F.col(f"`{a}`").alias(b) for a, b in pairs])
