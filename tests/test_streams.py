@@ -134,3 +134,14 @@ def test_latest_start_skips_existing_messages(spark, folder):
 def test_stream_source_reads_a_single_table_file(spark):
     root = data_dir(ROOT)
     assert table_path(root, "topic_messages").endswith(".parquet")
+
+
+def test_sql_over_a_streaming_view(spark, folder):
+    root = data_dir(ROOT)
+    decoded = decode(stream_topics(spark, TopicSource(path=table_path(root, "topic_messages")),
+                                   [PROFILE_TOPIC]), PROFILE_WIRE_FIELDS)
+    decoded.createOrReplaceTempView("profile_stream")
+    selected = spark.sql("SELECT partition, offset, Login FROM profile_stream WHERE NOT corrupt")
+    jobs.run_append_stream(selected, f"{folder}/job")
+    expected = topics.decode_profile_messages(spark, root).where("NOT corrupt").count()
+    assert jobs.read_appended(spark, f"{folder}/job").count() == expected
