@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedyard.functions.json import json_object, path_value, strict_json
 from feedyard.operators.keyed import latest_by_key
 from feedyard.operators.ordering import chunked_scan, time_bucket, top_k
-from feedyard.schemas import PROFILE_API_NAMES, PROFILE_WIRE_FIELDS, PROFILE_WIRE_NAMES
+from feedyard.schemas import PROFILE_API_NAMES, PROFILE_WIRE_FIELDS
 from feedyard.tables import read_table
 
 
@@ -63,9 +63,9 @@ def chosen_lookups(responses: DataFrame) -> DataFrame:
     with ``accepted`` = status 200 and a JSON object body with a field."""
     chosen = latest_by_key(responses.select("login", "fetched_at", "seq", "status", "body"),
                            ["login"], ["fetched_at", "seq"])
-    body = json_object(strict_json(F.col("body")))
-    return chosen.withColumn("_body", strict_json(F.col("body"))).withColumn(
-        "accepted", (F.col("status") == 200) & F.coalesce(F.size(body) >= 1, F.lit(False)))
+    parsed = chosen.withColumn("_body", strict_json(F.col("body")))
+    return parsed.withColumn("accepted", (F.col("status") == 200) & F.coalesce(
+        F.size(json_object(F.col("_body"))) >= 1, F.lit(False)))
 
 
 def profile_fields(parsed_body) -> list:
@@ -156,8 +156,6 @@ def response_status_summary(spark: SparkSession, root: str) -> DataFrame:
         F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"))
 
 
-FEED_NAMES = PROFILE_WIRE_NAMES
-
 
 def listing_items_job(spark: SparkSession, root: str) -> DataFrame:
     """Repository items of the landed listing responses."""

@@ -9,7 +9,6 @@ from feedyard.functions.delimited import (is_data_line, number_ok, split_fields,
                                           typed_columns)
 from feedyard.functions.json import integer_text
 from feedyard.functions.literals import parse_profile_lines
-from feedyard.operators.keyed import latest_by_key
 from feedyard.operators.ordering import chunked_scan, with_position
 from feedyard.schemas import (CELL_QUALIFIERS, PROFILE_SPACED_NAMES, WAREHOUSE_COLUMNS,
                               WAREHOUSE_NAMES)

@@ -1,7 +1,6 @@
 """Streaming jobs: results equal the batch result across several
 micro-batches and restarts, and rerunning without new input changes nothing."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from feedyard.functions.text import clean_text
