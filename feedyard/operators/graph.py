@@ -117,8 +117,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     """Undirected connected components; returns (id, component, size) where
     component is the smallest id in the node's component.
 
-    Min-label propagation: every node repeatedly takes the smallest label
-    among itself and its neighbours until no label changes.
+    Min-label propagation with pointer jumping: every node repeatedly takes
+    the smallest label among itself and its neighbours, then its label's
+    label, until no label changes.  Labels only ever shrink and always name
+    a node of the same component, so they end at the component minimum.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
@@ -132,8 +134,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
     n = labels.count()
     for iteration in range(1, max_iter + 1):
-        new = offers.join(_small(labels.select(F.col("id").alias("a"), "label"), n), "a") \
+        offered = offers.join(_small(labels.select(F.col("id").alias("a"), "label"), n), "a") \
             .groupBy(F.col("b").alias("id")).agg(F.min("label").alias("label"))
+        # Pointer jumping: each node also takes its label's own label, which
+        # halves the distance to the component minimum on long chains.
+        jumped = offered.join(_small(offered.select(F.col("id").alias("label"),
+                                                    F.col("label").alias("_hop")), n),
+                              "label", "left")
+        new = jumped.select("id", F.least(F.col("label"), F.coalesce(F.col("_hop"),
+                                                                     F.col("label")))
+                            .alias("label"))
         new = _advance(new, iteration)
         changed = new.join(_small(labels.select("id", F.col("label").alias("_old")), n), "id") \
             .where(F.col("label") != F.col("_old")).count()

@@ -86,3 +86,11 @@ def test_similar_authors_on_posts(spark):
             expected[(a, b)] = shared
     got = {(r["a"], r["b"]): r["shared"] for r in graph.similar_authors(spark, root).collect()}
     assert got == expected
+
+
+def test_components_on_long_chains(spark):
+    edges = [(i, i + 1) for i in range(199)] + [(1000 + i, 1001 + i) for i in range(99)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = {r["id"]: (r["component"], r["size"]) for r in connected_components(df).collect()}
+    assert got == {**{i: (0, 200) for i in range(200)},
+                   **{1000 + i: (1000, 100) for i in range(100)}}
