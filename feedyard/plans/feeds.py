@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedyard.plans.landing import (enriched_repositories, lookup_rejects, profile_responses,
-                                    repo_listings)
+from feedyard.operators.lineage import checkpointed
+from feedyard.plans.landing import (enriched_repositories, listing_items, lookup_rejects,
+                                    profile_responses, repo_listings)
 from feedyard.plans.posts import FEED_COLUMNS, music_posts, raw_posts
 from feedyard.schemas import POST_TOPIC, PROFILE_TOPIC, PROFILE_WIRE_NAMES
 from feedyard.session import job_folder
@@ -23,10 +24,13 @@ def profile_feed(spark: SparkSession, root: str, folder: str | None = None,
     """
     folder = folder or job_folder(spark, "profile_feed")
     listings, responses = repo_listings(spark, root), profile_responses(spark, root)
-    rows = enriched_repositories(listings, responses)
+    # The listing bodies feed the rows, the rejects and the publishing; a
+    # checkpoint parses them once.
+    items = checkpointed(listing_items(listings))
+    rows = enriched_repositories(listings, responses, items)
     publish(spark, rows, PROFILE_WIRE_NAMES, target or TopicSource(path=f"{folder}/topic"),
             PROFILE_TOPIC)
-    lookup_rejects(listings, responses).write.mode("overwrite").parquet(f"{folder}/rejects")
+    lookup_rejects(listings, responses, items).write.mode("overwrite").parquet(f"{folder}/rejects")
     return rows
 
 

@@ -74,18 +74,25 @@ def profile_fields(parsed_body) -> list:
             for api, (wire, kind) in zip(PROFILE_API_NAMES, PROFILE_WIRE_FIELDS)]
 
 
-def enriched_repositories(listings: DataFrame, responses: DataFrame) -> DataFrame:
-    """One owner-profile row per repository whose owner lookup is accepted."""
-    items = listing_items(listings).where(F.col("owner_key").isNotNull())
+def enriched_repositories(listings: DataFrame, responses: DataFrame,
+                          items: DataFrame | None = None) -> DataFrame:
+    """One owner-profile row per repository whose owner lookup is accepted.
+
+    ``items`` may pass already parsed listing items.
+    """
+    items = (items if items is not None else listing_items(listings)) \
+        .where(F.col("owner_key").isNotNull())
     repos = latest_by_key(items.select("repo_id", "seq", "owner_key"), ["repo_id"], ["seq"])
     accepted = chosen_lookups(responses).where("accepted")
     joined = repos.join(accepted, repos["owner_key"] == accepted["login"])
     return joined.select(F.col("repo_id"), *profile_fields(F.col("_body")))
 
 
-def lookup_rejects(listings: DataFrame, responses: DataFrame) -> DataFrame:
+def lookup_rejects(listings: DataFrame, responses: DataFrame,
+                   items: DataFrame | None = None) -> DataFrame:
     """Login, status and time of each owner key whose chosen lookup failed."""
-    keys = listing_items(listings).where(F.col("owner_key").isNotNull()) \
+    keys = (items if items is not None else listing_items(listings)) \
+        .where(F.col("owner_key").isNotNull()) \
         .select(F.col("owner_key").alias("login")).distinct()
     failed = chosen_lookups(responses).where(F.col("status") != 200)
     return keys.join(failed, "login").select("login", "status", "fetched_at")
