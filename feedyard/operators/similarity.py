@@ -12,9 +12,13 @@ posting list is paired up, and every true pair is still found.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedyard.operators.ordering import chunked_scan, with_position
+
+RANK_CHUNK = 1 << 16
+
 
 def jaccard_pairs(pairs: DataFrame, key: str, element: str, threshold: float,
                   min_shared: int = 1) -> DataFrame:
@@ -25,10 +29,15 @@ def jaccard_pairs(pairs: DataFrame, key: str, element: str, threshold: float,
     """
     sets = pairs.select(F.col(key).alias("k"), F.col(element).alias("e")).distinct()
     freq = sets.groupBy("e").agg(F.count(F.lit(1)).alias("df"))
+    # One global element order (rarest first) as distributed positions, then
+    # each element's place within its key's set as a chunked running count,
+    # so a key with a huge set is still spread over many tasks.
+    order = with_position(freq, [F.col("df"), F.col("e")], "g").select("e", "g")
     sizes = sets.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    ranked = sets.join(freq, "e").join(sizes, "k")
-    order = Window.partitionBy("k").orderBy("df", "e")
-    ranked = ranked.withColumn("pos", F.row_number().over(order))
+    ranked = sets.join(order, "e").join(sizes, "k")
+    ranked = chunked_scan(ranked, ["k"], [F.col("g")],
+                          F.floor(F.col("g") / F.lit(RANK_CHUNK)).cast("bigint"), F.lit(1),
+                          "sum", "pos", inclusive=True)
     need = F.greatest(F.lit(min_shared), F.ceil(F.col("n") * F.lit(threshold)))
     prefix = ranked.where(F.col("pos") <= F.col("n") - need + 1).select("k", "e", "n")
     left = prefix.select(F.col("k").alias("a"), "e", F.col("n").alias("na"))
