@@ -109,14 +109,51 @@ def _confirmed(batches: Iterator[pa.RecordBatch], size: int, threshold: float):
         yield pa.RecordBatch.from_arrays([u.take(rows), v.take(rows)], ["u", "v"])
 
 
+def _shingled(batches: Iterator[pa.RecordBatch], size: int):
+    for batch in batches:
+        for row, values in shingle_sets(batch.column(1), size):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array([row] * len(values), pa.int64())),
+                 pa.array([len(values)] * len(values), pa.int64()),
+                 pa.array(values.view(np.int64))], ["id", "n", "shingle"])
+
+
+def _rare_overlaps(texts: DataFrame, parts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Every pair of documents in different parts that may still be linked.
+
+    Linked sets share at least ``threshold`` of either set.  So with shingles in
+    one order, rarest first, they meet among the first 1 - ``threshold`` of each,
+    and what follows the first common shingle must be enough for a link.  Shingles
+    of a single document come first and link nothing, which settles documents that
+    differ from a common text in their own ways.
+    """
+    sets = texts.join(parts, "id").select("id", "text").mapInArrow(
+        partial(_shingled, size=size), "id bigint, n bigint, shingle bigint")
+    often = sets.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
+    shared = sets.join(often, "shingle").groupBy("id", "n").agg(
+        F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("shared"))
+    single = F.col("n") - F.size("shared")
+    left = (F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1 - single).cast("int")
+    rare = shared.where(left > 0).select(
+        "id", "n", F.size("shared").alias("rest"),
+        F.posexplode(F.slice("shared", F.lit(1), F.greatest(left, F.lit(0)))).alias("at", "s"))
+    rare = stored(rare.join(parts, "id").select(
+        "s.shingle", "id", "part", "n", (F.col("rest") - F.col("at")).alias("rest")), "near-rare")
+    other = rare.select("shingle", F.col("id").alias("to"), F.col("part").alias("to_part"),
+                        F.col("n").alias("to_n"), F.col("rest").alias("to_rest"))
+    enough = (F.least("rest", "to_rest") + 1e-6
+              >= (F.col("n") + F.col("to_n")) * (threshold / (1 + threshold)))
+    return rare.join(other, "shingle").where((F.col("part") < F.col("to_part")) & enough)
+
+
 def _links(buckets: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
     """(node, component) of the documents that share buckets.
 
     Each round compares the members of a bucket with one hub and leaves out
     what is already connected, so pairs grow with the number of members.  A
-    group of near copies becomes one component in the first rounds.  When a
-    round links nothing more, the last one compares those members of a bucket
-    that are still in different components.
+    group of near copies becomes one component in the first rounds.  When fewer
+    than one pair in a hundred is a link, the last round finds all that is left
+    by the rarest shingles of the members that are still apart.
     """
     spark = buckets.sparkSession
     sides = [texts.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}"),
@@ -133,9 +170,9 @@ def _links(buckets: DataFrame, texts: DataFrame, size: int, threshold: float) ->
             F.min(F.struct((F.xxhash64("bucket", "id", F.lit(turn)) if turn else F.col("id"))
                            .alias("order"), "id", "part")).alias("hub")).where("low < high")
         if last:
-            open_ = members.join(split.select("bucket"), "bucket")
-            other = open_.select("bucket", F.col("id").alias("to"), F.col("part").alias("to_part"))
-            pairs = open_.join(other, "bucket").where("part < to_part")
+            apart = stored(members.join(split.select("bucket"), "bucket")
+                                  .select("id", "part").distinct(), "near-apart")
+            pairs = _rare_overlaps(texts, apart, size, threshold)
         else:
             pairs = (members.join(split, "bucket").where("part <> hub.part")
                             .select("id", F.col("hub.id").alias("to")))
@@ -147,14 +184,14 @@ def _links(buckets: DataFrame, texts: DataFrame, size: int, threshold: float) ->
                  .select("u", "v", "signature_u", "signature_v", "text_u", "text_v")
                  .mapInArrow(partial(_confirmed, size=size, threshold=threshold),
                              "u bigint, v bigint"), "near-links")
-        linked = not found.isEmpty()
+        linked = found.count()
         if linked:
             links = links.union(found)
             known = stored(connected_components(links), "near-components")
         if last:
             return known
         tried = tried.union(pairs)
-        turn, last = turn + 1, not linked
+        turn, last = turn + 1, 100 * linked <= pairs.count()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
