@@ -10,6 +10,7 @@ from feedyard.llm.exact_duplicates import exact_duplicates
 from feedyard.llm.fingerprints import edited_likeness
 from feedyard.llm.mixing import mixed_documents
 from feedyard.llm.near_duplicates import near_duplicates
+from feedyard.llm.repeated_lines import without_repeated_lines
 from feedyard.llm.repeated_passages import passage_report
 from feedyard.llm.toxicity import held_out, toxicity_model, toxicity_scores
 from feedyard.tables import read_table
@@ -58,3 +59,8 @@ def toxicity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     scores = toxicity_scores(docs, model, keep=["doc_id"])
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_line_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without the runs of three lines that occur earlier."""
+    return without_repeated_lines(read_table(spark, sf_dir, "documents"), length=3)

@@ -178,9 +178,9 @@ def _scored(batches: Iterator[pa.RecordBatch], model):
 
 
 def toxicity_scores(docs: DataFrame, model: Model, text_col: str = "text",
-                    keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` (all by default) of ``docs`` and a ``score`` from 0 to
-    1 of each whole text.  Null and empty texts score below 0.5."""
+                    keep: list[str] | None = None, score_col: str = "score") -> DataFrame:
+    """The columns ``keep`` (all by default) of ``docs`` and a score from 0 to 1
+    of each whole text.  Null and empty texts score below 0.5."""
     keep = docs.columns if keep is None else keep
     text = F.coalesce(F.col(text_col), F.lit(""))
     sent = docs.select(F.lit(0).alias("_"), text.alias("_text"), *[F.col(f"`{c}`") for c in keep])
@@ -190,4 +190,4 @@ def toxicity_scores(docs: DataFrame, model: Model, text_col: str = "text",
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     scored = sent.mapInArrow(partial(_scored, model=shared), ", ".join(fields))
     return scored.select(*[F.col(f"`{k + 1}`").alias(c) for k, c in enumerate(keep)],
-                         F.col(f"`{len(keep) + 1}`").alias("score"))
+                         F.col(f"`{len(keep) + 1}`").alias(score_col))
