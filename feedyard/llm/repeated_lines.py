@@ -26,8 +26,8 @@ def _numbered(runs: DataFrame, keys: list[str]) -> DataFrame:
     a line that a third of all documents hold is one row there.
     """
     repeated = runs.groupBy(*keys).count().where("count > 1").drop("count")
-    numbers = with_position(repeated, [F.col(k) for k in keys], "number")
-    return stored(runs.join(numbers, keys).select(*PLACE, "number"), "line-runs")
+    numbers = with_position(repeated, [F.col(k) for k in keys], "place")
+    return stored(runs.join(numbers, keys).select(*PLACE, F.col("place").alias("number")), "line-runs")
 
 
 def repeated_runs(lines: DataFrame, length: int) -> DataFrame:

@@ -5,9 +5,9 @@ a variable-length prefix: the words up to and including the run's smallest
 hashed gram.  Equal runs share that prefix and so meet in one group, while the
 suffixes around one gram travel together as a single stretch of text.  Groups are
 sized to fit into memory; each is sorted into its suffix tree, whose internal
-nodes at ``window`` words or deeper are the repeats.  Where a prefix is so common
-that its group would not fit, the prefix is extended to the full run, which makes
-the group a single deep node: an aggregation finds its first document.
+nodes at ``window`` words or deeper are the repeats.  A prefix that is too common
+for that is extended by one more word where its stretches part from their first
+document, until what is left of each group fits.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ from feedyard.llm.textblocks import BASE, Words, hash_words, mix, text_blocks
 GRAM = 8
 GROUP_PLACES = 1000  # places of one gram whose suffixes are sorted together
 CHUNK_SUFFIXES = 40_000
+# A prefix, the document, its first window there, the gram's first word from there, the text.
+STRETCH = ["prefix", "id", "mark", "place", "inside", "text"]
+STRETCHES = "prefix bigint, id bigint, mark bigint, place bigint, inside bigint, text binary"
 SPACE = "\t\n\x0b\x0c\r "
 
 
@@ -34,16 +37,16 @@ def _powers(count: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(np.full(count, np.uint64(base)))
 
 
-def sync_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sync_runs(words: Words, window: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows that share their smallest gram: first window,
-    number of windows and hash of the gram."""
+    number of windows, hash of the gram and its first word."""
     none = np.empty(0, np.int64)
     gram = min(GRAM, window)
     size = len(words.hashes) - gram + 1
     text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     starts = np.flatnonzero(np.arange(len(text)) + window <= words.first[1:][text])
     if not len(starts):
-        return none, none, none.astype(np.uint64)
+        return none, none, none.astype(np.uint64), none
     grams = mix(sum(words.hashes[j:j + size] * f for j, f in enumerate(_powers(gram, int(BASE)))))
     least, width, span = np.arange(size), 1, window - gram + 1
     while width < span:
@@ -54,14 +57,14 @@ def sync_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.nda
     least = least[starts]
     new = np.flatnonzero(np.concatenate([[True], (np.diff(least) != 0) | (np.diff(starts) != 1)
                                          | (np.diff(text[starts]) != 0)]))
-    return starts[new], np.diff(np.append(new, len(starts))), grams[least[new]]
+    return starts[new], np.diff(np.append(new, len(starts))), grams[least[new]], least[new]
 
 
 def _grams(batches: Iterator[pa.RecordBatch], window: int):
     for batch in batches:
         for row, end, content, offsets in text_blocks(batch.column(1)):
             words = hash_words(content, offsets)
-            first, _, grams = sync_runs(words, window)
+            first, _, grams, _ = sync_runs(words, window)
             rows = np.searchsorted(words.first, first, "right") - 1 + row
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows)), pa.array(grams.view(np.int64))],
@@ -73,7 +76,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], window: int):
     for batch in batches:
         for row, end, content, offsets in text_blocks(batch.column("text")):
             words = hash_words(content, offsets)
-            first, count, grams = sync_runs(words, window)
+            first, count, grams, least = sync_runs(words, window)
             rows = np.searchsorted(words.first, first, "right") - 1
             shared = batch.column("grams").slice(row, end - row)
             keep = np.zeros(len(first), bool)
@@ -83,11 +86,12 @@ def _stretches(batches: Iterator[pa.RecordBatch], window: int):
             first, count, grams, rows = first[keep], count[keep], grams[keep], rows[keep]
             text = [content[a:b].tobytes() for a, b in
                     zip(words.starts[first], words.ends[first + count + window - 2])]
+            inside = least[keep] - first
             at = pa.array(rows + row)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(grams.view(np.int64)), batch.column("id").take(at),
                  batch.column("mark").take(at), pa.array(first - words.first[rows]),
-                 pa.array(text, pa.binary())], ["gram", "id", "mark", "place", "text"])
+                 pa.array(inside), pa.array(text, pa.binary())], STRETCH)
 
 
 def _runs(ids, marks, places, rows, later):
@@ -145,7 +149,7 @@ def _repeats(batches: Iterator[pa.RecordBatch], window: int):
             part = batch.slice(k, GROUP_PLACES)
             held.append(part)
             waiting += len(part) * (window - GRAM) // 2
-            grams = part.column("gram").to_numpy()
+            grams = part.column("prefix").to_numpy()
             new = np.flatnonzero(np.diff(grams))
             if waiting > CHUNK_SUFFIXES and len(new):  # up to where the last group begins
                 cut = int(new[-1]) + 1
@@ -155,23 +159,50 @@ def _repeats(batches: Iterator[pa.RecordBatch], window: int):
         yield solved(pa.Table.from_batches(held))
 
 
-def _full_prefixes(batches: Iterator[pa.RecordBatch], window: int):
-    """A 128-bit key for each window of a stretch: its prefix at full length."""
-    factors = np.stack([_powers(window, int(BASE)), _powers(window, 0xD6E8FEB86659FD93)], axis=1)
+def _alike(a: np.ndarray, b: np.ndarray) -> int:
+    """How many leading words two runs share."""
+    size = min(len(a), len(b))
+    differ = np.flatnonzero(a[:size] != b[:size])
+    return int(differ[0]) if len(differ) else size
+
+
+def _parted(batches: Iterator[pa.RecordBatch], window: int):
+    """Compare stretches with the first document of their prefix.
+
+    Windows in what both share are repeats (low, high).  All others hold the word
+    where the stretch parts from that document, to the left or to the right; that
+    word extends their prefix.
+    """
     for batch in batches:
-        for row, end, content, offsets in text_blocks(batch.column("text"), 1 << 18):
-            words = hash_words(content, offsets)
-            count = np.diff(words.first) - window + 1
-            rows = np.repeat(np.arange(len(count)), count)
-            inner = np.arange(len(rows)) - np.repeat(np.cumsum(count) - count, count)
-            runs = np.lib.stride_tricks.sliding_window_view(words.hashes, window)
-            keys = (runs[words.first[rows] + inner] @ factors).view(np.int64)
-            at = pa.array(rows + row)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[:, 0]), pa.array(keys[:, 1]), batch.column("id").take(at),
-                 batch.column("mark").take(at),
-                 pa.array(batch.column("place").to_numpy()[rows + row] + inner)],
-                ["a", "b", "id", "mark", "low"])
+        out = []
+        blocks = [[hash_words(content, offsets) for _, _, content, offsets in
+                   text_blocks(batch.column(c), 1 << 40)][0] for c in ("text", "first_text")]
+        texts, ours, theirs = batch.column("text"), *blocks
+        columns = [batch.column(c).to_pylist() for c in
+                   ("prefix", "id", "mark", "place", "inside", "first_id", "first_inside")]
+        for k, (prefix, id_, mark, place, inside, first_id, first_inside) in enumerate(zip(*columns)):
+            low, high = ours.first[k:k + 2]
+            own, first = ours.hashes[low:high], theirs.hashes[theirs.first[k]:theirs.first[k + 1]]
+            left = inside - _alike(own[:inside][::-1], first[:first_inside][::-1])
+            right = inside + _alike(own[inside:], first[first_inside:])
+            if left <= right - window and id_ > first_id:
+                out.append((prefix, id_, mark, place + left, inside, None, place + right - window))
+            text = texts[k].as_py()
+            starts, ends = ours.starts[low:high] - ours.starts[low], ours.ends[low:high] - ours.starts[low]
+            sides = []
+            if left > 0:  # windows that begin before what is shared
+                sides.append((0, min(left - 1 + window, len(own)), left - 1))
+            if right < len(own):  # windows that end behind it
+                sides.append((max(right - window + 1, 0), len(own), right))
+            for begin, end, branch in sides:
+                longer = np.array([prefix, branch - inside], np.int64).view(np.uint64)
+                longer = mix(mix(longer[:1]) + longer[1:] * BASE + own[branch:branch + 1])
+                out.append((int(longer.view(np.int64)[0]), id_, mark, place + begin, inside - begin,
+                            text[starts[begin]:ends[end - 1]], None))
+        kinds = [pa.int64()] * 5 + [pa.binary(), pa.int64()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, kind) for c, kind in zip(list(zip(*out)) or [[]] * 7, kinds)],
+            [*STRETCH, "high"])
 
 
 def _shortened(batches: Iterator[pa.RecordBatch], window: int):
@@ -199,26 +230,33 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     docs = docs.where("id is not null")
     grams = docs.select("id", "text").mapInArrow(partial(_grams, window=window),
                                                  "id bigint, gram bigint")
-    counts = grams.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high"),
-                                       F.count("*").alias("places")).where("low < high")
-    counts = stored(counts.select("gram", "places"), "passage-grams")
-    hits = grams.join(counts.select("gram"), "gram").groupBy("id").agg(
+    shared = grams.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high")) \
+                  .where("low < high").select("gram")
+    hits = grams.join(stored(shared, "passage-grams"), "gram").groupBy("id").agg(
         F.collect_set("gram").alias("grams"))
     texts = stored(docs.join(hits, "id"), "passage-texts")
-    stretches = texts.mapInArrow(partial(_stretches, window=window),
-                                 "gram bigint, id bigint, mark bigint, place bigint, text binary")
-    common = counts.where(F.col("places") > GROUP_PLACES).select("gram")
+    stretches = stored(texts.mapInArrow(partial(_stretches, window=window), STRETCHES),
+                       "passage-stretches")
     spans = "id bigint, mark bigint, low bigint, high bigint"
-    trees = (stretches.join(common, "gram", "left_anti")
-                      .repartition("gram").sortWithinPartitions("gram")
-                      .mapInArrow(partial(_repeats, window=window), spans))
-    keyed = stretches.join(common, "gram", "left_semi").mapInArrow(
-        partial(_full_prefixes, window=window),
-        "a bigint, b bigint, id bigint, mark bigint, low bigint")
-    nodes = keyed.groupBy("a", "b").agg(F.min("id").alias("first"))
-    deep = keyed.join(nodes, ["a", "b"]).where("id > first") \
-                .select("id", "mark", "low", F.col("low").alias("high"))
-    found = trees.union(deep).groupBy("id", "mark").agg(
+    found = docs.sparkSession.createDataFrame([], spans)
+    while True:
+        common = stored(stretches.groupBy("prefix").count().where(F.col("count") > GROUP_PLACES)
+                        .select("prefix"), "passage-prefixes")
+        found = found.union(stretches.join(common, "prefix", "left_anti").repartition("prefix")
+                            .sortWithinPartitions("prefix")
+                            .mapInArrow(partial(_repeats, window=window), spans))
+        if common.isEmpty():
+            break
+        large = stretches.join(common, "prefix", "left_semi")
+        first = large.groupBy("prefix").agg(F.min(F.struct("id", "inside", "text")).alias("first"))
+        parted = stored(large.join(first.select(
+            "prefix", F.col("first.id").alias("first_id"), F.col("first.inside").alias("first_inside"),
+            F.col("first.text").alias("first_text")), "prefix")
+            .mapInArrow(partial(_parted, window=window), STRETCHES + ", high bigint"), "passage-parted")
+        found = found.union(parted.where("text is null").select(
+            "id", "mark", F.col("place").alias("low"), "high"))
+        stretches = parted.where("text is not null").drop("high")
+    found = found.groupBy("id", "mark").agg(
         F.collect_list(F.struct("low", "high")).alias("spans"))
     return texts.join(found, ["id", "mark"]).select("id", "mark", "text", "spans").mapInArrow(
         partial(_shortened, window=window), "id bigint, mark bigint, n_removed bigint, kept string")

@@ -94,11 +94,13 @@ def described(findings: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def train_forest(labelled: DataFrame, words: DataFrame, trees: int = 30, depth: int = 8,
-                 seed: int = 5) -> RandomForestClassificationModel:
+                 seed: int = 5) -> RandomForestClassificationModel | None:
     """Fit the forest on findings with a ``label``: 1 for a secret, 0 for a false
-    positive.  Findings without a label are passed over."""
+    positive.  Findings without a label are passed over; None if no other is left."""
     rows = described(labelled.where("label in (0, 1)"), words) \
         .select("features", F.col("label").cast("double"))
+    if rows.isEmpty():
+        return None
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed,
                                   featuresCol="features", labelCol="label").fit(rows)
 
@@ -106,11 +108,16 @@ def train_forest(labelled: DataFrame, words: DataFrame, trees: int = 30, depth:
 def scan_secrets(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
                  text_col: str = "text", path_col: str = "source", least: int = 20) -> DataFrame:
     """All candidates in ``docs`` with the forest's ``score`` and ``secret`` (score
-    of 0.5 or more): false positives are the rows where it is false."""
+    of 0.5 or more): false positives are the rows where it is false.  Without
+    labelled findings nothing is known to be a secret and all scores are 0."""
     words = dictionary(docs, text_col, least)
     forest = train_forest(labelled, words)
     found = described(candidates(docs, id_col, text_col, path_col), words)
-    score = vector_to_array("probability")[1]
-    return forest.transform(found).select(
+    if forest:
+        found = forest.transform(found)
+        score = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    else:
+        score = F.lit(0.0)
+    return found.select(
         F.col("id").alias(id_col), "path", "start", "candidate", score.alias("score"),
         (score >= 0.5).alias("secret"))
