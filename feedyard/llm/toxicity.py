@@ -1,7 +1,7 @@
 """Toxicity scores from subword embeddings and a linear softmax.
 
-A passage of a few words is the average of the vectors of its character n-grams,
-with the ends of words marked; a linear softmax over that average gives its
+A passage of a few words is the average of the vectors of its words and of their
+character n-grams, with the ends of words marked; a linear softmax over that average gives its
 score.  Vectors and softmax are trained together, so a misspelt or inflected
 word scores like the words it shares n-grams with.  A document scores like its
 worst passage: labels name documents, so training picks the passage of a toxic
@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.llm.textblocks import WHITE, text_blocks
+from feedyard.llm.textblocks import BASE, WHITE, mix, text_blocks
 
 BUCKETS, DIMENSIONS = 1 << 17, 8
-SIZES = (3, 4, 5)
+SIZES = (3, 4, 5, 6)
 PASSAGE_WORDS = 12
+LEAST_TEXTS = 4  # texts that must hold an n-gram for it to be learnt
 SCALE = 20.0  # steepens the softmax over averaged vectors
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Model(NamedTuple):
@@ -34,7 +34,7 @@ class Model(NamedTuple):
 
 
 class Passages(NamedTuple):
-    buckets: list[np.ndarray]  # for each n-gram size, a bucket for each character
+    buckets: list[np.ndarray]  # for each n-gram size and whole words, a bucket for each character
     valid: list[np.ndarray]  # whether an n-gram lies within one word there
     starts: np.ndarray  # first character of each passage
     texts: np.ndarray  # the text of each passage
@@ -52,16 +52,27 @@ def passages(texts: list[str]) -> Passages:
     nth = np.arange(len(first)) - np.searchsorted(owner, owner)
     head = nth % PASSAGE_WORDS == 0
     count = len(chars) - max(SIZES) + 1
-    total, power = np.zeros(count, np.uint64), FACTOR
+    total, power = np.zeros(count, np.uint64), BASE
     gaps = np.concatenate([[0], np.cumsum(white)])
     buckets, valid = [], []
     for k in range(max(SIZES)):
         total = total + codes[k:k + count] * power
-        power = np.uint64(int(power) * int(FACTOR) % (1 << 64))
+        power = np.uint64(int(power) * int(BASE) % (1 << 64))
         if k + 1 in SIZES:
-            mixed = (total ^ (total >> np.uint64(32))) * FACTOR
+            mixed = (total ^ (total >> np.uint64(32))) * BASE
             buckets.append((mixed >> np.uint64(47)).astype(np.int32))
             valid.append(gaps[k:k + count] == gaps[1:1 + count])
+    # The word itself counts where it begins.
+    inner = np.flatnonzero(~white)
+    begins = np.searchsorted(inner, first)
+    sizes = np.diff(np.append(begins, len(inner)))
+    place = np.arange(len(inner)) - np.repeat(begins, sizes)
+    powers = np.multiply.accumulate(np.full(sizes.max(initial=0), BASE))
+    buckets.append(np.zeros(count, np.int32))
+    valid.append(np.zeros(count, bool))
+    if len(first):
+        words = mix(np.add.reduceat(codes[inner] * powers[place], begins))
+        buckets[-1][first], valid[-1][first] = words >> np.uint64(47), True
     return Passages(buckets, valid, first[head], owner[head])
 
 
@@ -78,8 +89,33 @@ def passage_odds(p: Passages, model: Model) -> np.ndarray:
             + model.bias)
 
 
-def fit(texts: list[str], toxic: np.ndarray, rounds: int = 4, epochs: int = 2,
-        batch: int = 256, rate: float = 0.5, seed: int = 1) -> Model:
+def text_odds(texts: list[str], model: Model) -> np.ndarray:
+    """Log odds of each text: those of its worst passage, low without words."""
+    p = passages(texts)
+    worst = np.full(len(texts), -np.inf)
+    np.maximum.at(worst, p.texts, passage_odds(p, model))
+    return np.where(np.isinf(worst), min(model.bias, -1.0), worst)
+
+
+def fit(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
+    """Train on four fifths of the texts, then move the bias to where the fewest
+    of the other texts are misjudged."""
+    toxic = np.asarray(toxic, bool)
+    apart = np.arange(len(texts)) % 5 == 4
+    model = train([t for t, a in zip(texts, apart) if not a], toxic[~apart], seed=seed)
+    odds, label = text_odds([t for t, a in zip(texts, apart) if a], model), toxic[apart]
+    if not label.any() or label.all():
+        return model
+    order = np.argsort(odds)
+    wrong = np.cumsum(label[order]) + (~label).sum() - np.cumsum(~label[order])
+    best = np.flatnonzero(wrong == wrong.min())
+    cut = order[best[len(best) // 2]]
+    above = odds[odds > odds[cut]]
+    return Model(model.weights, model.bias - float((odds[cut] + above.min()) / 2 if len(above) else odds[cut]))
+
+
+def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, epochs: int = 2,
+          batch: int = 256, rate: float = 0.5, seed: int = 1) -> Model:
     """Train vectors and softmax together by stochastic gradient descent.
 
     The first round reads every passage of a toxic document as toxic, later ones
@@ -94,6 +130,13 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 4, epochs: int = 2,
     softmax, bias = rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)
     p = passages(texts)
     valid = np.stack(p.valid, axis=1)
+    # An n-gram of a few texts only would be learnt by heart.
+    owner = np.repeat(p.texts, np.diff(np.append(p.starts, len(valid))))
+    seen_in = np.zeros(BUCKETS, np.int32)
+    held = np.stack(p.buckets, axis=1)[p.starts[0]:] if len(p.starts) else np.empty((0, valid.shape[1]))
+    pairs = np.unique((owner[:, None] * np.int64(BUCKETS) + held)[valid[len(valid) - len(held):]])
+    np.add.at(seen_in, pairs % BUCKETS, 1)
+    valid &= (seen_in >= LEAST_TEXTS)[np.stack(p.buckets, axis=1)]
     bounds = np.append(p.starts, len(valid))
     per_char = np.concatenate([[0], np.cumsum(valid.sum(axis=1))])
     features = np.stack(p.buckets, axis=1)[valid]
@@ -166,15 +209,11 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 def _scored(batches: Iterator[pa.RecordBatch], model):
     fitted = Model(*model.value)
     for batch in batches:
-        for row, end, _, _ in text_blocks(batch.column(1)):
-            p = passages(batch.column(1).slice(row, end - row).to_pylist())
-            worst = np.full(end - row, -np.inf)
-            np.maximum.at(worst, p.texts, passage_odds(p, fitted))
-            worst = np.where(np.isinf(worst), min(fitted.bias, -1.0), worst)
-            score = 1 / (1 + np.exp(-np.clip(worst, -30, 30)))
+        for row, end, _, _ in text_blocks(batch.column(0)):
+            odds = text_odds(batch.column(0).slice(row, end - row).to_pylist(), fitted)
+            score = pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
             yield pa.RecordBatch.from_arrays(
-                [*(c.slice(row, end - row) for c in [batch.column(0), *batch.columns[2:]]),
-                 pa.array(score)], [str(k) for k in range(batch.num_columns)])
+                [score, *(c.slice(row, end - row) for c in batch.columns[1:])], batch.schema.names)
 
 
 def toxicity_scores(docs: DataFrame, model: Model, text_col: str = "text",
@@ -183,11 +222,10 @@ def toxicity_scores(docs: DataFrame, model: Model, text_col: str = "text",
     of each whole text.  Null and empty texts score below 0.5."""
     keep = docs.columns if keep is None else keep
     text = F.coalesce(F.col(text_col), F.lit(""))
-    sent = docs.select(F.lit(0).alias("_"), text.alias("_text"), *[F.col(f"`{c}`") for c in keep])
-    kinds = [sent.schema[c].dataType.simpleString() for c in keep]
-    fields = ["`0` int", *(f"`{k + 1}` {kind}" for k, kind in enumerate(kinds)),
-              f"`{len(keep) + 1}` double"]
+    names = [f"c{k}" for k in range(len(keep) + 1)]
+    sent = docs.select(text, *[F.col(f"`{c}`") for c in keep]).toDF(*names)
+    fields = ["c0 double", *(f"{c} {sent.schema[c].dataType.simpleString()}" for c in names[1:])]
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     scored = sent.mapInArrow(partial(_scored, model=shared), ", ".join(fields))
-    return scored.select(*[F.col(f"`{k + 1}`").alias(c) for k, c in enumerate(keep)],
-                         F.col(f"`{len(keep) + 1}`").alias(score_col))
+    return scored.select(*[F.col(n).alias(c) for n, c in zip(names[1:], keep)],
+                         F.col("c0").alias(score_col))
