@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedyard.functions.json import INTEGER_TEXT
 from feedyard.schemas import WAREHOUSE_COLUMNS
 
 # Header line of profile exports: the spaced field names joined by commas.
 EXPORT_HEADER = "ID,Login,Name,HTML URL,Public Repos,Public Gists,Followers,Following"
 NULL_TOKEN = "\\N"
-INTEGER_TEXT = "^-?[0-9]+$"
 
 
 def strip_one_cr(line: Column) -> Column:

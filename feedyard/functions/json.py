@@ -3,21 +3,17 @@
 Spark's ``try_parse_json`` stops after the first complete JSON value and
 ignores whatever follows it.  To accept only texts that are exactly one
 JSON value, the text is parsed inside a two-element array whose second
-element is a 38-digit sentinel number: the parse succeeds with exactly two
-elements and the sentinel last only when the whole text was consumed as one
-value.  A text that itself contains the sentinel digits is treated as
-invalid (no real feed carries that number).
+element is a 38-digit number: the parse succeeds with exactly two elements
+and that number last only when the whole text was consumed as one value.
+The number is a hash of the text itself, so no text can hold its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A 38-digit integer; parsed it becomes DECIMAL(38,0), a type that only this
-# exact digit run can produce, since JSON numbers cannot be escaped.
-SENTINEL_DIGITS = "98765432109876543210987654321098765432"
-INTEGER_TEXT = "^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def utf8_text(value: Column) -> Column:
@@ -26,16 +22,25 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _end_mark(text: Column) -> Column:
+    """38 digits that depend on the whole text; parsed they are DECIMAL(38,0)."""
+    halves = [F.lpad(F.pmod(F.xxhash64(F.lit(seed), text), F.lit(10 ** 18)).cast("string"), 18, "0")
+              for seed in (1, 2)]
+    return F.concat(F.lit("98"), *halves)
+
+
 def strict_json(text: Column) -> Column:
     """VARIANT of ``text`` when the whole text is one strict JSON value, else
-    SQL NULL.  The JSON literal ``null`` gives a variant null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + SENTINEL_DIGITS + "]")))
+    SQL NULL.  The JSON literal ``null`` gives a variant null.  Of a key that
+    an object repeats, the last value counts."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = _end_mark(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
     last = F.variant_get(wrapped, "$[1]", "variant")
     ok = (wrapped.isNotNull()
           & F.variant_get(wrapped, "$[2]", "variant").isNull()
           & (F.schema_of_variant(last) == "DECIMAL(38,0)")
-          & (F.try_variant_get(last, "$", "string") == SENTINEL_DIGITS)
-          & (F.instr(text, SENTINEL_DIGITS) == 0))
+          & (F.try_variant_get(last, "$", "string") == mark))
     return F.when(F.coalesce(ok, F.lit(False)), F.variant_get(wrapped, "$[0]", "variant"))
 
 

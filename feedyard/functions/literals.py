@@ -35,6 +35,20 @@ def _is_int(value, low, high) -> bool:
     return type(value) is int and low <= value <= high
 
 
+def _literal(text: str):
+    """The value of a text that is one Python literal and nothing else; a
+    comment behind it makes it something else."""
+    tree = ast.parse(text, mode="eval").body
+    if (tree.end_lineno, tree.end_col_offset) != (1, len(text.encode("utf-8"))):
+        raise ValueError("text after the literal")
+    return ast.literal_eval(tree)
+
+
+def _is_text(value) -> bool:
+    """A string of whole characters, without half of a surrogate pair."""
+    return type(value) is str and not any("\ud800" <= c <= "\udfff" for c in value)
+
+
 def parse_profile_line(line: str | None):
     """The eight profile fields of one archive line, or None if rejected."""
     if line is None:
@@ -45,7 +59,7 @@ def parse_profile_line(line: str | None):
         record = json.loads(text, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         try:
-            record = ast.literal_eval(text)
+            record = _literal(text)
         except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
             return None
     if not isinstance(record, dict):
@@ -62,9 +76,7 @@ def parse_profile_line(line: str | None):
         return None
     if not all(_is_int(v, INT_MIN, INT_MAX) for v in (repos, gists, followers, following)):
         return None
-    if type(login) is not str or type(url) is not str:
-        return None
-    if name is not None and type(name) is not str:
+    if not _is_text(login) or not _is_text(url) or not (name is None or _is_text(name)):
         return None
     return ident, login, name, url, repos, gists, followers, following
 

@@ -79,9 +79,11 @@ def _decode_escapes(value: str) -> str:
     if b"\\" not in raw:
         return raw.decode("latin-1")
     try:
-        return raw.decode("unicode_escape")
+        decoded = raw.decode("unicode_escape")
     except UnicodeDecodeError:
         return value
+    # Escapes can name halves of a surrogate pair; one without its partner is no character.
+    return decoded.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 @F.pandas_udf(T.StringType())
