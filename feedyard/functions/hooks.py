@@ -1,37 +1,46 @@
 """Hooks for user Python in the clean, split and filter stages of word counts.
 
-The built-in stages are native expressions; these wrap a user's own
-function as an Arrow-batched pandas UDF (or a per-partition pandas map), so
-custom logic still runs on the executors, a batch of rows at a time.
+The built-in stages are native expressions; these wrap a user's own function
+so that it runs on the executors over Arrow batches.  Values arrive as plain
+Python objects: a null is None and a whole number stays one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 
-def map_column(fn: Callable, return_type: T.DataType = T.StringType()) -> Callable[[Column], Column]:
-    """Column function applying ``fn`` to each non-null value (None stays None)."""
-    @F.pandas_udf(return_type)
-    def mapped(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: None if v is None else fn(v))
+def map_column(fn: Callable, return_type: T.DataType = T.StringType(),
+               nulls: bool = False) -> Callable[[Column], Column]:
+    """Column function applying ``fn`` to each value.  A null stays null; with
+    ``nulls`` the function gets it too, as None."""
+    kind = to_arrow_type(return_type)
+
+    @F.arrow_udf(return_type)
+    def mapped(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None and not nulls else fn(v)
+                         for v in values.to_pylist()], kind)
     return mapped
 
 
 def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
     """Expand each row into the zero or more rows ``fn`` yields; only the
     function's output is kept."""
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    fields = to_arrow_schema(T.StructType.fromDDL(schema))
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [rec for row in batch.to_dict("records") for rec in fn(row)]
-            names = [part.strip().split(" ")[0] for part in schema.split(",")]
-            yield pd.DataFrame(out, columns=names)
-    return df.mapInPandas(expand, schema)
+            out = [rec for row in batch.to_pylist() for rec in fn(row)]
+            columns = zip(*out) if out else [[]] * len(fields)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
+    return df.mapInArrow(expand, schema)
 
 
 def filter_with_resource(load: Callable[[], object],
@@ -41,9 +50,9 @@ def filter_with_resource(load: Callable[[], object],
     ``load()`` runs once per task (not per row); ``keep(resource, value)``
     decides each row.
     """
-    @F.pandas_udf(T.BooleanType())
-    def predicate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(T.BooleanType())
+    def predicate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         resource = load()
         for values in batches:
-            yield values.map(lambda v: bool(keep(resource, v)))
+            yield pa.array([bool(keep(resource, v)) for v in values.to_pylist()], pa.bool_())
     return predicate
