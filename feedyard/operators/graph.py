@@ -1,119 +1,54 @@
 """Iterative graph algorithms as DataFrame loops.
 
-Each iteration is a join of the edge list with the per-node state and an
-aggregation by node; only one number per iteration (the change) comes back
-to the driver.  Node state is persisted between iterations and written out
-with a reliable checkpoint every few iterations, which keeps the plan short
-and lets a lost executor recompute from the last checkpoint.
+Each step is a join of the edge list with the per-node state and an
+aggregation by node; only one number per block of steps comes back to the
+driver.  State is written out with a reliable checkpoint, which keeps the plan
+short and lets a lost executor read it again.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 5
-# Per-node state (an id, a flag and a number) is broadcast to the edge join
-# when the graph has at most this many nodes (counted exactly first);
-# larger graphs use shuffle joins.
-BROADCAST_NODES = 2_000_000
-
-
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_NODES else df
-
-
-def _advance(state: DataFrame, iteration: int) -> DataFrame:
-    """Keep an iteration's state: persisted, or checkpointed every few
-    iterations.  The caller releases the previous state only after this one
-    has been computed."""
-    if iteration % CHECKPOINT_EVERY == 0:
-        return state.checkpoint(eager=True)
-    return state.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _release(previous: DataFrame | None) -> None:
-    if previous is not None:
-        previous.unpersist()
-
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
-             damping: float = 0.85, tol: float = 1e-9, max_iter: int = 500,
-             block: int = 10) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-9, block: int = 10) -> DataFrame:
     """PageRank over a weighted directed edge list; returns (id, rank).
 
     r(v) = (1-d)/N + d * (sum over u->v of r(u) w(u,v) / W(u) + D/N), where
     W(u) is u's total out-weight and D the rank held by nodes without
     out-edges.  Ranks sum to 1.
 
-    The dangling mass travels through one virtual node: every node without
-    out-edges links to it, and it links to every node with weight 1/N.  Its
-    own update is undamped, so the fixed point is exactly the one above,
-    so each iteration is a join and an aggregation with nothing pulled to the
-    driver.  ``block`` iterations run as one job, checkpointed at its end;
-    the L1 change of its last iteration (one number) decides whether to
-    stop (below ``tol``).
+    What those nodes give back is the same for every node, so it only scales
+    the ranks: the loop leaves it out, and the ranks are divided by their sum
+    at the end.  Each step shrinks the change by ``damping`` at least, so the
+    loop ends by itself when the summed change of a step falls below ``tol``.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"),
                      F.col(weight).cast("double").alias("w"))
-    out_w = e.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    real = e.join(out_w, "src").select(
-        "src", F.lit(False).alias("src_v"), "dst", F.lit(False).alias("dst_v"),
-        (F.col("w") / F.col("out_weight")).alias("p"))
-    nodes = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct()
-    nodes = nodes.checkpoint(eager=True)
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("id", F.lit(0.0).alias("rank"))
-    sinks = nodes.join(out_w, nodes["id"] == out_w["src"], "left_anti")
-    to_virtual = sinks.select(F.col("id").alias("src"), F.lit(False).alias("src_v"),
-                              F.lit(0).cast("bigint").alias("dst"), F.lit(True).alias("dst_v"),
-                              F.lit(1.0).alias("p"))
-    from_virtual = nodes.select(F.lit(0).cast("bigint").alias("src"), F.lit(True).alias("src_v"),
-                                F.col("id").alias("dst"), F.lit(False).alias("dst_v"),
-                                F.lit(1.0 / n).alias("p"))
-    links = real.unionByName(to_virtual).unionByName(from_virtual).checkpoint(eager=True)
-    keys = nodes.select("id", F.lit(False).alias("v")).unionByName(
-        nodes.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("id"),
-                                           F.lit(True).alias("v"))).checkpoint(eager=True)
-    state = keys.select("id", "v", F.when(F.col("v"), F.lit(0.0))
-                        .otherwise(F.lit(1.0 / n)).alias("rank")).checkpoint(eager=True)
-    teleport = (1.0 - damping) / n
-
-    def step(ranks: DataFrame, keep_old: bool) -> DataFrame:
-        contrib = links.join(_small(ranks.select(F.col("id").alias("src"),
-                                                 F.col("v").alias("src_v"), "rank"), n + 1),
-                             ["src", "src_v"]) \
-            .groupBy(F.col("dst").alias("id"), F.col("dst_v").alias("v")) \
-            .agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
-        base = ranks.select("id", "v", F.col("rank").alias("_old")) if keep_old else keys
-        c = F.coalesce(F.col("c"), F.lit(0.0))
-        out = base.join(_small(contrib, n + 1), ["id", "v"], "left").withColumn(
-            "rank", F.when(F.col("v"), c).otherwise(F.lit(teleport) + F.lit(damping) * c))
-        return out.select("id", "v", "rank", *(["_old"] if keep_old else []))
-
-    done = 0
-    while done < max_iter:
-        # A block of iterations is one plan; each step reads the previous
-        # ranks once, so the plan grows linearly, and only the last step
-        # keeps the previous ranks for the convergence check.
-        steps = min(block, max_iter - done)
-        current = state
-        for _ in range(steps - 1):
-            current = step(current, keep_old=False)
-        current = step(current, keep_old=True).checkpoint(eager=True)
-        done += steps
-        diff = current.where(~F.col("v")).agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        state = current.drop("_old")
-        if diff is None or diff < tol:
-            break
-    return state.where(~F.col("v")).select("id", "rank")
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iter: int = 1000) -> DataFrame:
+    total = e.groupBy("src").agg(F.sum("w").alias("total"))
+    links = e.join(total, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("p")) \
+             .checkpoint()
+    state = e.select(F.col("src").alias("id")).union(e.select("dst")).distinct() \
+             .withColumn("rank", F.lit(1.0)).checkpoint()
+    n = state.count()
+    change = float(n > 0)
+    while change >= tol:
+        for _ in range(block):
+            given = links.join(state, F.col("src") == F.col("id")) \
+                .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("given"))
+            state = state.join(given, F.col("id") == F.col("dst"), "left").select(
+                "id", (1 + damping * F.coalesce("given", F.lit(0.0))).alias("rank"),
+                F.col("rank").alias("before"))
+        state = state.checkpoint()
+        change = state.agg(F.sum(F.abs(F.col("rank") - F.col("before")))
+                           / F.sum("rank")).first()[0]
+    whole = state.agg(F.sum("rank")).first()[0]
+    return state.select("id", (F.col("rank") / F.lit(whole)).alias("rank"))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Undirected connected components; returns (id, component, size) where
     component is the smallest id in the node's component.
 
@@ -123,33 +58,22 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     a node of the same component, so they end at the component minimum.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
-            .where(F.col("a") != F.col("b")).distinct()
-    both = both.checkpoint(eager=True)
-    nodes = e.select(F.col("a").alias("id")).union(e.select(F.col("b").alias("id"))).distinct()
+    nodes = e.select(F.col("a").alias("id")).union(e.select("b")).distinct()
     # Every node also offers its label to itself, so one aggregation gives
     # the minimum over the node and its neighbours and reads the labels once.
-    offers = both.unionByName(nodes.select(F.col("id").alias("a"), F.col("id").alias("b")))
-    offers = offers.checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    n = labels.count()
-    for iteration in range(1, max_iter + 1):
-        offered = offers.join(_small(labels.select(F.col("id").alias("a"), "label"), n), "a") \
+    offers = e.union(e.select("b", "a")).union(nodes.select("id", "id")).distinct().checkpoint()
+    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
+    changed = labels.count()
+    while changed:
+        offered = offers.join(labels.select(F.col("id").alias("a"), "label"), "a") \
             .groupBy(F.col("b").alias("id")).agg(F.min("label").alias("label"))
-        # Pointer jumping: each node also takes its label's own label, which
-        # halves the distance to the component minimum on long chains.
-        jumped = offered.join(_small(offered.select(F.col("id").alias("label"),
-                                                    F.col("label").alias("_hop")), n),
-                              "label", "left")
-        new = jumped.select("id", F.least(F.col("label"), F.coalesce(F.col("_hop"),
-                                                                     F.col("label")))
-                            .alias("label"))
-        new = _advance(new, iteration)
-        changed = new.join(_small(labels.select("id", F.col("label").alias("_old")), n), "id") \
-            .where(F.col("label") != F.col("_old")).count()
-        _release(labels)
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+        # Pointer jumping halves the distance to the component minimum on long
+        # chains.  Labels that many nodes share are looked up once each.
+        hops = offered.join(offered.select("label").distinct().withColumnRenamed("label", "id"), "id") \
+                      .select(F.col("id").alias("label"), F.col("label").alias("hop"))
+        jumped = offered.join(hops, "label").select("id", F.least("label", "hop").alias("label"))
+        new = jumped.join(labels.withColumnRenamed("label", "before"), "id").checkpoint()
+        changed = new.where("label <> before").count()
+        labels = new.select("id", "label")
+    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")

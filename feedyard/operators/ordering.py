@@ -65,7 +65,7 @@ def with_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos",
                     .rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))) \
                     .drop("_n")
-    joined = tagged.join(F.broadcast(offsets), gcols)
+    joined = tagged.join(offsets, gcols)
     position = F.col("_off") + F.col("_idx") - F.col("_first") + 1
     return joined.select(position.cast("bigint").alias(pos_col), *[F.col(c) for c in df.columns])
 

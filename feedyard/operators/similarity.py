@@ -25,9 +25,28 @@ def jaccard_pairs(pairs: DataFrame, key: str, element: str, threshold: float,
     """Pairs (a, b) with a < b whose distinct ``element`` sets have Jaccard
     similarity >= ``threshold`` and at least ``min_shared`` shared elements.
 
-    Returns a, b, shared, jaccard.
+    Returns a, b, shared, jaccard.  Keys with the same set are compared once,
+    through the smallest of them, and take part in its pairs.
     """
     sets = pairs.select(F.col(key).alias("k"), F.col(element).alias("e")).distinct()
+    digest = ["n", "x", "y"]
+    keys = sets.groupBy("k").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("e")).alias("x"),
+                                 F.bit_xor(F.xxhash64(F.lit(1), "e")).alias("y"))
+    firsts = keys.groupBy(*digest).agg(F.min("k").alias("first"))
+    members = keys.join(firsts, digest).select("k", "first", "n").checkpoint()
+    found = _distinct_set_pairs(sets.join(firsts.select(F.col("first").alias("k")), "k", "left_semi"),
+                                threshold, min_shared)
+    sides = [members.select(F.col("first").alias(x), F.col("k").alias(f"k{x}")) for x in ("a", "b")]
+    across = found.join(sides[0], "a").join(sides[1], "b").select(
+        F.least("ka", "kb").alias("a"), F.greatest("ka", "kb").alias("b"), "shared", "jaccard")
+    same = members.where(F.col("n") >= min_shared)
+    other = same.select("first", F.col("k").alias("b"))
+    within = same.join(other, "first").where("k < b").select(
+        F.col("k").alias("a"), "b", F.col("n").alias("shared"), F.lit(1.0).alias("jaccard"))
+    return across.union(within)
+
+
+def _distinct_set_pairs(sets: DataFrame, threshold: float, min_shared: int) -> DataFrame:
     freq = sets.groupBy("e").agg(F.count(F.lit(1)).alias("df"))
     # One global element order (rarest first) as distributed positions, then
     # each element's place within its key's set as a chunked running count,

@@ -1,46 +1,17 @@
-"""Approximate summaries that keep a bounded amount of state per task."""
+"""Frequent values."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _local_top(column: str, k: int):
-    def top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for batch in batches:
-            part = batch[column].value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        kept = counts.sort_values(ascending=False, kind="stable").iloc[:k]
-        yield pd.DataFrame({column: kept.index.astype(str),
-                            "_n": kept.values.astype("int64")})
-    return top
-
-
-def heavy_hitters(df: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """Values holding at least ``share`` of all rows, with estimated counts.
+def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
+    """Values holding at least ``share`` of all rows, with their counts.
 
-    Each task counts its own rows and keeps only its ``k`` most frequent
-    values, k = ceil(2 / error); the summaries are added up by a shuffle of
-    at most k rows per task.  A value's estimate misses at most the
-    (k+1)-th largest count of each task it was dropped from, so it is at
-    most ``error``/2 of all rows too low and never too high.  Reported are
-    the values whose estimate reaches ``share - error/2``: every value at
-    ``share`` or above is in, and none below ``share - error`` is.
-    Returns (value, est_number); the total row count is counted exactly
-    first, as one number.
+    Counts are combined in each task before the shuffle, so one row per task
+    and value moves; the total is the sum of the counts, one number.
     """
-    k = math.ceil(2.0 / error)
+    counts = df.groupBy(column).agg(F.count("*").alias("est_number"))
     total = df.count()
-    summaries = df.select(column).mapInPandas(_local_top(column, k),
-                                              f"`{column}` string, _n bigint")
-    merged = summaries.groupBy(column).agg(F.sum("_n").alias("est_number"))
-    return merged.where(F.col("est_number") >= F.lit(total * (share - error / 2.0))) \
-                 .select(column, "est_number")
+    return counts.where(F.col("est_number") >= F.lit(total * share))

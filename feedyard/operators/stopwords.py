@@ -1,52 +1,19 @@
-"""Stop-word removal with a size-checked plan choice."""
+"""Stop-word removal."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lists up to this size are inlined as a hash set in the filter itself.
-INLINE_LIMIT = 50_000
-
-
-def stop_word_values(stop_words: DataFrame, lang: str = "en", limit: int = INLINE_LIMIT):
-    """The distinct stop words of ``lang`` if there are at most ``limit``, else None."""
-    words = (stop_words.where(F.col("lang") == lang).select("word").distinct()
-             .limit(limit + 1).collect())
-    if len(words) > limit:
-        return None
-    return sorted(r.word for r in words)
-
-
-def remove_stop_words(df: DataFrame, word_col: str, stop_words: DataFrame,
-                      lang: str = "en", limit: int = INLINE_LIMIT) -> DataFrame:
-    """Drop rows whose word equals a stop word of ``lang`` (exact match).
-
-    A list of checked size becomes an in-memory set inside the filter (no
-    join, works on streams); a larger one becomes a left anti join.
-    """
-    values = stop_word_values(stop_words, lang, limit)
-    if values is not None:
-        return df.where(~F.col(word_col).isin(values))
-    listed = (stop_words.where(F.col("lang") == lang)
-              .select(F.col("word").alias("_stop")).distinct())
-    return df.join(listed, F.col(word_col) == F.col("_stop"), "left_anti")
-
 
 def explode_kept_words(df: DataFrame, words: Column, stop_words: DataFrame, keep: list[str],
-                       lang: str = "en", limit: int = INLINE_LIMIT) -> DataFrame:
-    """One row per element of the ``words`` array that is not a stop word.
+                       lang: str = "en") -> DataFrame:
+    """One row per element of the ``words`` array that is not a stop word of
+    ``lang`` (exact match).
 
-    A list of checked size is applied to the array before exploding, so no
-    filter sits on the generated rows (a filter there makes the optimizer
-    push inferred predicates back through everything that built the array);
-    a larger list becomes a left anti join on the exploded rows.
+    An anti join for a list of any size, on batches and streams alike; Spark
+    broadcasts the list where its measured size allows.
     """
-    values = stop_word_values(stop_words, lang, limit)
-    if values is not None:
-        kept = F.filter(words, lambda w: ~w.isin(values))
-        return df.select(*keep, F.explode(kept).alias("word"))
     exploded = df.select(*keep, F.explode(words).alias("word"))
-    listed = (stop_words.where(F.col("lang") == lang)
-              .select(F.col("word").alias("_stop")).distinct())
+    listed = stop_words.where(F.col("lang") == lang).select(F.col("word").alias("_stop"))
     return exploded.join(listed, F.col("word") == F.col("_stop"), "left_anti")
