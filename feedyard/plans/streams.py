@@ -11,21 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.operators.keyed import latest_by_key
 from feedyard.plans.common import stop_words, topic_source
 from feedyard.plans.topics import profile_summary_by_repos as summarize_profiles
 from feedyard.plans.topics import repo_owner_enrichment as enrich_repos
 from feedyard.schemas import (POST_TOPIC, POST_WIRE_FIELDS, PROFILE_TOPIC, PROFILE_WIRE_FIELDS,
                               PROFILE_WIRE_NAMES, REPO_TOPIC, REPO_WIRE_FIELDS)
 from feedyard.session import job_folder
-from feedyard.sources.topics import decode, stream_topics
+from feedyard.sinks.merge import MergeTable
+from feedyard.sources.topics import TopicSource, decode, stream_topics
 from feedyard.streaming.jobs import (read_appended, read_archive, read_first_landings,
-                                     read_index, read_merged, run_append_stream,
+                                     read_index, read_windowed_words, run_append_stream,
                                      run_first_landing_stream, run_index_stream,
                                      run_merge_stream, run_topic_archive, run_windowed_words)
-from feedyard.tables import table_path
+from feedyard.tables import stream_table, table_path
 
-PROFILE_ORDER = ["ts", "partition", "offset"]
 POST_ORDER = ["fetched_at", "retweet_count", "favorite_count"]
 
 
@@ -67,31 +66,20 @@ def repo_topic_stream(spark: SparkSession, root: str, folder: str | None = None)
     return read_appended(spark, folder)
 
 
-def _profile_candidates(batch: DataFrame) -> DataFrame:
-    valid = batch.where(~F.col("corrupt") & F.col("ID").isNotNull()).select(
-        *PROFILE_WIRE_NAMES, F.col("timestamp").alias("ts"), "partition", "offset")
-    return latest_by_key(valid, ["ID"], PROFILE_ORDER, "messages")
-
-
-def merge_profiles(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Profile table keyed by ID: the latest message wins, counts add up."""
-    fresh = _profile_candidates(batch)
-    both = fresh if previous is None else previous.unionByName(fresh)
-    rest = [c for c in both.columns if c not in ("ID", "messages")]
-    merged = both.groupBy("ID").agg(
-        F.max_by(F.struct(*rest), F.struct(*PROFILE_ORDER)).alias("_r"),
-        F.sum("messages").alias("messages"))
-    return merged.select("ID", *[F.col(f"_r.{c}").alias(c) for c in rest], "messages")
+def merge_profiles(spark: SparkSession, source: TopicSource, folder: str) -> DataFrame:
+    """Merge a profile topic into the profile table in ``folder``: the latest
+    message of an ID wins, and each message position counts once."""
+    stream = decode(stream_topics(spark, source, [PROFILE_TOPIC]), PROFILE_WIRE_FIELDS)
+    valid = stream.where(~F.col("corrupt") & F.col("ID").isNotNull()).select(
+        *PROFILE_WIRE_NAMES, F.col("timestamp").alias("updated_at"), "partition", "offset")
+    table = MergeTable(folder, "ID", ["updated_at", "partition", "offset"])
+    run_merge_stream(valid, table, F.struct("partition", "offset"))
+    return table.read(spark, "messages").drop("partition", "offset")
 
 
 def profile_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Merge the profile topic into a profile table keyed by ID."""
-    folder = folder or job_folder(spark, "profile_upsert")
-    stream = decode(stream_topics(spark, topic_source(root), [PROFILE_TOPIC]),
-                    PROFILE_WIRE_FIELDS)
-    run_merge_stream(stream, folder, merge_profiles)
-    table = read_merged(spark, folder)
-    return table.select(*PROFILE_WIRE_NAMES, F.col("ts").alias("updated_at"), "messages")
+    return merge_profiles(spark, topic_source(root), folder or job_folder(spark, "profile_upsert"))
 
 
 def repo_owner_enrichment(spark: SparkSession, root: str) -> DataFrame:
@@ -104,27 +92,21 @@ def profile_summary_by_repos(spark: SparkSession, root: str) -> DataFrame:
     return summarize_profiles(profile_upsert(spark, root))
 
 
-def merge_posts(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Post table keyed by id_str: the latest landing wins, landings add up."""
-    fresh = latest_by_key(batch.select(
+def merge_posts(landings: DataFrame, folder: str) -> DataFrame:
+    """Merge a file stream of landings into the post table in ``folder``: the
+    latest landing of a post wins, and the landings of each file count once."""
+    landed = landings.select(
         "id_str", "created_at", "full_text", "lang", "retweet_count", "favorite_count",
-        F.col("user.id").alias("user_id"), "fetched_at"), ["id_str"], POST_ORDER, "landings")
-    both = fresh if previous is None else previous.unionByName(fresh)
-    rest = [c for c in both.columns if c not in ("id_str", "landings")]
-    merged = both.groupBy("id_str").agg(
-        F.max_by(F.struct(*rest), F.struct(*POST_ORDER)).alias("_r"),
-        F.sum("landings").alias("landings"))
-    return merged.select("id_str", *[F.col(f"_r.{c}").alias(c) for c in rest], "landings")
+        F.col("user.id").alias("user_id"), "fetched_at", F.col("_metadata.file_path").alias("file"))
+    table = MergeTable(folder, "id_str", POST_ORDER)
+    run_merge_stream(landed, table, F.col("file"))
+    return table.read(landings.sparkSession, "landings").drop("file")
 
 
 def post_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Merge post landings into a table of current posts keyed by id_str."""
-    from feedyard.tables import stream_table
-    folder = folder or job_folder(spark, "post_upsert")
-    run_merge_stream(stream_table(spark, root, "raw_posts"), folder, merge_posts)
-    return read_merged(spark, folder).select(
-        "id_str", "created_at", "full_text", "lang", "retweet_count", "favorite_count",
-        "user_id", "fetched_at", "landings")
+    return merge_posts(stream_table(spark, root, "raw_posts"),
+                       folder or job_folder(spark, "post_upsert"))
 
 
 def post_stream_dedup(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -138,9 +120,10 @@ def post_stream_dedup(spark: SparkSession, root: str, folder: str | None = None)
 
 def trending_words_windowed(spark: SparkSession, root: str,
                             folder: str | None = None) -> DataFrame:
-    """Hourly event-time word counts of landed posts, late posts dropped."""
+    """Hourly event-time word counts of landed posts, late posts dropped and
+    repeated landings counted once."""
     folder = folder or job_folder(spark, "trending_words_windowed")
     path = table_path(root, "raw_posts")
     run_windowed_words(spark, path, spark.read.parquet(path).schema, stop_words(spark, root),
                        folder)
-    return read_appended(spark, folder)
+    return read_windowed_words(spark, folder)

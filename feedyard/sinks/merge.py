@@ -1,48 +1,68 @@
-"""Versioned merge tables: keyed tables that absorb batches idempotently.
+"""Keyed tables that absorb batches of changes.
 
-Version ``v`` of the table is the merge of version ``v-1`` (the latest
-complete version before it) with batch ``v``, written to ``<table>/v=<v>``.
-Replaying a batch rewrites the same version from the same inputs, so
-merging the same batch again changes nothing, and a reader always sees the
-latest complete version.
+A batch adds two small sets of files: the latest row of each key it touched, and
+how many input rows each key had in each portion of the input (a file, or a
+message position).  The table is what these sets add up to: per key the row that
+comes last in the table's order, and every portion counted once.  So batches may
+come in any order and size, and absorbing the same input again changes nothing.
+
+Now and then all sets are folded into one, and readers start from there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedyard.operators.keyed import latest_by_key
+
+FOLD_EVERY = 20
 
-from pyspark.sql import DataFrame, SparkSession
 
+@dataclass(frozen=True)
+class MergeTable:
+    """A table below ``folder`` with one row per ``key``, the greatest by ``order``."""
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("v=") and fs.exists(done):
-            found.append(int(name[2:]))
-    return sorted(found)
+    folder: str
+    key: str
+    order: Sequence[str]
 
+    def absorb(self, rows: DataFrame, portion: Column, batch_id: int) -> None:
+        """Add the changes of one batch; a replayed batch replaces its own."""
+        rows = rows.withColumn("_portion", portion)
+        self._write("rows", latest_by_key(rows.drop("_portion"), [self.key], self.order), batch_id)
+        self._write("counts", rows.groupBy(self.key, "_portion").agg(F.count("*").alias("n")),
+                    batch_id)
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            after, spark = batch_id + 1, rows.sparkSession
+            for kind, sets in (("rows", self._rows(spark, after)), ("counts", self._counts(spark, after))):
+                sets.write.mode("overwrite").parquet(f"{self.folder}/{kind}/from={after}/batch=-1")
 
-def version_path(folder: str, version: int) -> str:
-    return f"{folder}/v={version:012d}"
+    def read(self, spark: SparkSession, count_col: str) -> DataFrame:
+        """The current rows, with the number of input rows of each key."""
+        counts = self._counts(spark).groupBy(self.key).agg(F.sum("n").alias(count_col))
+        return self._rows(spark).join(counts, self.key)
 
+    def _write(self, kind: str, changes: DataFrame, batch_id: int) -> None:
+        start = batch_id - batch_id % FOLD_EVERY
+        changes.write.mode("overwrite").parquet(f"{self.folder}/{kind}/from={start}/batch={batch_id}")
 
-def merge_version(spark: SparkSession, folder: str, version: int, batch: DataFrame,
-                  merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-    """Write version ``version`` = merge(latest earlier version, batch)."""
-    earlier = [v for v in _versions(spark, folder) if v < version]
-    previous = spark.read.parquet(version_path(folder, earlier[-1])) if earlier else None
-    merge(previous, batch).write.mode("overwrite").parquet(version_path(folder, version))
+    def _sets(self, spark: SparkSession, kind: str, below: float) -> DataFrame:
+        """The sets written since the last complete fold, that one included."""
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{kind}")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        starts = sorted(int(s.getPath().getName()[5:]) for s in fs.listStatus(path))
+        starts = [n for n in starts if n < below]
+        done = [n for n in starts if n == 0 or fs.exists(path.suffix(f"/from={n}/batch=-1/_SUCCESS"))]
+        used = [f"{self.folder}/{kind}/from={n}" for n in starts if n >= done[-1]]
+        return spark.read.parquet(*used).drop("batch")
 
+    def _rows(self, spark: SparkSession, below: float = math.inf) -> DataFrame:
+        return latest_by_key(self._sets(spark, "rows", below), [self.key], self.order)
 
-def read_current(spark: SparkSession, folder: str) -> DataFrame | None:
-    versions = _versions(spark, folder)
-    if not versions:
-        return None
-    return spark.read.parquet(version_path(folder, versions[-1]))
+    def _counts(self, spark: SparkSession, below: float = math.inf) -> DataFrame:
+        return self._sets(spark, "counts", below).groupBy(self.key, "_portion").agg(F.max("n").alias("n"))

@@ -7,16 +7,15 @@ readers return what the sinks hold.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.json import utf8_text
 from feedyard.functions.text import clean_text, words
+from feedyard.operators.keyed import first_by_key, latest_by_key
 from feedyard.operators.stopwords import explode_kept_words
 from feedyard.sinks.index import current_documents, index_documents, write_batch
-from feedyard.sinks.merge import merge_version, read_current
+from feedyard.sinks.merge import MergeTable
 from feedyard.sources.topics import TopicSource, decode, stream_topics
 from feedyard.streaming.runner import run_available
 from feedyard.tables import stream_parquet
@@ -80,68 +79,69 @@ def read_appended(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/rows")
 
 
-def run_merge_stream(stream: DataFrame, folder: str, merge) -> None:
-    """Merge each micro-batch into the versioned table under ``folder``."""
-    spark = stream.sparkSession
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        merge_version(spark, f"{folder}/table", batch_id, batch, merge)
-
-    run_available(stream.writeStream.foreachBatch(absorb), f"{folder}/checkpoints/merge")
-
-
-def read_merged(spark: SparkSession, folder: str) -> DataFrame | None:
-    return read_current(spark, f"{folder}/table")
+def run_merge_stream(stream: DataFrame, table: MergeTable, portion: Column) -> None:
+    """Merge each micro-batch of ``stream`` into ``table``; ``portion`` names the
+    part of the input that a row belongs to."""
+    run_available(
+        stream.writeStream.foreachBatch(lambda batch, n: table.absorb(batch, portion, n)),
+        f"{table.folder}/checkpoints")
 
 
 def run_first_landing_stream(spark: SparkSession, path: str, schema, key: str, order: str,
-                             folder: str) -> None:
+                             folder: str, max_files_per_trigger: int | None = None) -> None:
     """Pass on the first landing (smallest ``order``) of each ``key``.
 
-    Keyed state holds the first landing seen per key; each batch emits the
-    keys it touched with their first landing, and the sink keeps the
-    earliest per key, so later landings never replace it whatever the
-    batch boundaries.
+    The sink is the memory of what was passed on: a batch adds the keys that it
+    lacks.  Only a landing that is earlier than the one passed on before, which
+    happens when files arrive out of order, is added as a correction.
     """
-    stream = stream_parquet(spark, path, schema)
-    cols = [c for c in stream.columns if c != key]
-    first = stream.groupBy(key).agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_row"))
+    stream = stream_parquet(spark, path, schema, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
+        first = first_by_key(batch, [key], [order])
+        if batch_id:
+            seen = spark.read.parquet(f"{folder}/out").where(F.col("batch") < batch_id) \
+                .groupBy(key).agg(F.min(order).alias("_seen"))
+            first = first.join(seen, key, "left").where(
+                F.col("_seen").isNull() | (F.col(order) < F.col("_seen"))).drop("_seen")
+        first.write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
 
-    run_available(first.writeStream.outputMode("update").foreachBatch(write),
-                  f"{folder}/checkpoints/first")
+    run_available(stream.writeStream.foreachBatch(write), f"{folder}/checkpoints/first")
 
 
 def read_first_landings(spark: SparkSession, folder: str, key: str, order: str) -> DataFrame:
-    rows = spark.read.parquet(f"{folder}/out")
-    best = rows.groupBy(key).agg(F.min_by(F.col("_row"), F.col(f"_row.{order}")).alias("_row"))
-    return best.select(key, "_row.*")
+    """The landings passed on, corrections in place of what they correct."""
+    return first_by_key(spark.read.parquet(f"{folder}/out").drop("batch"), [key], [order])
 
 
 def run_windowed_words(spark: SparkSession, path: str, schema, stop_words: DataFrame,
-                       folder: str, window: str = "1 hour", lateness: str = "2 hours") -> None:
-    """Hourly event-time word counts of landed posts as a stream.
-
-    The watermark trails the newest posting time by ``lateness``; posts
-    older than the watermark when they arrive are dropped, and a window's
-    counts are written once, when the watermark passes its end.
+                       folder: str, window: str = "1 hour", lateness: str = "2 hours",
+                       max_files_per_trigger: int | None = None) -> None:
+    """Event-time word counts of landed posts as a stream.
+
+    The watermark trails the newest posting time by ``lateness``; a post that
+    arrives behind it is dropped, and so is a later landing of a post that
+    counted.  Each batch writes the new counts of the windows it touched, so the
+    newest windows show while they are still open.
     """
-    posts = stream_parquet(spark, path, schema).withWatermark("created_at", lateness)
+    posts = (stream_parquet(spark, path, schema, max_files_per_trigger)
+             .select("id_str", "created_at", "full_text").withWatermark("created_at", lateness)
+             .dropDuplicates(["id_str", "created_at"]))
     kept = explode_kept_words(posts, words(clean_text(F.col("full_text"))), stop_words,
                               ["created_at"])
     counts = kept.groupBy(F.window("created_at", window).alias("w"), "word").agg(
-        F.count(F.lit(1)).alias("number"))
-    out = counts.select(F.col("w.start").alias("window_start"),
-                        F.col("w.end").alias("window_end"), "word", "number")
-    run_available(out.writeStream.outputMode("append").format("parquet")
-                  .option("path", f"{folder}/rows"), f"{folder}/checkpoints/rows")
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        F.count("*").alias("number"))
+    out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                        "word", "number")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/counts/batch={batch_id}")
+
+    run_available(out.writeStream.outputMode("update").foreachBatch(write),
+                  f"{folder}/checkpoints/counts")
+
+
+def read_windowed_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest count of each window and word."""
+    keys = ["window_start", "window_end", "word"]
+    return latest_by_key(spark.read.parquet(f"{folder}/counts"), keys, ["batch"]).drop("batch")

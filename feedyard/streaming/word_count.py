@@ -33,16 +33,27 @@ def counted_words(decoded: DataFrame, text_col: str, clean: Callable[[Column], C
 
 def run_word_count(spark: SparkSession, source: TopicSource, topic: str, fields,
                    text_col: str, clean: Callable[[Column], Column], stop_words: DataFrame,
-                   folder: str, index: str) -> None:
-    """Consume ``topic`` and keep running counts in ``folder``/index.
+                   folder: str, index: str, max_files_per_trigger: int | None = None) -> None:
+    """Keep running counts of cleaned words that are no stop words; see ``run_counts``."""
+    run_counts(spark, source, topic, fields,
+               lambda decoded: counted_words(decoded, text_col, clean, stop_words),
+               folder, index, max_files_per_trigger)
+
+
+def run_counts(spark: SparkSession, source: TopicSource, topic: str, fields,
+               kept: Callable[[DataFrame], DataFrame], folder: str, index: str,
+               max_files_per_trigger: int | None = None) -> None:
+    """Count the column ``word`` of the rows that ``kept`` makes of messages.
+
+    Consume ``topic`` and keep running counts in ``folder``/index.
 
     Layout under ``folder``: ``index`` (documents), ``quarantine`` (corrupt
     messages), ``checkpoints/counts`` and ``checkpoints/quarantine``.
     Calling again with the same folder continues from the checkpoints.
     """
-    decoded = decode(stream_topics(spark, source, [topic]), fields)
-    counts = (counted_words(decoded, text_col, clean, stop_words)
-              .groupBy("word").agg(F.count(F.lit(1)).alias("number")))
+    decoded = decode(stream_topics(spark, source, [topic],
+                                   max_files_per_trigger=max_files_per_trigger), fields)
+    counts = (kept(decoded).groupBy("word").agg(F.count(F.lit(1)).alias("number")))
     index_dir = f"{folder}/index"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

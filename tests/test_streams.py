@@ -7,6 +7,7 @@ from feedyard.functions.text import clean_text
 from feedyard.plans import streams, topics, words
 from feedyard.plans.posts import post_upsert_batch
 from feedyard.schemas import POST_TOPIC, POST_WIRE_FIELDS, PROFILE_TOPIC, PROFILE_WIRE_FIELDS
+from feedyard.sinks.merge import FOLD_EVERY, MergeTable
 from feedyard.sources.topics import TopicSource, decode, stream_topics
 from feedyard.streaming import jobs
 from feedyard.streaming.word_count import read_changelog, read_counts, run_word_count
@@ -76,13 +77,9 @@ def test_index_and_archive_streams_across_restarts(spark, folder):
 def test_profile_upsert_merges_like_one_batch(spark, folder):
     root = data_dir(ROOT)
 
-    def run(path):
-        stream = decode(stream_topics(spark, TopicSource(path=path), [PROFILE_TOPIC]),
-                        PROFILE_WIRE_FIELDS)
-        jobs.run_merge_stream(stream, f"{folder}/job", streams.merge_profiles)
-
-    _run_in_pieces(spark, root, folder, run)
-    merged = jobs.read_merged(spark, f"{folder}/job")
+    path = _run_in_pieces(spark, root, folder, lambda path: streams.merge_profiles(
+        spark, TopicSource(path=path), f"{folder}/job"))
+    merged = streams.merge_profiles(spark, TopicSource(path=path), f"{folder}/job")
     got = {r["ID"]: (r["Followers"], r["messages"]) for r in merged.collect()}
     once = topics.profile_upsert_batch(topics.valid_profiles(spark, root))
     assert got == {r["ID"]: (r["Followers"], r["messages"]) for r in once.collect()}
@@ -96,13 +93,12 @@ def test_post_upsert_and_first_landing_in_any_order(spark, folder):
     schema = read_table(spark, root, "raw_posts").schema
 
     def run(path):
-        jobs.run_merge_stream(spark.readStream.schema(schema).parquet(path), f"{folder}/upsert",
-                              streams.merge_posts)
+        streams.merge_posts(spark.readStream.schema(schema).parquet(path), f"{folder}/upsert")
         jobs.run_first_landing_stream(spark, path, schema, "id_str", "fetched_at",
                                       f"{folder}/first")
 
-    _run_in_pieces(spark, root, folder, run, "raw_posts", POST_PIECES)
-    merged = jobs.read_merged(spark, f"{folder}/upsert")
+    path = _run_in_pieces(spark, root, folder, run, "raw_posts", POST_PIECES)
+    merged = streams.merge_posts(spark.readStream.schema(schema).parquet(path), f"{folder}/upsert")
     expected = post_upsert_batch(read_table(spark, root, "raw_posts"))
     assert sorted(map(tuple, merged.select(*expected.columns).collect())) == \
         sorted(map(tuple, expected.collect()))
@@ -113,6 +109,53 @@ def test_post_upsert_and_first_landing_in_any_order(spark, folder):
         {(r["id_str"], r["fetched_at"]) for r in mins.collect()}
 
 
+def test_later_landings_never_reach_the_sink(spark, folder):
+    """Landings in order over several batches: the sink holds each post once."""
+    root = data_dir(ROOT)
+    raw = read_table(spark, root, "raw_posts")
+    pieces = ["fetched_at < TIMESTAMP'2026-05-10'", "fetched_at >= TIMESTAMP'2026-05-20'",
+              "fetched_at >= TIMESTAMP'2026-05-10' AND fetched_at < TIMESTAMP'2026-05-20'"]
+    ordered = [pieces[0], pieces[2], pieces[1]]
+    _run_in_pieces(spark, root, folder, lambda path: jobs.run_first_landing_stream(
+        spark, path, raw.schema, "id_str", "fetched_at", f"{folder}/job"), "raw_posts", ordered)
+    sink = spark.read.parquet(f"{folder}/job/out")
+    assert sink.count() == sink.select("id_str").distinct().count() == \
+        raw.select("id_str").distinct().count()
+
+
+def test_merging_the_same_input_again_changes_nothing(spark, folder):
+    rows = spark.createDataFrame([("a", 1, "f1"), ("a", 2, "f1"), ("b", 1, "f2"), ("a", 0, "f3")],
+                                 "k string, seq int, file string")
+    table = MergeTable(folder, "k", ["seq"])
+    expected = {("a", 2, 3), ("b", 1, 1)}
+    for batch in range(2 * FOLD_EVERY + 3):  # past two folds, each file many times over
+        part = rows.where(F.col("file") == f"f{batch % 3 + 1}")
+        table.absorb(part, F.col("file"), batch)
+        if batch in (2, FOLD_EVERY - 1, FOLD_EVERY, 2 * FOLD_EVERY + 2):
+            assert {(r.k, r.seq, r.n) for r in table.read(spark, "n").collect()} == expected
+    table.absorb(part, F.col("file"), batch)  # a replay of the last batch
+    assert {(r.k, r.seq, r.n) for r in table.read(spark, "n").collect()} == expected
+
+
+def test_windowed_words_over_several_batches(spark, folder):
+    """Made-up posts: a repeated landing, one behind the watermark, open windows."""
+    from datetime import datetime
+    schema = "id_str string, created_at timestamp, full_text string"
+    stops = spark.createDataFrame([("the", "en")], "word string, lang string")
+    batches = [[("1", datetime(2026, 5, 1, 9, 10), "The apple"),
+                ("2", datetime(2026, 5, 1, 9, 20), "apple pie")],
+               [("1", datetime(2026, 5, 1, 9, 10), "The apple"),
+                ("3", datetime(2026, 5, 1, 15, 0), "pie")],
+               [("4", datetime(2026, 5, 1, 9, 30), "apple")]]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        jobs.run_windowed_words(spark, f"{folder}/in", spark.read.parquet(f"{folder}/in").schema,
+                                stops, f"{folder}/job")
+    got = {(r.window_start.hour, r.word, r.number)
+           for r in jobs.read_windowed_words(spark, f"{folder}/job").collect()}
+    assert got == {(9, "apple", 2), (9, "pie", 1), (15, "pie", 1)}
+
+
 def test_latest_start_skips_existing_messages(spark, folder):
     root = data_dir(ROOT)
     path = f"{folder}/topic"
