@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedyard.operators.ordering import with_position
 from feedyard.schemas import TOPIC_ROW
 from feedyard.sources.topics import TopicSource
 
@@ -23,10 +22,10 @@ def publish(spark: SparkSession, df: DataFrame, fields: Sequence[str], source: T
     """Publish each row of ``df`` as one keyless JSON message.
 
     To Kafka the messages go through the Kafka writer, which assigns
-    partitions and offsets.  To an offline topic folder the messages are
-    spread over ``partitions`` by a hash of the value and numbered after the
-    partition's current end offset, then appended as a new Parquet file
-    that file streams pick up as new input.
+    partitions and offsets.  To an offline topic folder each task deals its
+    messages out to the ``partitions`` in turn, whatever they hold, and numbers
+    them after the partition's current end offset and the earlier tasks' share.
+    They are appended as new Parquet files that file streams pick up.
     """
     messages = json_messages(df, fields)
     if source.bootstrap_servers:
@@ -38,19 +37,26 @@ def publish(spark: SparkSession, df: DataFrame, fields: Sequence[str], source: T
             writer = writer.option(key, value)
         writer.save()
         return
-    part = F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int")
-    staged = messages.withColumn("partition", part)
+    # A checkpoint fixes which task holds which message.
+    dealt = messages.withColumn("_id", F.monotonically_increasing_id()).checkpoint().select(
+        "value", F.shiftright("_id", 33).alias("_task"),
+        F.col("_id").bitwiseAND((1 << 33) - 1).alias("_n"))
+    dealt = dealt.withColumn("partition", F.pmod(F.col("_n") + F.col("_task"), F.lit(partitions))
+                             .cast("int"))
+    before = Window.partitionBy("partition").orderBy("_task").rowsBetween(
+        Window.unboundedPreceding, -1)
+    shares = dealt.groupBy("partition", "_task").agg(F.count("*").alias("_share")).select(
+        "partition", "_task", F.coalesce(F.sum("_share").over(before), F.lit(0)).alias("_before"))
+    numbered = dealt.join(shares, ["partition", "_task"])
     ends = _end_offsets(spark, source.path, topic)
-    numbered = with_position(staged, [F.col("value")], "_n", group=["partition"])
     if ends is not None:
-        numbered = numbered.join(F.broadcast(ends), "partition", "left")
-        start = F.coalesce(F.col("_end") + 1, F.lit(0))
-    else:
-        start = F.lit(0)
+        numbered = numbered.join(ends, "partition", "left")
+    start = F.lit(0) if ends is None else F.coalesce(F.col("_end") + 1, F.lit(0))
     rows = numbered.select(
         F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"), "partition",
-        (start + F.col("_n") - 1).cast("bigint").alias("offset"),
+        (start + F.col("_before") + F.floor(F.col("_n") / partitions)).cast("bigint")
+        .alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
     rows.select(*[f.name for f in TOPIC_ROW.fields]).write.mode("append").parquet(source.path)
 

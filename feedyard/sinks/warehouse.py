@@ -41,18 +41,22 @@ def csv_lines(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.concat_ws(",", *[csv_field(F.col(c)) for c in columns])
 
 
-def write_csv(lines: DataFrame, header: str, path: str) -> None:
-    """Write pre-formatted CSV lines; every file starts with ``header``.
+# A field with a comma, quote or line end is quoted, its quotes doubled; null and
+# empty fields are empty; nothing is trimmed.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
+               "lineSep": "\n", "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
-    The lines travel as a single column named by the header, written with
-    quoting and trimming off, so the bytes are exactly the formatted lines.
-    """
-    single = lines.select(F.col("line").alias(header))
-    (single.write.mode("overwrite")
-     .option("header", "true").option("quote", "").option("escape", "")
-     .option("sep", "\u0001").option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false").option("lineSep", "\n")
-     .option("encoding", "UTF-8").csv(path))
+
+def write_csv(df: DataFrame, header: Sequence[str], path: str) -> None:
+    """Write CSV files that each start with ``header``, the columns' names there."""
+    df.toDF(*header).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """Records of written CSV files as text columns; an empty field is null."""
+    schema = ddl([(name, "string") for name in header])
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv(path)
 
 
 def write_cells(cells: DataFrame, path: str) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.json import decode_object, json_object, strict_json, utf8_text
 from feedyard.schemas import (POST_TOPIC, POST_WIRE_FIELDS, PROFILE_TOPIC, PROFILE_WIRE_FIELDS,
-                              REPO_TOPIC, REPO_WIRE_FIELDS, TOPIC_ROW)
+                              TOPIC_ROW)
 from feedyard.tables import stream_parquet
 
 TOPIC_COLUMNS = [f.name for f in TOPIC_ROW.fields]
@@ -86,7 +86,7 @@ def stream_topics(spark: SparkSession, source: TopicSource, topics: list[str],
         if marker is None:
             raise ValueError("an offline 'latest' start needs a marker folder")
         ends = _end_offsets(spark, source, topics, marker)
-        stream = (stream.join(F.broadcast(ends), ["topic", "partition"], "left")
+        stream = (stream.join(ends, ["topic", "partition"], "left")
                         .where(F.col("_end").isNull() | (F.col("offset") > F.col("_end")))
                         .select(*TOPIC_COLUMNS))
     return stream
@@ -115,10 +115,6 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     return decode(messages.where(F.col("topic") == POST_TOPIC), POST_WIRE_FIELDS)
 
 
-def decode_repos(messages: DataFrame) -> DataFrame:
-    return decode(messages.where(F.col("topic") == REPO_TOPIC), REPO_WIRE_FIELDS)
-
-
 def quarantine_rows(decoded: DataFrame) -> DataFrame:
     """The corrupt messages with topic, position and raw value."""
     return decoded.where("corrupt").select("topic", "partition", "offset", "value")
