@@ -33,6 +33,15 @@ def mention_components(spark: SparkSession, root: str) -> DataFrame:
     return connected_components(mention_edges(spark, root), "src", "dst")
 
 
+def mention_reciprocity(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each author's mention edges that are returned."""
+    edges = mention_edges(spark, root).where("src <> dst").select("src", "dst")
+    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("back"))
+    return edges.join(back, ["src", "dst"], "left").groupBy(F.col("src").alias("id")).agg(
+        F.count("*").alias("edges"), F.count("back").alias("returned"),
+        (F.count("back") / F.count("*")).alias("share"))
+
+
 def similar_authors(spark: SparkSession, root: str, threshold: float = 0.5,
                     min_shared: int = 2) -> DataFrame:
     """Author pairs whose lower-cased hashtag sets overlap strongly."""

@@ -82,10 +82,13 @@ def enriched_repositories(listings: DataFrame, responses: DataFrame,
     """
     items = (items if items is not None else listing_items(listings)) \
         .where(F.col("owner_key").isNotNull())
-    repos = latest_by_key(items.select("repo_id", "seq", "owner_key"), ["repo_id"], ["seq"])
-    accepted = chosen_lookups(responses).where("accepted")
-    joined = repos.join(accepted, repos["owner_key"] == accepted["login"])
-    return joined.select(F.col("repo_id"), *profile_fields(F.col("_body")))
+    repos = latest_by_key(items.select("repo_id", "seq", "pos", "owner_key"), ["repo_id"],
+                          ["seq", "pos"])
+    # The eight fields are read once per lookup; no response body is joined.
+    accepted = chosen_lookups(responses).where("accepted").select(
+        F.col("login").alias("_key"), *profile_fields(F.col("_body")))
+    joined = repos.join(accepted, F.col("owner_key") == F.col("_key"))
+    return joined.select("repo_id", *[name for name, _ in PROFILE_WIRE_FIELDS])
 
 
 def lookup_rejects(listings: DataFrame, responses: DataFrame,
@@ -112,6 +115,21 @@ def owners_without_profile(spark: SparkSession, root: str) -> DataFrame:
         F.col("reason").isNotNull())
 
 
+def lookup_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How long each owner key waited from its first listing to the first lookup
+    that followed, whatever that lookup's status."""
+    listings = repo_listings(spark, root)
+    listed = listing_items(listings).where(F.col("owner_key").isNotNull()) \
+        .select("seq", "owner_key").distinct().join(listings.select("seq", "fetched_at"), "seq") \
+        .groupBy(F.col("owner_key").alias("login")).agg(F.min("fetched_at").alias("first_listed_at"))
+    lookups = profile_responses(spark, root).select("login", "fetched_at")
+    following = F.when(F.col("fetched_at") >= F.col("first_listed_at"), F.col("fetched_at"))
+    met = listed.join(lookups, "login", "left").groupBy("login", "first_listed_at").agg(
+        F.min(following).alias("first_lookup_at"))
+    wait = (F.unix_micros("first_lookup_at") - F.unix_micros("first_listed_at")) / 1_000_000
+    return met.withColumn("wait_seconds", F.floor(wait).cast("bigint"))
+
+
 def repos_per_owner(spark: SparkSession, root: str) -> DataFrame:
     """Distinct repositories, forks and listing pages per owner login."""
     items = listing_items(repo_listings(spark, root)).where(F.col("owner_login").isNotNull())

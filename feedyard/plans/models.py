@@ -10,18 +10,20 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, NGram, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.text import clean_text, words
+from feedyard.operators.ordering import top_k_per_group
 from feedyard.operators.stopwords import explode_kept_words
 from feedyard.plans.common import stop_words
 from feedyard.plans.posts import _current
 
 LANGUAGES = ["en", "es", "fr", "de", "pt", "ja"]
 NGRAM_FEATURES = 1 << 18
+TOPIC_FEATURES = 1 << 16
 
 
 def _with_chars(df: DataFrame) -> DataFrame:
@@ -77,38 +79,31 @@ def held_out_language_accuracy(spark: SparkSession, root: str, seed: int = 11) -
     return float(stats[0])
 
 
-def post_topic_clusters(spark: SparkSession, root: str, topics: int = 8,
-                        terms: int = 8, seed: int = 7) -> DataFrame:
+def post_topic_clusters(spark: SparkSession, root: str, topics: int = 8, terms: int = 8,
+                        seed: int = 7) -> DataFrame:
     """Posts grouped into topics by an LDA model over their kept words.
 
-    One row per current post with words: id_str, topic (0-based), weight
-    (the post's share of that topic) and the topic's top terms.
+    One row per current post with words: id_str, topic (0-based), weight (the
+    post's share of that topic) and the topic's top terms: the words that are
+    frequent in its posts and rare in others.  All words of all posts take part,
+    as hashed counts, so the model's size doesn't grow with the vocabulary.
     """
     posts = _current(spark, root, "full_text").where(F.col("full_text").isNotNull())
     kept = explode_kept_words(posts, words(clean_text(F.col("full_text"))),
                               stop_words(spark, root), ["id_str"])
     docs = kept.groupBy("id_str").agg(F.collect_list("word").alias("words"))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 14,
-                                 minDF=2.0)
-    lda = LDA(k=topics, maxIter=20, optimizer="online", seed=seed)
-    model = Pipeline(stages=[vectorizer, lda]).fit(docs)
-    vocabulary = model.stages[0].vocabulary
-    described = model.stages[1].describeTopics(terms).select("topic", "termIndices")
-    topic_terms = _terms(described, vocabulary)
-    dist = model.transform(docs).select("id_str", vector_to_array("topicDistribution")
-                                        .alias("d"))
-    best = dist.select("id_str", F.array_max("d").alias("weight"),
-                       (F.array_position("d", F.array_max("d")) - 1).cast("int").alias("topic"))
-    return best.join(F.broadcast(topic_terms), "topic").select("id_str", "topic", "weight",
-                                                               "terms")
-
-
-def _terms(described: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Top terms per topic; the vocabulary is bounded by the vectorizer's size."""
-    spark = described.sparkSession
-    vocab = spark.createDataFrame([(i, w) for i, w in enumerate(vocabulary)], "idx int, term string")
-    exploded = described.select("topic", F.posexplode("termIndices").alias("rank", "idx"))
-    named = exploded.join(vocab, "idx")
-    return named.groupBy("topic").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "term"))),
-                    lambda s: s["term"]).alias("terms"))
+    lda = LDA(k=topics, maxIter=10, optimizer="online", subsamplingRate=1.0, seed=seed)
+    model = Pipeline(stages=[HashingTF(numFeatures=TOPIC_FEATURES, inputCol="words",
+                                       outputCol="features"), lda]).fit(docs)
+    share = vector_to_array("topicDistribution").alias("d")
+    best = model.transform(docs).select("words", "id_str", share).select(
+        "id_str", "words", F.array_max("d").alias("weight"),
+        (F.array_position("d", F.array_max("d")) - 1).cast("int").alias("topic"))
+    uses = best.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    total = uses.groupBy("word").agg(F.sum("count").alias("total"))
+    weighed = uses.join(total, "word").withColumn(
+        "score", F.col("count") * F.col("count") / F.col("total"))
+    top = top_k_per_group(weighed, ["topic"], terms, [F.desc("score"), F.asc("word")])
+    named = top.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))
+                                     .getField("word").alias("terms"))
+    return best.join(named, "topic").select("id_str", "topic", "weight", "terms")

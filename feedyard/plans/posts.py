@@ -18,6 +18,7 @@ from feedyard.functions.text import (ascii_lower, clean_text, mentions_word, str
 from feedyard.operators.keyed import latest_by_key
 from feedyard.operators.ordering import top_k, top_k_per_group
 from feedyard.operators.sessions import sessions
+from feedyard.operators.stopwords import explode_kept_words
 from feedyard.tables import read_table
 
 CURRENT_ORDER = ["fetched_at", "retweet_count", "favorite_count"]
@@ -275,6 +276,30 @@ def author_engagement(spark: SparkSession, root: str) -> DataFrame:
         F.max("created_at").alias("last_post_at"))
 
 
+def author_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per author and UTC hour, each post counted once."""
+    posts = _current(spark, root, "created_at", "user.id").where(F.col("user.id").isNotNull())
+    return posts.groupBy(F.col("user.id").alias("user_id"), hour_of(F.col("created_at"))
+                         .alias("hour")).agg(F.count("*").alias("posts"))
+
+
+def author_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that most set each author's posts apart: uses by the author
+    times the log of how few authors use the word."""
+    posts = _current(spark, root, "full_text", "user.id").where(
+        F.col("user.id").isNotNull() & F.col("full_text").isNotNull())
+    kept = explode_kept_words(posts.select(F.col("user.id").alias("user_id"), "full_text"),
+                              words(clean_text(F.col("full_text"))),
+                              read_table(spark, root, "stop_words"), ["user_id"])
+    uses = kept.groupBy("user_id", "word").agg(F.count("*").alias("uses"))
+    authors = uses.select("user_id").distinct().count()
+    spread = uses.groupBy("word").agg(F.count("*").alias("df"))
+    score = F.round(F.col("uses") * F.log(F.lit(float(authors)) / F.col("df")), 6)
+    scored = uses.join(spread, "word").select("user_id", "word", "uses", score.alias("score"))
+    return top_k_per_group(scored, ["user_id"], k, [F.desc("score"), F.asc("word")]).select(
+        "user_id", "rank", "word", "uses", "score")
+
+
 def top_authors(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` authors with the most retweets plus favorites."""
     engaged = author_engagement(spark, root).withColumn(

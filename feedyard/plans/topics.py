@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.functions.json import json_object, strict_json, utf8_text
+from feedyard.functions.json import strict_json, utf8_text
 from feedyard.operators.keyed import first_by_key, latest_by_key
 from feedyard.operators.ordering import chunked_scan, prior_max, time_bucket
 from feedyard.plans.common import topic_batch
-from feedyard.schemas import (POST_TOPIC, POST_WIRE_NAMES, PROFILE_TOPIC, PROFILE_WIRE_NAMES,
-                              REPO_TOPIC)
-from feedyard.sources.topics import decode_posts, decode_profiles, decode_repos
+from feedyard.schemas import (POST_TOPIC, POST_WIRE_FIELDS, POST_WIRE_NAMES, PROFILE_TOPIC,
+                              PROFILE_WIRE_FIELDS, PROFILE_WIRE_NAMES, REPO_TOPIC, REPO_WIRE_FIELDS)
+from feedyard.session import job_folder
+from feedyard.sources.topics import decode, decode_posts, decode_profiles, quarantine_rows
 from feedyard.tables import read_table
 from feedyard.operators.lineage import checkpointed
 
@@ -35,39 +38,41 @@ def topic_replay(spark: SparkSession, root: str) -> DataFrame:
     return staged.withColumn("parsed", strict_json(F.col("text")))
 
 
-def decode_profile_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Profile-topic messages as typed profile columns with a corrupt flag."""
-    decoded = decode_profiles(topic_batch(spark, root, [PROFILE_TOPIC]))
+def _quarantined(decoded: DataFrame, folder: str) -> DataFrame:
+    quarantine_rows(decoded).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return decoded
+
+
+def decode_profile_messages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Profile-topic messages as typed profile columns with a corrupt flag; the
+    corrupt ones are also written, as received, to a quarantine table."""
+    decoded = _quarantined(decode_profiles(topic_batch(spark, root, [PROFILE_TOPIC])),
+                           folder or job_folder(spark, "decode_profile_messages"))
     return decoded.select("partition", "offset", *PROFILE_WIRE_NAMES, "corrupt")
 
 
-def decode_post_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Post-topic messages as the seven declared post columns with a corrupt flag."""
-    decoded = decode_posts(topic_batch(spark, root, [POST_TOPIC]))
+def decode_post_messages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Post-topic messages as the seven declared post columns with a corrupt
+    flag; the corrupt ones are also written, as received, to a quarantine table."""
+    decoded = _quarantined(decode_posts(topic_batch(spark, root, [POST_TOPIC])),
+                           folder or job_folder(spark, "decode_post_messages"))
     return decoded.select("partition", "offset", *POST_WIRE_NAMES, "corrupt")
 
 
 def corrupt_message_report(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: messages, corrupt ones by the topic's rule, empty and
-    non-UTF-8 values."""
+    non-UTF-8 values.  A topic without declared fields only needs a JSON object."""
     msgs = all_messages(spark, root)
-    profiles = decode_profiles(msgs).select("topic", "partition", "offset", "corrupt")
-    posts = decode_posts(msgs).select("topic", "partition", "offset", "corrupt")
-    repos = decode_repos(msgs).select("topic", "partition", "offset", "corrupt")
-    others = msgs.where(~F.col("topic").isin(ALL_TOPICS)).select(
-        "topic", "partition", "offset",
-        json_object(strict_json(utf8_text(F.col("value")))).isNull().alias("corrupt"))
-    flags = profiles.unionByName(posts).unionByName(repos).unionByName(others)
-    health = msgs.select("topic", "partition", "offset",
-                         (F.col("value").isNull() | (F.length("value") == 0)).alias("empty"),
-                         F.coalesce(~F.is_valid_utf8(F.col("value").cast("string")),
-                                    F.lit(False)).alias("bad_utf8"))
-    joined = health.join(flags, ["topic", "partition", "offset"])
-    return joined.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("corrupt"), 1)).alias("corrupt"),
-        F.count(F.when(F.col("empty"), 1)).alias("empty"),
-        F.count(F.when(F.col("bad_utf8") & ~F.col("empty"), 1)).alias("invalid_utf8"))
+    declared = {PROFILE_TOPIC: PROFILE_WIRE_FIELDS, POST_TOPIC: POST_WIRE_FIELDS,
+                REPO_TOPIC: REPO_WIRE_FIELDS}
+    parts = [decode(msgs.where(F.col("topic") == t), fields) for t, fields in declared.items()]
+    parts.append(decode(msgs.where(~F.col("topic").isin(ALL_TOPICS)), []))
+    flags = [part.select("topic", "value", "corrupt") for part in parts]
+    empty = F.col("value").isNull() | (F.length("value") == 0)
+    valid = F.coalesce(F.is_valid_utf8(F.col("value").cast("string")), F.lit(True))
+    return reduce(DataFrame.unionByName, flags).groupBy("topic").agg(
+        F.count("*").alias("messages"), F.count_if("corrupt").alias("corrupt"),
+        F.count_if(empty).alias("empty"), F.count_if(~empty & ~valid).alias("invalid_utf8"))
 
 
 def topic_partition_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +106,10 @@ def repeated_messages(spark: SparkSession, root: str) -> DataFrame:
     message then finds its run's first offset by a chunked prior-maximum
     scan, so no task holds a whole partition.
     """
-    msgs = all_messages(spark, root).select("topic", "partition", "offset", "value")
+    # A digest and the length stand for the value, so no message body is shuffled.
+    value = F.struct(F.sha2("value", 256), F.length("value").alias("bytes"))
+    msgs = all_messages(spark, root).select("topic", "partition", "offset",
+                                            F.when(F.col("value").isNotNull(), value).alias("value"))
     prev = msgs.select("topic", "partition", (F.col("offset") + 1).alias("offset"),
                        F.col("value").alias("_prev"), F.lit(True).alias("_has_prev"))
     linked = msgs.join(prev, ["topic", "partition", "offset"], "left")
@@ -112,7 +120,7 @@ def repeated_messages(spark: SparkSession, root: str) -> DataFrame:
                      inclusive=True)
     grouped = runs.groupBy("topic", "partition", "first_offset").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first(F.length("value")).alias("bytes"))
+        F.first("value.bytes").alias("bytes"))
     return grouped.where(F.col("copies") >= 2).select(
         "topic", "partition", "first_offset", "copies", F.col("bytes").cast("int"))
 

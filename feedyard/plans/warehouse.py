@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.delimited import (is_data_line, number_ok, split_fields, strip_one_cr,
@@ -13,22 +13,25 @@ from feedyard.operators.ordering import chunked_scan, with_position
 from feedyard.schemas import (CELL_QUALIFIERS, PROFILE_SPACED_NAMES, WAREHOUSE_COLUMNS,
                               WAREHOUSE_NAMES)
 from feedyard.session import job_folder
-from feedyard.sinks.warehouse import (create_profile_table, csv_lines, load_profiles, write_cells,
-                                      write_csv)
+from feedyard.sinks.warehouse import (create_profile_table, csv_lines, load_profiles, read_csv,
+                                      write_cells, write_csv)
 from feedyard.tables import read_table
 from feedyard.operators.lineage import checkpointed
 
 PARSED_COLUMNS = ["id", "login", "name", "html_url", "public_repos", "public_gists",
                   "followers", "following"]
-CSV_HEADER = ",".join(PROFILE_SPACED_NAMES)
 LINE_CHUNK = 1 << 20
 
 
 def parsed_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive lines with their parse: ``accepted`` plus the eight fields."""
-    lines = read_table(spark, root, "archive_lines")
-    parsed = lines.select("file", "line_no", "line", parse_profile_lines("line").alias("p"))
-    return parsed.select("file", "line_no", "line", F.col("p.id").isNotNull().alias("accepted"),
+    return parsed_lines(read_table(spark, root, "archive_lines"))
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``accepted`` and the eight fields of their column ``line``."""
+    parsed = lines.select("*", parse_profile_lines("line").alias("p"))
+    return parsed.select(*lines.columns, F.col("p.id").isNotNull().alias("accepted"),
                          *[F.col(f"p.{c}").alias(c) for c in PARSED_COLUMNS])
 
 
@@ -44,6 +47,7 @@ def archive_scan(spark: SparkSession, root: str, quarantine: str | None = None)
 def accepted_lines(parsed: DataFrame, quarantine: str | None = None) -> DataFrame:
     """Accepted rows of a parsed archive; rejected lines go to ``quarantine``."""
     if quarantine:
+        parsed = checkpointed(parsed)  # two outputs, one parse
         parsed.where(~F.col("accepted")).select("file", "line_no", "line") \
               .write.mode("overwrite").parquet(quarantine)
     return parsed.where("accepted").select("file", "line_no", *PARSED_COLUMNS)
@@ -88,10 +92,11 @@ def archive_cells(accepted: DataFrame) -> DataFrame:
 
 
 def profile_cells(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Wide-column cells of the archived profiles, written sorted to ``path``."""
-    cells = archive_cells(archive_scan(spark, root))
-    write_cells(cells, path or job_folder(spark, "profile_cells") + "/cells")
-    return cells
+    """Wide-column cells of the archived profiles, written sorted to ``path``
+    and read back from there."""
+    path = path or job_folder(spark, "profile_cells") + "/cells"
+    write_cells(archive_cells(archive_scan(spark, root)), path)
+    return spark.read.parquet(path)
 
 
 def profile_csv_lines(records: DataFrame) -> DataFrame:
@@ -99,10 +104,11 @@ def profile_csv_lines(records: DataFrame) -> DataFrame:
 
 
 def profile_csv_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Distinct archived records as CSV lines under a header of spaced names."""
-    lines = profile_csv_lines(distinct_records(archive_scan(spark, root)))
-    write_csv(lines, CSV_HEADER, path or job_folder(spark, "profile_csv_export") + "/csv")
-    return lines
+    """Distinct archived records as CSV files under a header of spaced names;
+    returns the data lines that the files hold."""
+    path = path or job_folder(spark, "profile_csv_export") + "/csv"
+    write_csv(distinct_records(archive_scan(spark, root)), PROFILE_SPACED_NAMES, path)
+    return profile_csv_lines(read_csv(spark, path, PROFILE_SPACED_NAMES).toDF(*WAREHOUSE_NAMES))
 
 
 def archive_to_warehouse(spark: SparkSession, root: str, folder: str | None = None,
@@ -114,11 +120,9 @@ def archive_to_warehouse(spark: SparkSession, root: str, folder: str | None = No
     wide-column cells under ``folder``; returns the table's rows.
     """
     folder = folder or job_folder(spark, "archive_to_warehouse")
-    # Four outputs read the parsed archive; a checkpoint parses each line once.
-    parsed = checkpointed(parsed_archive(spark, root))
-    accepted = accepted_lines(parsed, f"{folder}/quarantine")
+    accepted = accepted_lines(parsed_archive(spark, root), f"{folder}/quarantine")
     records = distinct_records(accepted)
-    write_csv(profile_csv_lines(records), CSV_HEADER, f"{folder}/csv")
+    write_csv(records, PROFILE_SPACED_NAMES, f"{folder}/csv")
     name = create_profile_table(spark, database, table or _table_name(folder),
                                 f"{folder}/table")
     load_profiles(records, name, overwrite=True)
@@ -133,8 +137,11 @@ def _table_name(folder: str) -> str:
 # -- delimited exports ---------------------------------------------------------------------
 
 def _export_fields(spark: SparkSession, root: str) -> DataFrame:
-    lines = read_table(spark, root, "export_lines")
-    prepared = lines.select("file", "line_no", strip_one_cr(F.col("line")).alias("line"))
+    return _split_lines(read_table(spark, root, "export_lines"))
+
+
+def _split_lines(lines: DataFrame) -> DataFrame:
+    prepared = lines.withColumn("line", strip_one_cr(F.col("line")))
     return prepared.where(is_data_line(F.col("line"))).withColumn(
         "fields", split_fields(F.col("line")))
 
@@ -148,16 +155,19 @@ def export_scan(spark: SparkSession, root: str) -> DataFrame:
 def export_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Export lines without exactly eight well-formed fields, with the reason."""
     fields = _export_fields(spark, root)
-    count = F.size("fields")
+    return fields.select("file", "line_no", "line", F.size("fields").alias("fields"),
+                         _reject_reason().alias("reason")).where(F.col("reason").isNotNull())
+
+
+def _reject_reason() -> Column:
+    """Why the array ``fields`` is no record; null for eight well-formed fields."""
     numbers_ok = None
     for pos, (_, kind) in enumerate(WAREHOUSE_COLUMNS):
         if kind == "string":
             continue
         ok = number_ok(F.get(F.col("fields"), pos), kind)
         numbers_ok = ok if numbers_ok is None else numbers_ok & ok
-    reason = F.when(count != 8, "fields").when(~numbers_ok, "number")
-    return fields.select("file", "line_no", "line", count.cast("int").alias("fields"),
-                         reason.alias("reason")).where(F.col("reason").isNotNull())
+    return F.when(F.size("fields") != 8, "fields").when(~numbers_ok, "number")
 
 
 def warehouse_load(spark: SparkSession, root: str, folder: str | None = None,
@@ -170,6 +180,36 @@ def warehouse_load(spark: SparkSession, root: str, folder: str | None = None,
     return spark.table(name)
 
 
+def text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines (file, line) of all text files in a folder; only a line feed ends one."""
+    return (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+            .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")))
+
+
+def text_files_to_warehouse(spark: SparkSession, archives: str, exports: str, folder: str,
+                            database: str = "warehouse", table: str | None = None) -> DataFrame:
+    """Load folders of archive and export text files into one warehouse table.
+
+    Each distinct record is loaded once, and the result adds how many accepted
+    lines of each kind hold it.  Rejected lines go to ``folder``/quarantine.  The
+    table holds what the files hold, so loading them again changes nothing.
+    """
+    archived = checkpointed(parsed_lines(text_lines(spark, archives)))
+    exported = _split_lines(text_lines(spark, exports)).withColumn("reason", _reject_reason())
+    archived.where("NOT accepted").select("file", "line").union(
+        exported.where("reason IS NOT NULL").select("file", "line")) \
+        .write.mode("overwrite").parquet(f"{folder}/quarantine")
+    kinds = [archived.where("accepted").select(*PARSED_COLUMNS, F.lit(1), F.lit(0)),
+             exported.where("reason IS NULL").select(*typed_columns(F.col("fields")), F.lit(0),
+                                                     F.lit(1))]
+    counted = kinds[0].union(kinds[1]).toDF(*WAREHOUSE_NAMES, "a", "e").groupBy(*WAREHOUSE_NAMES) \
+        .agg(F.sum("a").alias("archive_lines"), F.sum("e").alias("export_lines"))
+    counted = checkpointed(counted)
+    name = create_profile_table(spark, database, table or _table_name(folder), f"{folder}/table")
+    load_profiles(counted, name, overwrite=True)
+    return counted
+
+
 def warehouse_order_by_id(spark: SparkSession, root: str) -> DataFrame:
     """The loaded warehouse table in id order with 1-based positions."""
     table = warehouse_load(spark, root)
