@@ -6,8 +6,8 @@ hashed gram.  Equal runs share that prefix and so meet in one group, while the
 suffixes around one gram travel together as a single stretch of text.  Groups are
 sized to fit into memory; each is sorted into its suffix tree, whose internal
 nodes at ``window`` words or deeper are the repeats.  A prefix that is too common
-for that is extended by one more word where its stretches part from their first
-document, until what is left of each group fits.
+for that is extended: of equal stretches only the first is kept, and it is cut into
+shorter ones whose runs share more words, at last all of them.
 """
 
 from __future__ import annotations
@@ -27,9 +27,12 @@ from feedyard.llm.textblocks import BASE, Words, hash_words, mix, text_blocks
 GRAM = 8
 GROUP_PLACES = 1000  # places of one gram whose suffixes are sorted together
 CHUNK_SUFFIXES = 40_000
-# A prefix, the document, its first window there, the gram's first word from there, the text.
-STRETCH = ["prefix", "id", "mark", "place", "inside", "text"]
-STRETCHES = "prefix bigint, id bigint, mark bigint, place bigint, inside bigint, text binary"
+WIDTHS = (8, 2, 1)  # windows in a stretch each time a common prefix is extended
+# A prefix, the document, the first window there and how many follow each other, the
+# gram's first word from there, the text.
+STRETCH = ["prefix", "id", "mark", "place", "windows", "inside", "text"]
+STRETCHES = ("prefix bigint, id bigint, mark bigint, place bigint, windows bigint, inside bigint, "
+             "text binary")
 SPACE = "\t\n\x0b\x0c\r "
 
 
@@ -72,7 +75,7 @@ def _grams(batches: Iterator[pa.RecordBatch], window: int):
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], window: int):
-    """The text around each place of a shared gram, with its first window."""
+    """The words around each place of a shared gram, joined by single spaces."""
     for batch in batches:
         for row, end, content, offsets in text_blocks(batch.column("text")):
             words = hash_words(content, offsets)
@@ -84,14 +87,14 @@ def _stretches(batches: Iterator[pa.RecordBatch], window: int):
                 of = slice(*np.searchsorted(rows, [k, k + 1]))
                 keep[of] = np.isin(grams[of].view(np.int64), shared[k].values.to_numpy())
             first, count, grams, rows = first[keep], count[keep], grams[keep], rows[keep]
-            text = [content[a:b].tobytes() for a, b in
+            text = [b" ".join(content[a:b].tobytes().split()) for a, b in
                     zip(words.starts[first], words.ends[first + count + window - 2])]
             inside = least[keep] - first
             at = pa.array(rows + row)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(grams.view(np.int64)), batch.column("id").take(at),
                  batch.column("mark").take(at), pa.array(first - words.first[rows]),
-                 pa.array(inside), pa.array(text, pa.binary())], STRETCH)
+                 pa.array(count), pa.array(inside), pa.array(text, pa.binary())], STRETCH)
 
 
 def _runs(ids, marks, places, rows, later):
@@ -159,50 +162,29 @@ def _repeats(batches: Iterator[pa.RecordBatch], window: int):
         yield solved(pa.Table.from_batches(held))
 
 
-def _alike(a: np.ndarray, b: np.ndarray) -> int:
-    """How many leading words two runs share."""
-    size = min(len(a), len(b))
-    differ = np.flatnonzero(a[:size] != b[:size])
-    return int(differ[0]) if len(differ) else size
-
-
-def _parted(batches: Iterator[pa.RecordBatch], window: int):
-    """Compare stretches with the first document of their prefix.
-
-    Windows in what both share are repeats (low, high).  All others hold the word
-    where the stretch parts from that document, to the left or to the right; that
-    word extends their prefix.
-    """
+def _narrowed(batches: Iterator[pa.RecordBatch], window: int, width: int):
+    """Cut stretches into those of at most ``width`` windows, equally far from the
+    gram everywhere, and extend their prefix by the words that these share."""
+    powers = _powers(window, int(BASE))
     for batch in batches:
         out = []
-        blocks = [[hash_words(content, offsets) for _, _, content, offsets in
-                   text_blocks(batch.column(c), 1 << 40)][0] for c in ("text", "first_text")]
-        texts, ours, theirs = batch.column("text"), *blocks
-        columns = [batch.column(c).to_pylist() for c in
-                   ("prefix", "id", "mark", "place", "inside", "first_id", "first_inside")]
-        for k, (prefix, id_, mark, place, inside, first_id, first_inside) in enumerate(zip(*columns)):
-            low, high = ours.first[k:k + 2]
-            own, first = ours.hashes[low:high], theirs.hashes[theirs.first[k]:theirs.first[k + 1]]
-            left = inside - _alike(own[:inside][::-1], first[:first_inside][::-1])
-            right = inside + _alike(own[inside:], first[first_inside:])
-            if left <= right - window and id_ > first_id:
-                out.append((prefix, id_, mark, place + left, inside, None, place + right - window))
-            text = texts[k].as_py()
-            starts, ends = ours.starts[low:high] - ours.starts[low], ours.ends[low:high] - ours.starts[low]
-            sides = []
-            if left > 0:  # windows that begin before what is shared
-                sides.append((0, min(left - 1 + window, len(own)), left - 1))
-            if right < len(own):  # windows that end behind it
-                sides.append((max(right - window + 1, 0), len(own), right))
-            for begin, end, branch in sides:
-                longer = np.array([prefix, branch - inside], np.int64).view(np.uint64)
-                longer = mix(mix(longer[:1]) + longer[1:] * BASE + own[branch:branch + 1])
-                out.append((int(longer.view(np.int64)[0]), id_, mark, place + begin, inside - begin,
-                            text[starts[begin]:ends[end - 1]], None))
-        kinds = [pa.int64()] * 5 + [pa.binary(), pa.int64()]
+        for _, _, content, offsets in text_blocks(batch.column("text"), 1 << 40):
+            words = hash_words(content, offsets)
+        columns = [batch.column(c).to_pylist() for c in STRETCH[:-1]]
+        for k, (prefix, id_, mark, place, windows, inside) in enumerate(zip(*columns)):
+            of = slice(*words.first[k:k + 2])
+            hashes, starts, ends = (a[of] for a in words[:3])
+            for part in range((inside - windows + 1) // width, inside // width + 1):
+                most, least = part * width + width - 1, part * width  # words before the gram
+                low, high = max(inside - most, 0), min(inside - least, windows - 1)
+                same = hashes[inside - least:inside - most + window]
+                key = np.array([prefix, part], np.int64).view(np.uint64) * powers[:2]
+                key = mix(mix(key.sum(keepdims=True)) + (same * powers[:len(same)]).sum())
+                out.append((int(key.view(np.int64)[0]), id_, mark, place + low, high - low + 1,
+                            inside - low, content[starts[low]:ends[high + window - 1]].tobytes()))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, kind) for c, kind in zip(list(zip(*out)) or [[]] * 7, kinds)],
-            [*STRETCH, "high"])
+            [pa.array(c, pa.int64() if n < 6 else pa.binary())
+             for n, c in enumerate(list(zip(*out)) or [[]] * 7)], STRETCH)
 
 
 def _shortened(batches: Iterator[pa.RecordBatch], window: int):
@@ -239,23 +221,23 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                        "passage-stretches")
     spans = "id bigint, mark bigint, low bigint, high bigint"
     found = docs.sparkSession.createDataFrame([], spans)
-    while True:
-        common = stored(stretches.groupBy("prefix").count().where(F.col("count") > GROUP_PLACES)
-                        .select("prefix"), "passage-prefixes")
-        found = found.union(stretches.join(common, "prefix", "left_anti").repartition("prefix")
-                            .sortWithinPartitions("prefix")
+    for width in (*WIDTHS, None):
+        places = stored(stretches.groupBy("prefix").agg(F.count("*").alias("places"))
+                        .where("places > 1"), "passage-prefixes")
+        small, large = (stretches.join(places.where(c), "prefix").drop("places") for c in
+                        (F.col("places") <= GROUP_PLACES, F.col("places") > GROUP_PLACES))
+        found = found.union(small.repartition("prefix").sortWithinPartitions("prefix")
                             .mapInArrow(partial(_repeats, window=window), spans))
-        if common.isEmpty():
+        # All windows of a stretch repeat if an earlier document has the same stretch.
+        first = large.groupBy("prefix", "text").agg(F.min("id").alias("first"))
+        large = stored(large.join(first, ["prefix", "text"]), "passage-common")
+        found = found.union(large.where("id > first").select(
+            "id", "mark", F.col("place").alias("low"), F.expr("place + windows - 1").alias("high")))
+        large = large.where("id = first")
+        if width is None or large.isEmpty():
             break
-        large = stretches.join(common, "prefix", "left_semi")
-        first = large.groupBy("prefix").agg(F.min(F.struct("id", "inside", "text")).alias("first"))
-        parted = stored(large.join(first.select(
-            "prefix", F.col("first.id").alias("first_id"), F.col("first.inside").alias("first_inside"),
-            F.col("first.text").alias("first_text")), "prefix")
-            .mapInArrow(partial(_parted, window=window), STRETCHES + ", high bigint"), "passage-parted")
-        found = found.union(parted.where("text is null").select(
-            "id", "mark", F.col("place").alias("low"), "high"))
-        stretches = parted.where("text is not null").drop("high")
+        stretches = stored(large.select(STRETCH).mapInArrow(
+            partial(_narrowed, window=window, width=width), STRETCHES), "passage-stretches")
     found = found.groupBy("id", "mark").agg(
         F.collect_list(F.struct("low", "high")).alias("spans"))
     return texts.join(found, ["id", "mark"]).select("id", "mark", "text", "spans").mapInArrow(

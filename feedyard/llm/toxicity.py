@@ -10,6 +10,7 @@ document that speaks most for the label.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -114,6 +115,35 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
     return Model(model.weights, model.bias - float((odds[cut] + above.min()) / 2 if len(above) else odds[cut]))
 
 
+class Bags(NamedTuple):
+    features: np.ndarray  # buckets of all passages, one passage after the other
+    ends: np.ndarray  # where each passage ends
+    texts: np.ndarray  # the text of each passage
+
+
+def bags(texts: list[str]) -> Bags:
+    """The features of all passages, without those that only a few texts hold."""
+    parts, seen_in = [], np.zeros(BUCKETS, np.int32)
+    for k in range(0, len(texts), 50):
+        p = passages(texts[k:k + 50])
+        if not len(p.starts):
+            continue
+        valid, first = np.stack(p.valid, axis=1), p.starts[0]
+        features = np.stack(p.buckets, axis=1)[first:][valid[first:]]
+        sizes = np.add.reduceat(valid.sum(axis=1), p.starts)
+        pairs = np.unique(np.repeat(p.texts, sizes) * np.int64(BUCKETS) + features)
+        np.add.at(seen_in, pairs % BUCKETS, 1)
+        parts.append((features, sizes, p.texts + k))
+    if not parts:
+        return Bags(*(np.empty(0, np.int64) for _ in range(3)))
+    often = seen_in >= LEAST_TEXTS  # a feature of a few texts would be learnt by heart
+    for k, (features, sizes, owner) in enumerate(parts):
+        kept = often[features]
+        parts[k] = features[kept], np.add.reduceat(kept.astype(np.int64), np.cumsum(sizes) - sizes), owner
+    features, sizes, owner = (np.concatenate(c) for c in zip(*parts))
+    return Bags(features, np.cumsum(sizes), owner)
+
+
 def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, epochs: int = 2,
           batch: int = 256, rate: float = 0.5, seed: int = 1) -> Model:
     """Train vectors and softmax together by stochastic gradient descent.
@@ -126,45 +156,43 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, epochs: int = 2,
     if not 0 < share < 1:
         return Model(np.zeros(BUCKETS, np.float32), 20.0 if share else -20.0)
     rng = np.random.default_rng(seed)
-    vectors = np.zeros((BUCKETS, DIMENSIONS))  # an n-gram never seen says nothing
+    vectors = np.zeros((BUCKETS, DIMENSIONS))  # a feature never seen says nothing
     softmax, bias = rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)
-    p = passages(texts)
-    valid = np.stack(p.valid, axis=1)
-    # An n-gram of a few texts only would be learnt by heart.
-    owner = np.repeat(p.texts, np.diff(np.append(p.starts, len(valid))))
-    seen_in = np.zeros(BUCKETS, np.int32)
-    held = np.stack(p.buckets, axis=1)[p.starts[0]:] if len(p.starts) else np.empty((0, valid.shape[1]))
-    pairs = np.unique((owner[:, None] * np.int64(BUCKETS) + held)[valid[len(valid) - len(held):]])
-    np.add.at(seen_in, pairs % BUCKETS, 1)
-    valid &= (seen_in >= LEAST_TEXTS)[np.stack(p.buckets, axis=1)]
-    bounds = np.append(p.starts, len(valid))
-    per_char = np.concatenate([[0], np.cumsum(valid.sum(axis=1))])
-    features = np.stack(p.buckets, axis=1)[valid]
-    ends = per_char[bounds]
-    label = np.asarray(toxic, bool)[p.texts]
-    use = np.flatnonzero(np.diff(ends) > 0)
+    features, ends, owner = bags(texts)
+    sizes = np.diff(ends, prepend=0)
+    label = np.asarray(toxic, bool)[owner]
+    use = np.flatnonzero(sizes)
     seen_v, seen_s = np.full(BUCKETS, 1e-6), 1e-6
+
+    def gathered(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        begins = np.cumsum(sizes[rows]) - sizes[rows]
+        return features[np.arange(sizes[rows].sum())
+                        + np.repeat(ends[rows] - sizes[rows] - begins, sizes[rows])], begins
+
     for turn in range(rounds):
         if turn:
-            odds = passage_odds(p, _folded(vectors, softmax, bias))
-            order = np.lexsort((odds, p.texts))
-            worst = order[np.append(np.diff(p.texts[order]) != 0, True)]
+            weights, odds = _folded(vectors, softmax, bias).weights, np.full(len(ends), -np.inf)
+            filled = np.flatnonzero(sizes)
+            for k in range(0, len(filled), 4096):
+                rows = filled[k:k + 4096]
+                ids, begins = gathered(rows)
+                odds[rows] = np.add.reduceat(weights[ids], begins) / sizes[rows]
+            order = np.lexsort((odds, owner))
+            worst = order[np.append(np.diff(owner[order]) != 0, True)]
             use = np.union1d(np.flatnonzero(~label), worst)
-            use = use[np.diff(ends)[use] > 0]
+            use = use[sizes[use] > 0]
         for _ in range(epochs):
             rng.shuffle(use)
             for k in range(0, len(use), batch):
                 rows = use[k:k + batch]
-                sizes = ends[rows + 1] - ends[rows]
-                begins = np.cumsum(sizes) - sizes
-                ids = features[np.arange(sizes.sum()) + np.repeat(ends[rows] - begins, sizes)]
-                mean = np.add.reduceat(vectors[ids], begins, axis=0) / sizes[:, None]
+                ids, begins = gathered(rows)
+                mean = np.add.reduceat(vectors[ids], begins, axis=0) / sizes[rows, None]
                 logits = SCALE * mean @ softmax + bias
                 chance = np.exp(logits - logits.max(axis=1, keepdims=True))
                 chance /= chance.sum(axis=1, keepdims=True)
                 wrong = chance - np.stack([~label[rows], label[rows]], axis=1)
                 wrong *= np.where(label[rows], 4.0, 1.0)[:, None]
-                pull = np.bincount(ids, np.repeat(wrong[:, 1] / sizes, sizes), BUCKETS)
+                pull = np.bincount(ids, np.repeat(wrong[:, 1] / sizes[rows], sizes[rows]), BUCKETS)
                 step = SCALE * mean.T @ wrong / len(rows)
                 seen_v += pull ** 2
                 seen_s += (step ** 2).mean()
@@ -187,23 +215,40 @@ def held_out(id_: Column) -> Column:
     return F.coalesce(F.crc32(id_.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def _fitted(batches: Iterator[pa.RecordBatch], most_chars: int):
+    """One row with the model, from the task that holds the chosen documents."""
+    rows = pa.Table.from_batches(batches, pa.schema([("id", pa.int64()), ("label", pa.int64()),
+                                                     ("text", pa.string())]))
+    rows = sorted(zip(*(c.to_pylist() for c in rows.columns)),
+                  key=lambda r: (zlib.crc32(str(r[0]).encode()), r))
+    within = np.cumsum([len(r[2]) for r in rows]) <= most_chars
+    rows = [r for r, keep in zip(rows, within) if keep]
+    model = fit([r[2] for r in rows], np.array([r[1] == 1 for r in rows], bool))
+    yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.bias])],
+                                     ["weights", "bias"])
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic", rows_per_class: int = 2000,
-                   longest: int = 20_000) -> Model:
+                   longest: int = 20_000, most_chars: int = 8_000_000) -> Model:
     """Fit on at most ``rows_per_class`` labelled documents of each class, of up
-    to ``longest`` characters, chosen by a hash of their ids among those that are
-    not held out.  Rows without a label, id or text are passed over."""
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")) \
+    to ``longest`` characters and ``most_chars`` together, chosen by a hash of
+    their ids among those that are not held out.  Rows without a label, id or text
+    are passed over.  These bounds hold whatever the corpus holds, so one task
+    fits the model."""
+    known = labels.select(F.col(id_col).cast("bigint").alias("id"),
+                          F.col(label_col).cast("bigint").alias("label")) \
                   .where("id is not null and label in (0, 1)").where(~held_out(F.col("id")))
     chosen = [known.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(rows_per_class)
               for k in (0, 1)]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")) \
                 .where(F.char_length("text") <= longest)
-    # The chosen labels are bounded by rows_per_class, whatever the corpus holds.
-    rows = (texts.join(F.broadcast(chosen[0].union(chosen[1]).distinct()), "id")
-                 .select("id", "label", "text").toArrow().sort_by([("id", "ascending"),
-                                                                   ("text", "ascending")]))
-    return fit(rows.column("text").to_pylist(), rows.column("label").to_numpy() == 1)
+    rows = texts.join(F.broadcast(chosen[0].union(chosen[1]).distinct()), "id")
+    found = rows.select("id", "label", "text").repartition(1).mapInArrow(
+        partial(_fitted, most_chars=most_chars), "weights binary, bias double").first()
+    if found is None:
+        return fit([], np.empty(0, bool))
+    return Model(np.frombuffer(found.weights, np.float32), found.bias)
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model):
