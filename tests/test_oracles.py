@@ -28,6 +28,9 @@ CASES = [
     ("hashtag_cooccurrence", posts.hashtag_cooccurrence, posts.HASHTAG_COOCCURRENCE_SQL),
     ("top_authors", posts.top_authors, posts.TOP_AUTHORS_SQL),
     ("latest_music_posts", posts.latest_music_posts, posts.LATEST_MUSIC_POSTS_SQL),
+    ("author_activity_by_hour", posts.author_activity_by_hour, posts.AUTHOR_ACTIVITY_BY_HOUR_SQL),
+    ("author_keywords", posts.author_keywords, posts.AUTHOR_KEYWORDS_SQL),
+    ("mention_reciprocity", graph.mention_reciprocity, graph.MENTION_RECIPROCITY_SQL),
     ("mention_edges", graph.mention_edges, graph.MENTION_EDGES_SQL),
     ("topic_partition_offsets", topics.topic_partition_offsets,
      topics.TOPIC_PARTITION_OFFSETS_SQL),
