@@ -19,6 +19,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedyard.llm.storage import stored
+
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 AROUND = 40  # characters searched for neighbouring words on either side
 PATH_SLOTS, WORD_SLOTS = 8, 32
@@ -97,8 +99,8 @@ def train_forest(labelled: DataFrame, words: DataFrame, trees: int = 30, depth:
                  seed: int = 5) -> RandomForestClassificationModel | None:
     """Fit the forest on findings with a ``label``: 1 for a secret, 0 for a false
     positive.  Findings without a label are passed over; None if no other is left."""
-    rows = described(labelled.where("label in (0, 1)"), words) \
-        .select("features", F.col("label").cast("double"))
+    rows = stored(described(labelled.where("label in (0, 1)"), words)
+                  .select("features", F.col("label").cast("double")), "secret-labels")
     if rows.isEmpty():
         return None
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed,
@@ -110,7 +112,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     """All candidates in ``docs`` with the forest's ``score`` and ``secret`` (score
     of 0.5 or more): false positives are the rows where it is false.  Without
     labelled findings nothing is known to be a secret and all scores are 0."""
-    words = dictionary(docs, text_col, least)
+    words = stored(dictionary(docs, text_col, least), "secret-words")
     forest = train_forest(labelled, words)
     found = described(candidates(docs, id_col, text_col, path_col), words)
     if forest:
