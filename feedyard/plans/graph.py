@@ -66,3 +66,9 @@ m AS (SELECT id_str, "user".id AS src, unnest(entities.user_mentions).id AS dst
 SELECT src, dst, count(*) AS mentions, count(DISTINCT id_str) AS posts
 FROM m WHERE dst IS NOT NULL GROUP BY src, dst
 """
+
+MENTION_RECIPROCITY_SQL = f"""
+WITH e AS (SELECT src, dst FROM ({MENTION_EDGES_SQL}) WHERE src <> dst)
+SELECT a.src AS id, count(*) AS edges, count(b.src) AS returned, count(b.src) / count(*) AS share
+FROM e a LEFT JOIN e b ON a.src = b.dst AND a.dst = b.src GROUP BY a.src
+"""

@@ -553,3 +553,24 @@ WITH f AS ({POST_FEED_SQL})
 SELECT CAST(row_number() OVER (ORDER BY id_str::HUGEINT DESC) AS INTEGER) AS rank, *
 FROM f ORDER BY rank LIMIT 100
 """
+
+AUTHOR_ACTIVITY_BY_HOUR_SQL = f"""
+WITH {CURRENT_POSTS_CTE}
+SELECT "user".id AS user_id, date_trunc('hour', created_at) AS hour, count(*) AS posts
+FROM cur WHERE "user".id IS NOT NULL GROUP BY 1, 2
+"""
+
+AUTHOR_KEYWORDS_SQL = f"""
+WITH {CURRENT_POSTS_CTE},
+w AS (SELECT "user".id AS user_id, unnest(string_split({CLEAN_TEXT_SQL_EXPR}, ' ')) AS word
+      FROM cur WHERE "user".id IS NOT NULL AND full_text IS NOT NULL),
+uses AS (SELECT user_id, word, count(*) AS uses FROM w
+         WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words WHERE lang = 'en')
+         GROUP BY 1, 2),
+scored AS (SELECT user_id, word, uses,
+                  round(uses * ln((SELECT count(DISTINCT user_id) FROM uses)
+                                  / count(*) OVER (PARTITION BY word)), 6) AS score FROM uses)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, word) AS INTEGER)
+       AS rank, word, uses, score
+FROM scored QUALIFY rank <= 10
+"""

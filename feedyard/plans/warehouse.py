@@ -173,9 +173,10 @@ def _reject_reason() -> Column:
 def warehouse_load(spark: SparkSession, root: str, folder: str | None = None,
                    database: str = "warehouse", table: str | None = None) -> DataFrame:
     """Create the warehouse database and profile table if missing and append
-    every export file's rows; returns the table's content."""
+    every export file's rows to it as delimited text; returns the table's content."""
     folder = folder or job_folder(spark, "warehouse_load")
-    name = create_profile_table(spark, database, table or _table_name(folder), f"{folder}/table")
+    name = create_profile_table(spark, database, table or _table_name(folder), f"{folder}/table",
+                                delimited=True)
     load_profiles(export_scan(spark, root), name)
     return spark.table(name)
 

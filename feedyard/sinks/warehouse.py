@@ -10,16 +10,24 @@ from pyspark.sql import functions as F
 from feedyard.schemas import WAREHOUSE_COLUMNS, ddl
 
 
-def create_profile_table(spark: SparkSession, database: str, table: str, location: str) -> str:
+# Delimited table files write null as a mark of its own, so that an empty text stays one.
+DELIMITED = {"quote": '"', "escape": '"', "nullValue": "\\\\N", "multiLine": "true", "lineSep": "\\n",
+             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def create_profile_table(spark: SparkSession, database: str, table: str, location: str,
+                         delimited: bool = False) -> str:
     """Create the database and the typed profile table if they are missing.
 
-    The table is a catalog table stored at ``location``; returns its
-    qualified name.
+    The table is a catalog table stored at ``location``, as Parquet or, with
+    ``delimited``, as delimited text; returns its qualified name.
     """
+    options = ", ".join(f"'{k}' '{v}'" for k, v in DELIMITED.items())
+    kind = f"csv OPTIONS ({options})" if delimited else "parquet"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(WAREHOUSE_COLUMNS)}) "
-              f"USING parquet LOCATION '{location}'")
+              f"USING {kind} LOCATION '{location}'")
     return name
 
 
