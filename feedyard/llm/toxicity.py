@@ -26,6 +26,7 @@ BUCKETS, DIMENSIONS = 1 << 17, 8
 SIZES = (3, 4, 5, 6)
 PASSAGE_WORDS = 12
 LEAST_TEXTS = 4  # texts that must hold an n-gram for it to be learnt
+CLEAN_WEIGHT = 5
 SCALE = 20.0  # steepens the softmax over averaged vectors
 
 
@@ -99,8 +100,9 @@ def text_odds(texts: list[str], model: Model) -> np.ndarray:
 
 
 def fit(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
-    """Train on four fifths of the texts, then move the bias to where the fewest
-    of the other texts are misjudged."""
+    """Train on four fifths of the texts, then move the bias to where the fewest of
+    the other texts are misjudged, a clean text counting as ``CLEAN_WEIGHT`` toxic
+    ones: clean texts are far more common than in the sample."""
     toxic = np.asarray(toxic, bool)
     apart = np.arange(len(texts)) % 5 == 4
     model = train([t for t, a in zip(texts, apart) if not a], toxic[~apart], seed=seed)
@@ -108,7 +110,7 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
     if not label.any() or label.all():
         return model
     order = np.argsort(odds)
-    wrong = np.cumsum(label[order]) + (~label).sum() - np.cumsum(~label[order])
+    wrong = np.cumsum(label[order]) + CLEAN_WEIGHT * ((~label).sum() - np.cumsum(~label[order]))
     best = np.flatnonzero(wrong == wrong.min())
     cut = order[best[len(best) // 2]]
     above = odds[odds > odds[cut]]
@@ -137,11 +139,15 @@ def bags(texts: list[str]) -> Bags:
     if not parts:
         return Bags(*(np.empty(0, np.int64) for _ in range(3)))
     often = seen_in >= LEAST_TEXTS  # a feature of a few texts would be learnt by heart
-    for k, (features, sizes, owner) in enumerate(parts):
-        kept = often[features]
-        parts[k] = features[kept], np.add.reduceat(kept.astype(np.int64), np.cumsum(sizes) - sizes), owner
-    features, sizes, owner = (np.concatenate(c) for c in zip(*parts))
-    return Bags(features, np.cumsum(sizes), owner)
+    kept, sizes, owner, count = np.empty(sum(len(p[0]) for p in parts), np.int32), [], [], 0
+    while parts:  # each part is let go when its features are copied
+        features, held, texts_of = parts.pop(0)
+        good = often[features]
+        sizes.append(np.add.reduceat(good.astype(np.int64), np.cumsum(held) - held))
+        owner.append(texts_of)
+        kept[count:count + good.sum()] = features[good]
+        count += int(good.sum())
+    return Bags(kept[:count], np.cumsum(np.concatenate(sizes)), np.concatenate(owner))
 
 
 def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, epochs: int = 2,
@@ -230,7 +236,7 @@ def _fitted(batches: Iterator[pa.RecordBatch], most_chars: int):
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic", rows_per_class: int = 2000,
-                   longest: int = 20_000, most_chars: int = 8_000_000) -> Model:
+                   longest: int = 20_000, most_chars: int = 14_000_000) -> Model:
     """Fit on at most ``rows_per_class`` labelled documents of each class, of up
     to ``longest`` characters and ``most_chars`` together, chosen by a hash of
     their ids among those that are not held out.  Rows without a label, id or text
