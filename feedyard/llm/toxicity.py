@@ -26,7 +26,7 @@ BUCKETS, DIMENSIONS = 1 << 17, 8
 SIZES = (3, 4, 5, 6)
 PASSAGE_WORDS = 12
 LEAST_TEXTS = 4  # texts that must hold an n-gram for it to be learnt
-CLEAN_WEIGHT = 5
+CLEAN_WEIGHT = 2
 SCALE = 20.0  # steepens the softmax over averaged vectors
 
 
