@@ -62,5 +62,5 @@ def toxicity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_line_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents without the runs of three lines that occur earlier."""
-    return without_repeated_lines(read_table(spark, sf_dir, "documents"), length=3)
+    """All documents without the runs of lines, of 20 characters or more, that occur earlier."""
+    return without_repeated_lines(read_table(spark, sf_dir, "documents"), least=20)

@@ -1,72 +1,75 @@
-"""Removing runs of lines that repeat, by a suffix array over line sequences.
+"""Removing runs of lines that repeat, whatever their number of lines.
 
-Every line gets a number, equal lines the same one, in the order of a suffix
-array.  Prefix doubling turns numbers for one line into numbers for runs of 2, 4
-and more lines: a run is numbered by the numbers of its two halves.  Runs with
-equal numbers are an interval of the suffix array whose longest common prefix
-has at least that many lines.  Only runs that occur more than once are carried
-on, so the work shrinks with every step.
+A run counts by its characters, so one long line is enough and a short filler
+line is not.  The lines to remove are those of all longest runs that occur earlier
+and have enough characters.  Shortest runs find the same lines: from every line
+on, and up to every line, the fewest lines that have enough characters.  Each line
+of a long repeated run lies in such a short one inside it, and what a short run
+holds depends on its own lines only, so equal ones meet under one hash.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedyard.llm.storage import stored
-from feedyard.operators.ordering import with_position
 
 PLACE = ["id", "mark", "line"]
 
 
-def _numbered(runs: DataFrame, keys: list[str]) -> DataFrame:
-    """Places of repeated runs, numbered by the order of ``keys``.
-
-    The numbers come from a sort over all tasks of one row per repeated run, so
-    a line that a third of all documents hold is one row there.
-    """
-    repeated = runs.groupBy(*keys).count().where("count > 1").drop("count")
-    numbers = with_position(repeated, [F.col(k) for k in keys], "place")
-    return stored(runs.join(numbers, keys).select(*PLACE, F.col("place").alias("number")), "line-runs")
+def _shortest_runs(lines: DataFrame, least: int) -> DataFrame:
+    """The shortest runs of ``least`` characters from and up to each line: where
+    they start (id, mark, line), their ``last`` line and two hashes."""
+    doc = Window.partitionBy("id", "mark")
+    lines = lines.withColumn("end", F.sum("size").over(doc.orderBy("line"))) \
+                 .withColumn("start", F.col("end") - F.col("size"))
+    sides = []
+    for frame in (doc.orderBy("start").rangeBetween(0, least - 1),
+                  doc.orderBy("end").rangeBetween(1 - least, 0)):
+        held = F.collect_list(F.struct("a", "b")).over(frame)
+        sides.append(F.struct(
+            F.min("line").over(frame).alias("line"), F.max("line").over(frame).alias("last"),
+            F.sum("size").over(frame).alias("size"), held.alias("held")))
+    runs = lines.select("id", "mark", F.array(*sides).alias("runs")) \
+                .select("id", "mark", F.inline(F.array_distinct("runs")))
+    return runs.where(F.col("size") >= least).select(*PLACE, "last", *_hashes(F.col("held")))
 
 
-def repeated_runs(lines: DataFrame, length: int) -> DataFrame:
-    """Places (id, mark, line) where a run of ``length`` lines starts that also
-    starts at an earlier place, from lines (id, mark, line, a, b) with hashes."""
-    runs = _numbered(lines, ["a", "b"]).distinct()
-    size = 1
-    while size < length:
-        step = min(size, length - size)
-        later = runs.select("id", "mark", (F.col("line") - step).alias("line"),
-                            F.col("number").alias("next"))
-        runs = _numbered(runs.join(later, PLACE), ["number", "next"])
-        size += step
-    first = runs.groupBy("number").agg(F.min(F.struct(*PLACE)).alias("first"))
-    return runs.join(first, "number").where(F.struct(*PLACE) > F.col("first")).select(*PLACE)
+def repeated_runs(lines: DataFrame, least: int) -> DataFrame:
+    """Runs (id, mark, line, last) of ``least`` characters that also start at an
+    earlier place, from lines (id, mark, line, size, a, b) with hashes."""
+    runs = stored(_shortest_runs(lines.distinct(), least), "line-runs")
+    places = F.struct(*PLACE)
+    first = runs.groupBy("a", "b").agg(F.min(places).alias("first"), F.max(places).alias("final"))
+    # Stored, so that the join can split a line that a third of all documents hold.
+    first = stored(first.where("first < final").drop("final"), "first-runs")
+    return runs.join(first, ["a", "b"]).where(places > F.col("first")).select(*PLACE, "last")
 
 
-def _hashes(line: Column) -> list[Column]:
-    return [F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b")]
+def _hashes(content: Column) -> list[Column]:
+    return [F.xxhash64(content).alias("a"), F.xxhash64(F.lit(1), content).alias("b")]
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           length: int = 3) -> DataFrame:
+                           least: int = 20) -> DataFrame:
     """One row per row of ``docs``: its id, the ``text`` that stays, ``n_lines``
     and ``n_removed``.
 
-    A line goes if it belongs to a run of ``length`` lines that starts earlier
-    too: in a document with a smaller id or further up in the same one.  Lines
-    end at line feeds and are compared as they are.  A null text is empty; a row
-    without an id loses nothing; rows that repeat an id and text count once.
+    A line goes if it belongs to a run of one or more lines that has at least
+    ``least`` characters, line ends included, and starts earlier too: in a document
+    with a smaller id or further up in the same one.  Lines end at line feeds and
+    are compared as they are.  A null text is empty; a row without an id loses
+    nothing; rows that repeat an id and text count once.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("mark"),
                        text.alias("text"))
     lines = docs.where("id is not null").select(
         "id", "mark", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    copies = repeated_runs(lines.select(*PLACE, *_hashes(F.col("content"))), length)
-    gone = copies.select("id", "mark", F.explode(
-        F.sequence("line", F.col("line") + (length - 1))).alias("line")) \
+    size = (F.length("content") + 1).cast("bigint").alias("size")
+    copies = repeated_runs(lines.select(*PLACE, size, *_hashes(F.col("content"))), least)
+    gone = copies.select("id", "mark", F.explode(F.sequence("line", "last")).alias("line")) \
         .groupBy("id", "mark").agg(F.collect_set("line").alias("gone"))
     rows = docs.join(gone, ["id", "mark"], "left").withColumn("lines", F.split("text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))

@@ -4,16 +4,18 @@ from feedyard.llm.repeated_lines import without_repeated_lines
 from tests.llm.corpora import documents, odd_texts, prose
 
 
-def expected(texts, length):
+def expected(texts, least):
+    """Looks up the longest run from each line on that also starts earlier."""
     lines = [(t or "").split("\n") for t in texts]
-    first = {}
+    seen, out = set(), {}
     for k, l in enumerate(lines):
-        for i in range(len(l) - length + 1):
-            first.setdefault(tuple(l[i:i + length]), (k, i))
-    out = {}
-    for k, l in enumerate(lines):
-        gone = {i + j for i in range(len(l) - length + 1)
-                if first[tuple(l[i:i + length])] < (k, i) for j in range(length)}
+        gone = set()
+        for i in range(len(l)):
+            runs = [tuple(l[i:j]) for j in range(i + 1, len(l) + 1)]
+            longest = max((r for r in runs if r in seen), key=len, default=())
+            if sum(len(x) + 1 for x in longest) >= least:
+                gone |= set(range(i, i + len(longest)))
+            seen.update(runs)
         out[k] = ("\n".join(x for i, x in enumerate(l) if i not in gone), len(l), len(gone))
     return out
 
@@ -32,13 +34,20 @@ def corpus():
 
 def test_lines_that_stay_equal_a_lookup_of_all_runs(spark):
     texts = corpus()
-    for length in (1, 3, 4):
-        rows = without_repeated_lines(documents(spark, texts), length=length).collect()
-        assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in rows} == expected(texts, length)
+    for least in (1, 20, 90):
+        rows = without_repeated_lines(documents(spark, texts), least=least).collect()
+        assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in rows} == expected(texts, least)
+
+
+def test_one_long_line_goes_and_a_short_one_stays(spark):
+    long = "All rights to this text are reserved."
+    docs = documents(spark, [long, f"new\n{long}\nYes.", "Yes.\nother", long])
+    rows = without_repeated_lines(docs).collect()
+    assert {r.doc_id: r.text for r in rows} == {0: long, 1: "new\nYes.", 2: "Yes.\nother", 3: ""}
 
 
 def test_missing_and_repeated_ids(spark):
-    text = "a\nb\nc\nd"
+    text = "a line\nb line\nc line\nd line"
     docs = spark.createDataFrame([(None, text), (1, text), (1, text), (2, text + "\ne")],
                                  "doc_id bigint, text string")
     rows = sorted((r.doc_id or 0, r.text) for r in without_repeated_lines(docs).collect())
