@@ -1,7 +1,8 @@
 """Finding secrets in texts, with a random forest that removes false positives.
 
-Any long unbroken string with a digit in it is a candidate: keys and tokens, but
-also card numbers, checksums and ids.  A forest trained on labelled findings tells
+Long unbroken strings, values assigned to a name and strings in quotes are
+candidates, whatever they hold: keys, tokens and passwords, but also card numbers,
+checksums, long words and quotations.  A forest trained on labelled findings tells
 them apart by length, by how characters change from one kind to the next, by the
 share of dictionary words inside, and by the path and words around.
 """
@@ -21,7 +22,15 @@ from pyspark.sql import functions as F
 
 from feedyard.llm.storage import stored
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+ASSIGNED = r"[:=]++>?[ \t]*+"
+# The last group of each is a candidate.  An assigned value ends at a space, and also
+# at the first separator: in "a=1&b=2" either may be meant.
+CANDIDATES = [re.compile(p) for p in (
+    r"([A-Za-z0-9+/_-]{16,})", r"([A-Za-z0-9][!#-&(-+\--9<>-_a-~]{14,}[A-Za-z0-9])",
+    r'(?<=")([^"\n]++)(?=")', r"(?<=')([^'\n]++)(?=')", r"(?<=`)([^`\n]++)(?=`)",
+    ASSIGNED + r"""(["'`])((?:\\.|(?!\1)[^\\\n])++)\1""",
+    ASSIGNED + r"""((?!["'`])\S++)""",
+    ASSIGNED + r"""["'`]?+([^\s,;&=:"'`<>(){}\[\]]++)""")]
 AROUND = 40  # characters searched for neighbouring words on either side
 PATH_SLOTS, WORD_SLOTS = 8, 32
 KINDS = np.full(128, 3)
@@ -33,12 +42,12 @@ def _found(batches: Iterator[pa.RecordBatch]):
     for batch in batches:
         rows = []
         for id_, path, text in zip(*(c.to_pylist() for c in batch.columns)):
-            for m in CANDIDATE.finditer(text or ""):
-                if any(c.isdigit() for c in m[0]):
-                    before = text[max(0, m.start() - AROUND):m.start()].split()
-                    after = text[m.end():m.end() + AROUND].split()
-                    rows.append((id_, path, m.start(), m[0], " ".join(before[-3:]),
-                                 " ".join(after[:1])))
+            spans = {m.span(m.lastindex) for p in CANDIDATES for m in p.finditer(text or "")}
+            for start, end in sorted(spans):
+                before = text[max(0, start - AROUND):start].split()
+                after = text[end:end + AROUND].split()
+                rows.append((id_, path, start, text[start:end], " ".join(before[-3:]),
+                             " ".join(after[:1])))
         columns = list(zip(*rows)) or [[]] * 6
         kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.string()]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -48,7 +57,7 @@ def _found(batches: Iterator[pa.RecordBatch]):
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                path_col: str = "source") -> DataFrame:
     """Candidates of all texts: id, path, ``start`` (character), the candidate and
-    the words ``before`` and ``after`` it.  Null texts have none."""
+    the words ``before`` and ``after`` it.  They may overlap; null texts have none."""
     rows = docs.select(F.col(id_col).cast("bigint"), F.col(path_col).cast("string"), text_col)
     return rows.mapInArrow(_found, FINDING)
 
