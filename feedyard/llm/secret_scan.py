@@ -31,6 +31,7 @@ CANDIDATES = [re.compile(p) for p in (
     ASSIGNED + r"""(["'`])((?:\\.|(?!\1)[^\\\n])++)\1""",
     ASSIGNED + r"""((?!["'`])\S++)""",
     ASSIGNED + r"""["'`]?+([^\s,;&=:"'`<>(){}\[\]]++)""")]
+WORD = r"""(?<!\S)["'(\[]*+([a-z]{3,}+)["')\].,;:!?]*+(?!\S)"""
 AROUND = 40  # characters searched for neighbouring words on either side
 PATH_SLOTS, WORD_SLOTS = 8, 32
 KINDS = np.full(128, 3)
@@ -62,9 +63,12 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return rows.mapInArrow(_found, FINDING)
 
 
-def dictionary(docs: DataFrame, text_col: str = "text", least: int = 20) -> DataFrame:
-    """Words of three or more letters a-z that at least ``least`` texts hold."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit("[a-z]{3,}"), F.lit(0)))
+def dictionary(docs: DataFrame, text_col: str = "text", share: float = 0.005) -> DataFrame:
+    """Words of three or more letters a-z that at least a ``share`` of all texts
+    hold, and no fewer than two.  Only whole words between spaces count, not the
+    letters inside keys."""
+    least = max(2, share * docs.count())
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit(WORD), F.lit(1)))
     return (docs.select(F.explode(words).alias("word")).groupBy("word").count()
                 .where(F.col("count") >= least).select("word"))
 
@@ -117,11 +121,11 @@ def train_forest(labelled: DataFrame, words: DataFrame, trees: int = 30, depth:
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
-                 text_col: str = "text", path_col: str = "source", least: int = 20) -> DataFrame:
+                 text_col: str = "text", path_col: str = "source", share: float = 0.005) -> DataFrame:
     """All candidates in ``docs`` with the forest's ``score`` and ``secret`` (score
     of 0.5 or more): false positives are the rows where it is false.  Without
     labelled findings nothing is known to be a secret and all scores are 0."""
-    words = stored(dictionary(docs, text_col, least), "secret-words")
+    words = stored(dictionary(docs, text_col, share), "secret-words")
     forest = train_forest(labelled, words)
     found = described(candidates(docs, id_col, text_col, path_col), words)
     if forest:
