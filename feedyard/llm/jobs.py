@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.llm.byte_pairs import encoded_documents
+from feedyard.llm.centroids import clustered
 from feedyard.llm.exact_duplicates import exact_duplicates
 from feedyard.llm.fingerprints import edited_likeness
 from feedyard.llm.mixing import mixed_documents
@@ -64,3 +65,11 @@ def toxicity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_line_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents without the runs of lines, of 20 characters or more, that occur earlier."""
     return without_repeated_lines(read_table(spark, sf_dir, "documents"), least=20)
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All vectors of 64 components in 40 clusters, after five rounds."""
+    found = clustered(read_table(spark, sf_dir, "embeddings"), clusters=40, rounds=5, size=64, seed=2)
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(components, 256).alias("centroid_sha256"))
