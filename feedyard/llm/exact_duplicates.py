@@ -18,13 +18,17 @@ from feedyard.llm.storage import stored
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def folded(text: Column) -> Column:
-    """The text with A-Z in lower case and all else unchanged; '' for null."""
-    text = F.coalesce(text, F.lit(""))
+def lower_a_to_z(text: Column) -> Column:
+    """The text with A-Z in lower case and all else unchanged."""
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)) \
             .otherwise(F.translate(text, UPPER, LOWER))
 
 
+def folded(text: Column) -> Column:
+    """The text by which rows are compared; '' for null."""
+    return lower_a_to_z(F.coalesce(text, F.lit("")))
+
+
 def content_digest(sha256: Column) -> Column:
     """The 128-bit key of a text's hexadecimal SHA-256 digest."""
     return F.unhex(F.left(sha256, F.lit(32)))
