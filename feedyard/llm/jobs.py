@@ -11,6 +11,7 @@ from feedyard.llm.exact_duplicates import exact_duplicates
 from feedyard.llm.fingerprints import edited_likeness
 from feedyard.llm.mixing import mixed_documents
 from feedyard.llm.near_duplicates import near_duplicates
+from feedyard.llm.packing import packed, token_pieces
 from feedyard.llm.repeated_lines import without_repeated_lines
 from feedyard.llm.repeated_passages import passage_report
 from feedyard.llm.toxicity import held_out, toxicity_model, toxicity_scores
@@ -73,3 +74,10 @@ def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     components = F.array_join(F.col("centroid").cast("array<string>"), ",")
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
                         F.sha2(components, 256).alias("centroid_sha256"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the token pieces of all documents lie in sequences of 2,048 tokens."""
+    pieces = token_pieces(read_table(spark, sf_dir, "documents"), capacity=2048)
+    return packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
+                  capacity=2048)
