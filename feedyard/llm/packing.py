@@ -14,9 +14,12 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,7 @@ from feedyard.llm.textblocks import text_blocks
 from feedyard.operators.ordering import with_position
 
 END = np.zeros(1, "<u4").tobytes()  # the token that closes each document
-KNOWN_WORDS, NEW_WORDS = 400_000, 20_000  # remembered and encoded together; they bound memory only
+KNOWN_WORDS, NEW_WORDS = 600_000, 20_000  # remembered and encoded together; they bound memory only
 PRICE_ROUNDS, PRICE_FALL, BEHIND = 120, 4.0, 0.3
 
 
@@ -151,26 +154,54 @@ def slots(plan: Sequence[tuple[tuple, int]]) -> np.ndarray:
 
 # -- the pieces -----------------------------------------------------------------------------
 
+# Latin letters with the punctuation behind them.  Normalization only lower-cases these words,
+# and no token spans the border, so the letters can go straight to the merges.
+PLAIN = "^([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?]*)$"
+PLAIN_WORDS = re.compile(PLAIN, re.MULTILINE).findall
+OTHER_WORDS = re.compile(f"^(?!{PLAIN[1:].replace('(', '(?:')}).+$", re.MULTILINE).findall
+# Python also splits at these four control characters, which are no white space in Unicode.
+SEPARATORS = re.compile("[\x1c-\x1f]").search
+WORDS = re.compile(r"[\S\x1c-\x1f]+").findall
+# Merges work on bytes written as characters: printable ones as they are, the others from U+0100 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512)))
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the words; no token spans white space."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.letters: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        cut = [text.split() for text in texts]
+        cut = [text.split() if not SEPARATORS(text) else WORDS(text) for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set().union(*cut).difference(self.known))
-        for k in range(0, len(new), NEW_WORDS):
-            part = new[k:k + NEW_WORDS]
-            coded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update(zip(part, (np.array(c.ids, "<u4").tobytes() for c in coded)))
+            self.letters.clear()
+        new = "\n".join(set().union(*cut).difference(self.known))
+        plain = PLAIN_WORDS(new)
+        self._learn(set(OTHER_WORDS(new)).union(end for _, end in plain).difference(self.known))
+        self._merge({stem.lower() for stem, _ in plain}.difference(self.letters))
+        known, letters = self.known, self.letters
+        for stem, end in plain:
+            known[stem + end] = letters[stem.lower()] + known[end]
         for words in cut:
             yield b"".join(map(self.known.__getitem__, words))
 
+    def _merge(self, words: set[str]) -> None:
+        merges = self.tokenizer.model.tokenize
+        for word in words:
+            written = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            self.letters[word] = array("I", [token.id for token in merges(written)]).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        for part in batched(words, NEW_WORDS):
+            coded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update(zip(part, (array("I", c.ids).tobytes() for c in coded)))
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
@@ -203,7 +234,8 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer_file: str | No
     cut only where they exceed ``capacity``.
 
     A null text is empty and has the closing token alone.  ``ids`` are little-endian
-    unsigned 32-bit integers.  ``tokenizer_file`` must drop white space; it defaults to
+    unsigned 32-bit integers.  ``tokenizer_file`` must hold byte-level merges of
+    lower-case words and drop white space; it defaults to
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names and is read once, where
     the job starts.
     """

@@ -70,7 +70,9 @@ def test_best_fit_fills_equal_sequences_together():
 def test_sequences_give_back_every_document(spark):
     rng = random.Random(6)
     texts = [" ".join(prose(rng, rng.randint(0, 60))) for _ in range(200)] + odd_texts()
-    texts += ["It's 2024, ISN'T it?!", "a b　c", "J̌ x́Y", texts[3], texts[3]]
+    latin = "".join(map(chr, range(33, 592)))
+    texts += [" ".join(latin), latin, " ".join(f"{c}a{c}B,.!" for c in latin)]
+    texts += ["It's 2024, ISN'T it?!", "a b　c", "J̌ x́Y", "a\x1cb\x1f c\x85d\u2028e", texts[3], texts[3]]
     placed = packed(token_pieces(documents(spark, texts), capacity=128), capacity=128).cache()
     rows = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in sequences(placed).collect()}
     assert all(len(ids) <= 128 for ids in rows.values())
