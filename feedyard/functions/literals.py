@@ -3,7 +3,7 @@
 The archive was written by a Python consumer as ``str(dict)``, so its lines
 follow Python's literal grammar (single or double quotes, backslash escapes,
 ``None``/``True``/``False``), which no JVM parser reads.  The parser runs as
-an Arrow-batched pandas UDF: each line is handed to ``json.loads`` and, if
+an Arrow UDF: each line is handed to ``json.loads`` and, if
 that fails, to ``ast.literal_eval``, both safe literal-only parsers.
 """
 
@@ -12,8 +12,9 @@ from __future__ import annotations
 import ast
 import json
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from feedyard.schemas import PROFILE_SPACED_NAMES, PROFILE_WIRE_NAMES, struct_of
 
@@ -35,7 +36,7 @@ def _is_int(value, low, high) -> bool:
     return type(value) is int and low <= value <= high
 
 
-def _literal(text: str):
+def python_literal(text: str):
     """The value of a text that is one Python literal and nothing else; a
     comment behind it makes it something else."""
     tree = ast.parse(text, mode="eval").body
@@ -59,7 +60,7 @@ def parse_profile_line(line: str | None):
         record = json.loads(text, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         try:
-            record = _literal(text)
+            record = python_literal(text)
         except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
             return None
     if not isinstance(record, dict):
@@ -81,17 +82,9 @@ def parse_profile_line(line: str | None):
     return ident, login, name, url, repos, gists, followers, following
 
 
-_COLUMNS = ["id", "login", "name", "html_url", "public_repos", "public_gists",
-            "followers", "following"]
-
-
-@F.pandas_udf(PARSED_PROFILE)
-def parse_profile_lines(lines: pd.Series) -> pd.DataFrame:
+@F.arrow_udf(PARSED_PROFILE)
+def parse_profile_lines(lines: pa.Array) -> pa.Array:
     """Struct of the parsed fields per line; a null struct for a rejected line."""
-    parsed = [parse_profile_line(v) for v in lines]
-    frame = pd.DataFrame([p if p is not None else (None,) * 8 for p in parsed],
-                         columns=_COLUMNS)
-    for col in ("id", "public_repos", "public_gists", "followers", "following"):
-        frame[col] = frame[col].astype("Int64")
-    # A rejected line has a null id; accepted lines always have one.
-    return frame
+    parsed = map(parse_profile_line, lines.to_pylist())
+    return pa.array([p and dict(zip(PARSED_PROFILE.names, p)) for p in parsed],
+                    to_arrow_type(PARSED_PROFILE))

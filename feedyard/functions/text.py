@@ -74,31 +74,25 @@ def mentions_music(text: Column) -> Column:
     return mentions_word(text, "music")
 
 
-def _decode_escapes(value: str) -> str:
+def _legacy_cut(value: str) -> str:
+    """Decode a text's backslash escapes, then cut two characters before and one behind."""
     raw = value.encode("utf-8")
-    if b"\\" not in raw:
-        return raw.decode("latin-1")
     try:
-        decoded = raw.decode("unicode_escape")
+        decoded = raw.decode("unicode_escape" if b"\\" in raw else "latin-1")
     except UnicodeDecodeError:
-        return value
-    # Escapes can name halves of a surrogate pair; one without its partner is no character.
-    return decoded.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+        decoded = value  # a malformed escape leaves the text as it was
+    # Escapes name characters by halves, and the cut counts each half.  Only then
+    # do halves join; one without its partner is no character.
+    return decoded[2:-1].encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 @F.pandas_udf(T.StringType())
-def decode_escapes(text: pd.Series) -> pd.Series:
-    """Read UTF-8 bytes one per character and decode Python backslash escapes.
-
-    A text with a malformed escape is returned unchanged.
-    """
-    return text.map(lambda v: None if v is None else _decode_escapes(v))
+def legacy_cut(text: pd.Series) -> pd.Series:
+    return text.map(lambda v: None if v is None else _legacy_cut(v))
 
 
 def legacy_clean_text(text: Column) -> Column:
-    """The original cleaning: decode escapes, cut two leading characters and
-    one trailing character ('' when three or fewer), then ``clean_text``."""
-    decoded = decode_escapes(text)
-    n = F.length(decoded)
-    cut = F.when(n <= 3, F.lit("")).otherwise(decoded.substr(F.lit(3), n - F.lit(3)))
-    return clean_text(cut)
+    """The original cleaning: decode escapes as in a Python string literal, cut two
+    leading characters and one trailing character ('' when three or fewer), then
+    ``clean_text``."""
+    return clean_text(legacy_cut(text))

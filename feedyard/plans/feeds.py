@@ -28,8 +28,7 @@ def profile_feed(spark: SparkSession, root: str, folder: str | None = None,
     # checkpoint parses them once.
     items = checkpointed(listing_items(listings))
     rows = enriched_repositories(listings, responses, items)
-    publish(spark, rows, PROFILE_WIRE_NAMES, target or TopicSource(path=f"{folder}/topic"),
-            PROFILE_TOPIC)
+    publish(rows, PROFILE_WIRE_NAMES, target or TopicSource(path=f"{folder}/topic"), PROFILE_TOPIC)
     lookup_rejects(listings, responses, items).write.mode("overwrite").parquet(f"{folder}/rejects")
     return rows
 
@@ -44,5 +43,5 @@ def post_feed(spark: SparkSession, root: str, folder: str | None = None,
     """English posts about music, flattened and published to the post topic."""
     folder = folder or job_folder(spark, "post_feed")
     rows = music_posts(raw_posts(spark, root))
-    publish(spark, rows, FEED_COLUMNS, target or TopicSource(path=f"{folder}/topic"), POST_TOPIC)
+    publish(rows, FEED_COLUMNS, target or TopicSource(path=f"{folder}/topic"), POST_TOPIC)
     return rows

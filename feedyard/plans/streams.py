@@ -52,7 +52,7 @@ def post_index_stream(spark: SparkSession, root: str, folder: str | None = None)
 
 def repo_stream_rows(stream: DataFrame) -> DataFrame:
     """Valid repository messages as inserts of a typed append-only table."""
-    decoded = decode(stream, REPO_WIRE_FIELDS)
+    decoded = decode(stream, REPO_WIRE_FIELDS, repair=False)
     return decoded.where(~F.col("corrupt")).select(
         F.lit("+I").alias("op"), "partition", "offset", "id", "name", "owner", "url",
         "description")
@@ -68,12 +68,12 @@ def repo_topic_stream(spark: SparkSession, root: str, folder: str | None = None)
 
 def merge_profiles(spark: SparkSession, source: TopicSource, folder: str) -> DataFrame:
     """Merge a profile topic into the profile table in ``folder``: the latest
-    message of an ID wins, and each message position counts once."""
+    message of an ID wins."""
     stream = decode(stream_topics(spark, source, [PROFILE_TOPIC]), PROFILE_WIRE_FIELDS)
     valid = stream.where(~F.col("corrupt") & F.col("ID").isNotNull()).select(
         *PROFILE_WIRE_NAMES, F.col("timestamp").alias("updated_at"), "partition", "offset")
     table = MergeTable(folder, "ID", ["updated_at", "partition", "offset"])
-    run_merge_stream(valid, table, F.struct("partition", "offset"))
+    run_merge_stream(valid, table)
     return table.read(spark, "messages").drop("partition", "offset")
 
 
@@ -94,13 +94,13 @@ def profile_summary_by_repos(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_posts(landings: DataFrame, folder: str) -> DataFrame:
     """Merge a file stream of landings into the post table in ``folder``: the
-    latest landing of a post wins, and the landings of each file count once."""
+    latest landing of a post wins."""
     landed = landings.select(
         "id_str", "created_at", "full_text", "lang", "retweet_count", "favorite_count",
-        F.col("user.id").alias("user_id"), "fetched_at", F.col("_metadata.file_path").alias("file"))
+        F.col("user.id").alias("user_id"), "fetched_at")
     table = MergeTable(folder, "id_str", POST_ORDER)
-    run_merge_stream(landed, table, F.col("file"))
-    return table.read(landings.sparkSession, "landings").drop("file")
+    run_merge_stream(landed, table)
+    return table.read(landings.sparkSession, "landings")
 
 
 def post_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

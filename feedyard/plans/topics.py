@@ -65,7 +65,8 @@ def corrupt_message_report(spark: SparkSession, root: str) -> DataFrame:
     msgs = all_messages(spark, root)
     declared = {PROFILE_TOPIC: PROFILE_WIRE_FIELDS, POST_TOPIC: POST_WIRE_FIELDS,
                 REPO_TOPIC: REPO_WIRE_FIELDS}
-    parts = [decode(msgs.where(F.col("topic") == t), fields) for t, fields in declared.items()]
+    parts = [decode(msgs.where(F.col("topic") == t), fields, repair=t != REPO_TOPIC)
+             for t, fields in declared.items()]
     parts.append(decode(msgs.where(~F.col("topic").isin(ALL_TOPICS)), []))
     flags = [part.select("topic", "value", "corrupt") for part in parts]
     empty = F.col("value").isNull() | (F.length("value") == 0)

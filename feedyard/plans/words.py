@@ -23,7 +23,7 @@ from feedyard.schemas import POST_TOPIC, POST_WIRE_FIELDS, PROFILE_TOPIC, PROFIL
 from feedyard.session import job_folder
 from feedyard.sources.topics import TopicSource, decode
 from feedyard.streaming.word_count import (counted_words, read_changelog, read_counts,
-                                           run_counts, run_word_count)
+                                           run_changelog, run_counts, run_word_count)
 
 
 def kept_post_words(spark: SparkSession, root: str, extra: list[str] = ()) -> DataFrame:
@@ -64,18 +64,13 @@ def word_count_legacy(spark: SparkSession, root: str, folder: str | None = None)
 
 
 def word_count_changelog(spark: SparkSession, root: str, folder: str | None = None,
-                         segments: int = 4) -> DataFrame:
-    """The running word count as a changelog: '+I' for a word's first count,
-    then a '-U' (old) and '+U' (new) pair for each later change, per batch.
-
-    The landed topic is replayed in ``segments`` files in offset order, one per
-    batch, as it would have arrived."""
+                         source: TopicSource | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """The running word count as a changelog: '+I' for a word's first count, then a '-U'
+    (old) and '+U' (new) pair for each later change, per batch."""
     folder = folder or job_folder(spark, "word_count_changelog")
-    landed = topic_batch(spark, root, [POST_TOPIC])
-    landed.repartitionByRange(segments, "offset").write.mode("overwrite").parquet(f"{folder}/topic")
-    run_word_count(spark, TopicSource(path=f"{folder}/topic"), POST_TOPIC, POST_WIRE_FIELDS, "tweet",
-                   clean_text, stop_words(spark, root), folder, "word-count",
-                   max_files_per_trigger=1)
+    run_changelog(spark, source or topic_source(root), POST_TOPIC, POST_WIRE_FIELDS, "tweet", clean_text,
+                  stop_words(spark, root), folder, max_files_per_trigger)
     return read_changelog(spark, folder)
 
 

@@ -1,27 +1,21 @@
-"""Keyed tables that absorb batches of changes.
+"""Keyed tables kept as plain Parquet changes.
 
-A batch adds two small sets of files: the latest row of each key it touched, and
-how many input rows each key had in each portion of the input (a file, or a
-message position).  The table is what these sets add up to: per key the row that
-comes last in the table's order, and every portion counted once.  So batches may
-come in any order and size, and absorbing the same input again changes nothing.
-
-Now and then all sets are folded into one, and readers start from there.
+A batch of a stream adds one set of files: the latest row of each key that it
+touched, with the number of rows it had.  A replayed batch replaces its own set.  The
+table is the latest row of each key over all sets, so batches of any order and size
+give the same rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.operators.keyed import latest_by_key
 
-FOLD_EVERY = 20
-
 
 @dataclass(frozen=True)
 class MergeTable:
@@ -31,38 +25,14 @@ class MergeTable:
     key: str
     order: Sequence[str]
 
-    def absorb(self, rows: DataFrame, portion: Column, batch_id: int) -> None:
-        """Add the changes of one batch; a replayed batch replaces its own."""
-        rows = rows.withColumn("_portion", portion)
-        self._write("rows", latest_by_key(rows.drop("_portion"), [self.key], self.order), batch_id)
-        self._write("counts", rows.groupBy(self.key, "_portion").agg(F.count("*").alias("n")),
-                    batch_id)
-        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
-            after, spark = batch_id + 1, rows.sparkSession
-            for kind, sets in (("rows", self._rows(spark, after)), ("counts", self._counts(spark, after))):
-                sets.write.mode("overwrite").parquet(f"{self.folder}/{kind}/from={after}/batch=-1")
+    def absorb(self, rows: DataFrame, batch_id: int) -> None:
+        latest_by_key(rows, [self.key], self.order, "_rows").write.mode("overwrite") \
+            .parquet(f"{self.folder}/changes/batch={batch_id}")
 
     def read(self, spark: SparkSession, count_col: str) -> DataFrame:
         """The current rows, with the number of input rows of each key."""
-        counts = self._counts(spark).groupBy(self.key).agg(F.sum("n").alias(count_col))
-        return self._rows(spark).join(counts, self.key)
-
-    def _write(self, kind: str, changes: DataFrame, batch_id: int) -> None:
-        start = batch_id - batch_id % FOLD_EVERY
-        changes.write.mode("overwrite").parquet(f"{self.folder}/{kind}/from={start}/batch={batch_id}")
-
-    def _sets(self, spark: SparkSession, kind: str, below: float) -> DataFrame:
-        """The sets written since the last complete fold, that one included."""
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{kind}")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        starts = sorted(int(s.getPath().getName()[5:]) for s in fs.listStatus(path))
-        starts = [n for n in starts if n < below]
-        done = [n for n in starts if n == 0 or fs.exists(path.suffix(f"/from={n}/batch=-1/_SUCCESS"))]
-        used = [f"{self.folder}/{kind}/from={n}" for n in starts if n >= done[-1]]
-        return spark.read.parquet(*used).drop("batch")
-
-    def _rows(self, spark: SparkSession, below: float = math.inf) -> DataFrame:
-        return latest_by_key(self._sets(spark, "rows", below), [self.key], self.order)
-
-    def _counts(self, spark: SparkSession, below: float = math.inf) -> DataFrame:
-        return self._sets(spark, "counts", below).groupBy(self.key, "_portion").agg(F.max("n").alias("n"))
+        changes = spark.read.parquet(f"{self.folder}/changes").drop("batch")
+        kept = [c for c in changes.columns if c not in (self.key, "_rows")]
+        latest = F.max_by(F.struct(*kept), F.struct(*self.order)).alias("row")
+        return changes.groupBy(self.key).agg(latest, F.sum("_rows").alias(count_col)) \
+                      .select(self.key, "row.*", count_col)

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.schemas import TOPIC_ROW
 from feedyard.sources.topics import TopicSource
 
 
@@ -17,55 +16,16 @@ def json_messages(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     return df.select(F.to_json(record, {"ignoreNullFields": "false"}).alias("value"))
 
 
-def publish(spark: SparkSession, df: DataFrame, fields: Sequence[str], source: TopicSource,
-            topic: str, partitions: int = 8) -> None:
+def publish(df: DataFrame, fields: Sequence[str], source: TopicSource, topic: str) -> None:
     """Publish each row of ``df`` as one keyless JSON message.
 
-    To Kafka the messages go through the Kafka writer, which assigns
-    partitions and offsets.  To an offline topic folder each task deals its
-    messages out to the ``partitions`` in turn, whatever they hold, and numbers
-    them after the partition's current end offset and the earlier tasks' share.
-    They are appended as new Parquet files that file streams pick up.
+    Kafka gives the messages their partitions and offsets.  A topic folder has none: the
+    messages are appended to it as Parquet files, which file streams pick up.
     """
-    messages = json_messages(df, fields)
+    messages = json_messages(df, fields).select(F.col("value").cast("binary").alias("value"),
+                                                F.lit(topic).alias("topic"))
     if source.bootstrap_servers:
-        writer = (messages.select(F.col("value").cast("binary").alias("value"))
-                  .write.format("kafka")
-                  .option("kafka.bootstrap.servers", source.bootstrap_servers)
-                  .option("topic", topic))
-        for key, value in source.kafka_options.items():
-            writer = writer.option(key, value)
-        writer.save()
-        return
-    # A checkpoint fixes which task holds which message.
-    dealt = messages.withColumn("_id", F.monotonically_increasing_id()).checkpoint().select(
-        "value", F.shiftright("_id", 33).alias("_task"),
-        F.col("_id").bitwiseAND((1 << 33) - 1).alias("_n"))
-    dealt = dealt.withColumn("partition", F.pmod(F.col("_n") + F.col("_task"), F.lit(partitions))
-                             .cast("int"))
-    before = Window.partitionBy("partition").orderBy("_task").rowsBetween(
-        Window.unboundedPreceding, -1)
-    shares = dealt.groupBy("partition", "_task").agg(F.count("*").alias("_share")).select(
-        "partition", "_task", F.coalesce(F.sum("_share").over(before), F.lit(0)).alias("_before"))
-    numbered = dealt.join(shares, ["partition", "_task"])
-    ends = _end_offsets(spark, source.path, topic)
-    if ends is not None:
-        numbered = numbered.join(ends, "partition", "left")
-    start = F.lit(0) if ends is None else F.coalesce(F.col("_end") + 1, F.lit(0))
-    rows = numbered.select(
-        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-        F.lit(topic).alias("topic"), "partition",
-        (start + F.col("_before") + F.floor(F.col("_n") / partitions)).cast("bigint")
-        .alias("offset"),
-        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
-    rows.select(*[f.name for f in TOPIC_ROW.fields]).write.mode("append").parquet(source.path)
-
-
-def _end_offsets(spark: SparkSession, path: str, topic: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    existing = spark.read.schema(TOPIC_ROW).parquet(path).where(F.col("topic") == topic)
-    return existing.groupBy("partition").agg(F.max("offset").alias("_end"))
+        writer = messages.write.format("kafka").option("kafka.bootstrap.servers", source.bootstrap_servers)
+        writer.options(**source.kafka_options).save()
+    else:
+        messages.withColumn("timestamp", F.current_timestamp()).write.mode("append").parquet(source.path)

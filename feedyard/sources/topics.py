@@ -92,16 +92,18 @@ def stream_topics(spark: SparkSession, source: TopicSource, topics: list[str],
     return stream
 
 
-def decode(messages: DataFrame, fields, strict: bool = True) -> DataFrame:
+def decode(messages: DataFrame, fields, strict: bool = True, repair: bool = True) -> DataFrame:
     """Typed record columns plus ``corrupt`` for each message.
 
-    The value is read as UTF-8 (invalid bytes become U+FFFD) and must be
-    exactly one strict JSON object; fields match by exact name and convert
+    The value is read as UTF-8 and must be exactly one strict JSON object.  Invalid
+    bytes become U+FFFD or, without ``repair``, make the message corrupt; fields match by exact name and convert
     by ``typed_field`` rules.  Corrupt messages keep all fields null.  The
     message columns topic, partition, offset, timestamp and value stay.
     """
+    value = F.col("value")
+    text = utf8_text(value) if repair else F.try_validate_utf8(value.cast("string"))
     staged = messages.select("topic", "partition", "offset", "timestamp", "value",
-                             json_object(strict_json(utf8_text(F.col("value")))).alias("_obj"))
+                             json_object(strict_json(text)).alias("_obj"))
     keep = ["topic", "partition", "offset", "timestamp", "value"]
     out = decode_object(staged, "_obj", fields, keep, strict=strict)
     return out.withColumn("corrupt", ~F.col("valid")).drop("valid")

@@ -7,7 +7,7 @@ readers return what the sinks hold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.json import utf8_text
@@ -18,6 +18,7 @@ from feedyard.sinks.index import current_documents, index_documents, write_batch
 from feedyard.sinks.merge import MergeTable
 from feedyard.sources.topics import TopicSource, decode, stream_topics
 from feedyard.streaming.runner import run_available
+from feedyard.streaming.state import first_landings
 from feedyard.tables import stream_parquet
 
 
@@ -79,34 +80,20 @@ def read_appended(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/rows")
 
 
-def run_merge_stream(stream: DataFrame, table: MergeTable, portion: Column) -> None:
-    """Merge each micro-batch of ``stream`` into ``table``; ``portion`` names the
-    part of the input that a row belongs to."""
-    run_available(
-        stream.writeStream.foreachBatch(lambda batch, n: table.absorb(batch, portion, n)),
-        f"{table.folder}/checkpoints")
+def run_merge_stream(stream: DataFrame, table: MergeTable) -> None:
+    """Merge each micro-batch of ``stream`` into ``table``."""
+    run_available(stream.writeStream.foreachBatch(table.absorb), f"{table.folder}/checkpoints")
 
 
 def run_first_landing_stream(spark: SparkSession, path: str, schema, key: str, order: str,
                              folder: str, max_files_per_trigger: int | None = None) -> None:
-    """Pass on the first landing (smallest ``order``) of each ``key``.
-
-    The sink is the memory of what was passed on: a batch adds the keys that it
-    lacks.  Only a landing that is earlier than the one passed on before, which
-    happens when files arrive out of order, is added as a correction.
-    """
-    stream = stream_parquet(spark, path, schema, max_files_per_trigger)
+    """Pass on the first landing (smallest ``order``) of each ``key``; see ``first_landings``."""
+    passed = first_landings(stream_parquet(spark, path, schema, max_files_per_trigger), key, order)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = first_by_key(batch, [key], [order])
-        if batch_id:
-            seen = spark.read.parquet(f"{folder}/out").where(F.col("batch") < batch_id) \
-                .groupBy(key).agg(F.min(order).alias("_seen"))
-            first = first.join(seen, key, "left").where(
-                F.col("_seen").isNull() | (F.col(order) < F.col("_seen"))).drop("_seen")
-        first.write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
-
-    run_available(stream.writeStream.foreachBatch(write), f"{folder}/checkpoints/first")
+        batch.write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
+
+    run_available(passed.writeStream.outputMode("update").foreachBatch(write), f"{folder}/checkpoints/first")
 
 
 def read_first_landings(spark: SparkSession, folder: str, key: str, order: str) -> DataFrame:

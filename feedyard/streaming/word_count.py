@@ -11,15 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from feedyard.schemas import struct_of
 
 from feedyard.functions.text import words
 from feedyard.operators.stopwords import explode_kept_words
-from feedyard.sinks.index import current_documents, index_documents, read_documents, write_batch
+from feedyard.sinks.index import current_documents, index_documents, write_batch
 from feedyard.sources.topics import TopicSource, decode, quarantine_rows, stream_topics
-from feedyard.streaming.runner import run_all_available
+from feedyard.streaming.runner import run_all_available, run_available
+from feedyard.streaming.state import count_changes
 
 COUNT_DOC = struct_of([("word", "string"), ("number", "bigint")])
 
@@ -72,25 +73,27 @@ def read_counts(spark: SparkSession, folder: str) -> DataFrame:
     return current_documents(spark, f"{folder}/index", COUNT_DOC).select("word", "number")
 
 
-def read_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    """The count index's history as a changelog.
+def run_changelog(spark: SparkSession, source: TopicSource, topic: str, fields, text_col: str,
+                  clean: Callable[[Column], Column], stop_words: DataFrame, folder: str,
+                  max_files_per_trigger: int | None = None) -> None:
+    """Write the changes of the running word counts, batch by batch, to ``folder``/changes.
 
-    For every batch and changed word: '+I' with the first count, or a '-U'
-    row with the previous count followed by '+U' with the new one.
+    Calling again with the same folder continues the counts and repeats no change.
     """
-    docs = read_documents(spark, f"{folder}/index", COUNT_DOC).select(
-        "batch", F.col("_source.word").alias("word"), F.col("_source.number").alias("number"))
-    w = Window.partitionBy("word").orderBy("batch")
-    with_prev = docs.withColumn("previous", F.lag("number").over(w))
-    changes = with_prev.select(
-        "batch", "word",
-        F.when(F.col("previous").isNull(),
-               F.array(F.struct(F.lit(1).alias("seq"), F.lit("+I").alias("op"),
-                                F.col("number").alias("number"))))
-         .otherwise(F.array(
-             F.struct(F.lit(1).alias("seq"), F.lit("-U").alias("op"),
-                      F.col("previous").alias("number")),
-             F.struct(F.lit(2).alias("seq"), F.lit("+U").alias("op"),
-                      F.col("number").alias("number")))).alias("rows"))
-    return changes.select("batch", "word", F.inline("rows")).select(
+    decoded = decode(stream_topics(spark, source, [topic],
+                                   max_files_per_trigger=max_files_per_trigger), fields)
+    changes = count_changes(counted_words(decoded, text_col, clean, stop_words))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/changes/batch={batch_id}")
+
+    run_available(changes.writeStream.outputMode("update").foreachBatch(write),
+                  f"{folder}/checkpoints/changes")
+
+
+def read_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """All changes: per batch and word '+I' with its first count, or '-U' with the old
+    count (``seq`` 1) and '+U' with the new one (``seq`` 2)."""
+    schema = "word string, seq int, op string, number bigint, batch bigint"
+    return spark.read.schema(schema).parquet(f"{folder}/changes").select(
         "batch", "word", "seq", "op", "number")

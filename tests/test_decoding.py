@@ -14,7 +14,8 @@ from feedyard.plans import topics, warehouse
 from feedyard.schemas import PROFILE_SPACED_NAMES, TOPIC_ROW, WAREHOUSE_COLUMNS, WAREHOUSE_NAMES, ddl
 from feedyard.sinks.topic import publish
 from feedyard.sinks.warehouse import read_csv, write_csv
-from feedyard.sources.topics import TopicSource
+from feedyard.sources.topics import TopicSource, decode, stream_topics
+from feedyard.streaming.jobs import run_append_stream
 
 
 def test_a_line_end_is_not_part_of_a_number(spark):
@@ -87,16 +88,36 @@ def test_csv_files_hold_exactly_the_formatted_lines(spark, folder):
     assert [r.line for r in warehouse.profile_csv_lines(back).collect()] == lines
 
 
-def test_published_messages_are_spread_evenly(spark, folder):
-    """One message that repeats 900 times doesn't fill one partition."""
-    same = spark.range(900).select(F.lit("owner").alias("a"))
-    other = spark.range(100).select(F.col("id").cast("string").alias("a"))
+def test_published_messages_can_be_streamed_again(spark, folder):
+    rows = spark.createDataFrame([("é", 1), (None, 2)], "a string, b int")
     source = TopicSource(path=f"{folder}/topic")
     for _ in range(2):
-        publish(spark, same.union(other).repartition(5), ["a"], source, "t", partitions=4)
-    sent = spark.read.parquet(f"{folder}/topic")
-    stats = sent.groupBy("partition").agg(F.count("*"), F.count_distinct("offset"), F.min("offset"),
-                                          F.max("offset")).collect()
-    assert len(stats) == 4
-    for _, count, offsets, low, high in stats:
-        assert count == offsets == high + 1 and low == 0 and abs(count - 500) <= 20
+        publish(rows, ["a", "b"], source, "t")
+    run_append_stream(stream_topics(spark, source, ["t"]), f"{folder}/job")
+    sent = spark.read.parquet(f"{folder}/job/rows").collect()
+    assert sorted(bytes(r.value).decode() for r in sent) == ['{"a":"é","b":1}'] * 2 + ['{"a":null,"b":2}'] * 2
+    assert {r.key for r in sent} == {None}
+
+
+def test_large_ids_survive_beside_rejected_lines(spark):
+    line = ("{'ID': %d, 'Login': 'a', 'Name': None, 'HTML URL': 'u', 'Public Repos': 1, "
+            "'Public Gists': 2, 'Followers': 3, 'Following': 4}")
+    ids = [2 ** 63 - 1, 9007199254740993, -(2 ** 63)]
+    lines = spark.createDataFrame([(line % i,) for i in ids] + [("junk",), (None,), (line % 2 ** 63,)], "line string")
+    rows = warehouse.parsed_lines(lines.coalesce(1)).where("accepted").collect()
+    assert sorted(r.id for r in rows) == sorted(ids)
+
+
+def test_only_some_topics_repair_invalid_bytes(spark):
+    rows = [(b'{"name": "a\xff"}', 0), (b'{"name": "b"}', 1)]
+    messages = spark.createDataFrame(rows, "value binary, offset bigint").selectExpr(
+        "*", "'t' as topic", "0 as partition", "current_timestamp() as timestamp")
+    found = {r.offset: (r.name, r.corrupt) for r in decode(messages, [("name", "string")]).collect()}
+    assert found == {0: ("a\ufffd", False), 1: ("b", False)}
+    found = decode(messages, [("name", "string")], repair=False).collect()
+    assert {r.offset: (r.name, r.corrupt) for r in found} == {0: (None, True), 1: ("b", False)}
+
+
+def test_the_legacy_cut_counts_halves_of_characters(spark):
+    df = spark.createDataFrame([("\\ud83d\\ude00abcdef",)], "x string")  # as written, with backslashes
+    assert df.select(legacy_clean_text(F.col("x"))).first()[0] == "abcde"

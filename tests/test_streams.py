@@ -7,10 +7,10 @@ from feedyard.functions.text import clean_text
 from feedyard.plans import streams, topics, words
 from feedyard.plans.posts import post_upsert_batch
 from feedyard.schemas import POST_TOPIC, POST_WIRE_FIELDS, PROFILE_TOPIC, PROFILE_WIRE_FIELDS
-from feedyard.sinks.merge import FOLD_EVERY, MergeTable
+from feedyard.sinks.merge import MergeTable
 from feedyard.sources.topics import TopicSource, decode, stream_topics
 from feedyard.streaming import jobs
-from feedyard.streaming.word_count import read_changelog, read_counts, run_word_count
+from feedyard.streaming.word_count import read_counts, run_word_count
 from feedyard.tables import read_table, table_path
 from tests.conftest import data_dir
 
@@ -44,12 +44,24 @@ def test_word_count_across_restarts(spark, folder):
     got = {r["word"]: r["number"] for r in read_counts(spark, f"{folder}/job").collect()}
     expected = {r["word"]: r["number"] for r in words.word_count_batch(spark, root).collect()}
     assert got == expected
-    changes = read_changelog(spark, f"{folder}/job")
-    final = changes.groupBy("word").agg(F.max_by("number", F.struct("batch", "seq")).alias("n"))
-    assert {r["word"]: r["n"] for r in final.collect()} == expected
-    inserts = changes.where("op = '+I'").groupBy("word").count().where("count > 1").count()
-    assert inserts == 0
-    assert changes.where("op = '-U'").count() == changes.where("op = '+U'").count()
+
+
+def test_changelog_across_restarts(spark, folder):
+    """Each change starts from the count that the one before it left, over all batches."""
+    root = data_dir(ROOT)
+    path = _run_in_pieces(spark, root, folder, lambda path: words.word_count_changelog(
+        spark, root, f"{folder}/job", TopicSource(path=path)))
+    changes = words.word_count_changelog(spark, root, f"{folder}/job", TopicSource(path=path))
+    history = {}
+    for r in sorted(changes.collect(), key=lambda r: (r.batch, r.seq)):
+        history.setdefault(r.word, []).append((r.op, r.number))
+    for steps in history.values():
+        assert [op for op, _ in steps] == ["+I"] + ["-U", "+U"] * (len(steps) // 2)
+        assert all(old == before for (_, before), (_, old) in zip(steps[::2], steps[1::2]))
+        assert all(new > old for (_, old), (_, new) in zip(steps[1::2], steps[2::2]))
+    assert any(len(steps) > 1 for steps in history.values())
+    expected = {r["word"]: r["number"] for r in words.word_count_batch(spark, root).collect()}
+    assert {word: steps[-1][1] for word, steps in history.items()} == expected
 
 
 def test_index_and_archive_streams_across_restarts(spark, folder):
@@ -123,18 +135,13 @@ def test_later_landings_never_reach_the_sink(spark, folder):
         raw.select("id_str").distinct().count()
 
 
-def test_merging_the_same_input_again_changes_nothing(spark, folder):
-    rows = spark.createDataFrame([("a", 1, "f1"), ("a", 2, "f1"), ("b", 1, "f2"), ("a", 0, "f3")],
-                                 "k string, seq int, file string")
+def test_merging_in_any_order_and_again(spark, folder):
+    rows = spark.createDataFrame([("a", 1, 0), ("a", 2, 0), ("b", 1, 1), ("a", 0, 2)], "k string, seq int, n int")
     table = MergeTable(folder, "k", ["seq"])
-    expected = {("a", 2, 3), ("b", 1, 1)}
-    for batch in range(2 * FOLD_EVERY + 3):  # past two folds, each file many times over
-        part = rows.where(F.col("file") == f"f{batch % 3 + 1}")
-        table.absorb(part, F.col("file"), batch)
-        if batch in (2, FOLD_EVERY - 1, FOLD_EVERY, 2 * FOLD_EVERY + 2):
-            assert {(r.k, r.seq, r.n) for r in table.read(spark, "n").collect()} == expected
-    table.absorb(part, F.col("file"), batch)  # a replay of the last batch
-    assert {(r.k, r.seq, r.n) for r in table.read(spark, "n").collect()} == expected
+    for batch in (1, 2, 0, 2, 1):  # two batches are replayed
+        table.absorb(rows.where(F.col("n") == batch).drop("n"), batch)
+    assert {tuple(r) for r in table.read(spark, "rows").select("k", "seq", "rows").collect()} == \
+        {("a", 2, 3), ("b", 1, 1)}
 
 
 def test_windowed_words_over_several_batches(spark, folder):
