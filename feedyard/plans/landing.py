@@ -8,6 +8,8 @@ adaptive skew handling instead of landing in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,20 +36,21 @@ def owner_key(url) -> "F.Column":
     return F.substring_index(url, "/", -1)
 
 
-def listing_items(listings: DataFrame) -> DataFrame:
-    """One row per object item of each successful listing response.
+def listing_items(listings: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:
+    """One row per object item of each successful listing response, with the
+    columns ``keep`` of the response.
 
     Bodies must be exactly one JSON array; failed statuses, null, empty,
     cut-off and non-array bodies give no rows.
     """
     ok = listings.where(F.col("status") == 200)
-    arrays = ok.select("seq", F.try_variant_get(strict_json(F.col("body")), "$",
+    arrays = ok.select(*keep, F.try_variant_get(strict_json(F.col("body")), "$",
                                                 "array<variant>").alias("_items"))
-    items = arrays.select("seq", F.posexplode("_items").alias("pos", "_item")) \
+    items = arrays.select(*keep, F.posexplode("_items").alias("pos", "_item")) \
                   .where(json_object(F.col("_item")).isNotNull())
     owner_url = path_value(F.col("_item"), "$.owner.url", "string")
     return items.select(
-        "seq", F.col("pos").cast("int").alias("pos"),
+        *keep, F.col("pos").cast("int").alias("pos"),
         path_value(F.col("_item"), "$.id", "bigint").alias("repo_id"),
         path_value(F.col("_item"), "$.name", "string").alias("name"),
         path_value(F.col("_item"), "$.full_name", "string").alias("full_name"),
@@ -74,6 +77,14 @@ def profile_fields(parsed_body) -> list:
             for api, (wire, kind) in zip(PROFILE_API_NAMES, PROFILE_WIRE_FIELDS)]
 
 
+def accepted_lookups(responses: DataFrame) -> DataFrame:
+    """Every accepted lookup: login, fetched_at, seq and ``profile``, its eight fields."""
+    parsed = responses.where("status = 200").select("login", "fetched_at", "seq",
+                                                    strict_json(F.col("body")).alias("_body"))
+    return parsed.where(F.size(json_object(F.col("_body"))) >= 1).select(
+        "login", "fetched_at", "seq", F.struct(*profile_fields(F.col("_body"))).alias("profile"))
+
+
 def enriched_repositories(listings: DataFrame, responses: DataFrame,
                           items: DataFrame | None = None) -> DataFrame:
     """One owner-profile row per repository whose owner lookup is accepted.

@@ -88,7 +88,7 @@ def run_merge_stream(stream: DataFrame, table: MergeTable) -> None:
 def run_first_landing_stream(spark: SparkSession, path: str, schema, key: str, order: str,
                              folder: str, max_files_per_trigger: int | None = None) -> None:
     """Pass on the first landing (smallest ``order``) of each ``key``; see ``first_landings``."""
-    passed = first_landings(stream_parquet(spark, path, schema, max_files_per_trigger), key, order)
+    passed = first_landings(stream_parquet(spark, path, schema, max_files_per_trigger), key, [order])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
