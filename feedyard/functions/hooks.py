@@ -56,3 +56,12 @@ def filter_with_resource(load: Callable[[], object],
         for values in batches:
             yield pa.array([bool(keep(resource, v)) for v in values.to_pylist()], pa.bool_())
     return predicate
+
+
+def table_function(fn: Callable[..., Iterable[tuple]], schema: str):
+    """A function for SQL's ``LATERAL`` that gives the zero or more rows ``fn`` makes of its
+    arguments; register it with ``spark.udtf.register``."""
+    class Rows:
+        def eval(self, *values):
+            yield from fn(*values)
+    return F.udtf(Rows, returnType=schema)

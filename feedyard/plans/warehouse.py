@@ -123,14 +123,14 @@ def archive_to_warehouse(spark: SparkSession, root: str, folder: str | None = No
     accepted = accepted_lines(parsed_archive(spark, root), f"{folder}/quarantine")
     records = distinct_records(accepted)
     write_csv(records, PROFILE_SPACED_NAMES, f"{folder}/csv")
-    name = create_profile_table(spark, database, table or _table_name(folder),
+    name = create_profile_table(spark, database, table or default_table_name(folder),
                                 f"{folder}/table")
     load_profiles(records, name, overwrite=True)
     write_cells(archive_cells(accepted), f"{folder}/cells")
     return spark.table(name)
 
 
-def _table_name(folder: str) -> str:
+def default_table_name(folder: str) -> str:
     return "profiles_" + folder.rstrip("/").rsplit("/", 1)[-1][:12]
 
 
@@ -175,7 +175,7 @@ def warehouse_load(spark: SparkSession, root: str, folder: str | None = None,
     """Create the warehouse database and profile table if missing and append
     every export file's rows to it as delimited text; returns the table's content."""
     folder = folder or job_folder(spark, "warehouse_load")
-    name = create_profile_table(spark, database, table or _table_name(folder), f"{folder}/table",
+    name = create_profile_table(spark, database, table or default_table_name(folder), f"{folder}/table",
                                 delimited=True)
     load_profiles(export_scan(spark, root), name)
     return spark.table(name)
@@ -206,7 +206,7 @@ def text_files_to_warehouse(spark: SparkSession, archives: str, exports: str, fo
     counted = kinds[0].union(kinds[1]).toDF(*WAREHOUSE_NAMES, "a", "e").groupBy(*WAREHOUSE_NAMES) \
         .agg(F.sum("a").alias("archive_lines"), F.sum("e").alias("export_lines"))
     counted = checkpointed(counted)
-    name = create_profile_table(spark, database, table or _table_name(folder), f"{folder}/table")
+    name = create_profile_table(spark, database, table or default_table_name(folder), f"{folder}/table")
     load_profiles(counted, name, overwrite=True)
     return counted
 

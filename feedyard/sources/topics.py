@@ -35,10 +35,11 @@ class TopicSource:
             raise ValueError("give exactly one of path or bootstrap_servers")
 
 
-def _kafka_reader(reader, source: TopicSource, topics: list[str], start: str):
+def _kafka_reader(reader, source: TopicSource, topics: list[str] | None, start: str):
+    chosen = ("subscribePattern", ".*") if topics is None else ("subscribe", ",".join(topics))
     reader = (reader.format("kafka")
               .option("kafka.bootstrap.servers", source.bootstrap_servers)
-              .option("subscribe", ",".join(topics))
+              .option(*chosen)
               .option("startingOffsets", start))
     for key, value in source.kafka_options.items():
         reader = reader.option(key, value)
@@ -66,10 +67,10 @@ def _end_offsets(spark: SparkSession, source: TopicSource, topics: list[str],
     return spark.read.parquet(marker)
 
 
-def stream_topics(spark: SparkSession, source: TopicSource, topics: list[str],
+def stream_topics(spark: SparkSession, source: TopicSource, topics: list[str] | None,
                   start: str = "earliest", marker: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of ``topics``.
+    """Streaming read of ``topics``, or of all topics for None.
 
     ``start`` is 'earliest' or 'latest'.  Offline, 'latest' records each
     partition's end offset under ``marker`` (keep it beside the checkpoint)
@@ -81,7 +82,8 @@ def stream_topics(spark: SparkSession, source: TopicSource, topics: list[str],
     if source.bootstrap_servers:
         return _kafka_reader(spark.readStream, source, topics, start)
     stream = stream_parquet(spark, source.path, TOPIC_ROW, max_files_per_trigger)
-    stream = stream.where(F.col("topic").isin(topics))
+    if topics is not None:
+        stream = stream.where(F.col("topic").isin(topics))
     if start == "latest":
         if marker is None:
             raise ValueError("an offline 'latest' start needs a marker folder")
