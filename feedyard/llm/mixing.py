@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.llm.storage import stored
+from feedyard.llm.storage import stored, unused_name
 from feedyard.operators.ordering import with_position
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -87,7 +87,8 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
     rates = stored(mixing_targets(stored(cyclic_weights(sizes, cycle), "mix-weights"),
                                   share, most), "mix-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rates = rates.select(F.col("source").alias("_of"), rate.alias("_rate"))
-    taken = F.array_repeat(F.lit(0), copies(F.col("_rate"), F.col(id_col), seed))
-    return (docs.join(rates, F.col(source_col).eqNullSafe(F.col("_of")))
-                .withColumn("_copy", F.explode(taken)).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    of, per_row, copy = (unused_name(docs, name) for name in ("of", "rate", "copy"))
+    rates = rates.select(F.col("source").alias(of), rate.alias(per_row))
+    taken = F.array_repeat(F.lit(0), copies(F.col(per_row), F.col(id_col), seed))
+    return (docs.join(rates, F.col(source_col).eqNullSafe(F.col(of)))
+                .withColumn(copy, F.explode(taken)).select(*[F.col(f"`{c}`") for c in docs.columns]))

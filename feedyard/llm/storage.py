@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame
 from feedyard.session import job_folder
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with more underscores if ``df`` has such a column."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written below the shared folder and read back from there.
 

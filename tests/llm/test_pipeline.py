@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedyard.llm.byte_pairs import read_ranks, token_table
@@ -29,3 +30,15 @@ def test_whole_run(spark):
         ids = np.frombuffer(row.ids, "<u4").tolist()
         assert len(ids) == row.n_tokens
         assert b"".join(tokens[i] for i in ids).decode() == texts[row.doc_id]
+
+
+def test_clashing_and_dotted_columns_pass_through(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    names = ["copy", "of", "rate", "toxicity", "_copy", "_of", "_rate", "_toxicity", "Score", "a.b", "key", "row"]
+    docs = read_table(spark, folder, "documents")
+    docs = docs.select("*", *[F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs, columns = stage(spark, docs, folder), docs.columns
+        assert docs.columns == columns
+    rows = docs.collect()
+    assert rows and all(r[n] == f"{n} {r.doc_id}" for r in rows for n in names)
