@@ -12,7 +12,7 @@ from feedyard.llm.byte_pairs import encoded_documents
 from feedyard.llm.exact_duplicates import distinct_texts
 from feedyard.llm.mixing import mixture
 from feedyard.llm.near_duplicates import near_duplicates
-from feedyard.llm.storage import stored
+from feedyard.llm.storage import stored, unused_name
 from feedyard.llm.toxicity import toxicity_model, toxicity_scores
 from feedyard.tables import read_table
 
@@ -20,8 +20,8 @@ from feedyard.tables import read_table
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = toxicity_model(docs, read_table(spark, sf_dir, "labels"))
-    scored = toxicity_scores(docs, model, score_col="_toxicity")
-    return scored.where("_toxicity < 0.5").drop("_toxicity")
+    score = unused_name(docs, "toxicity")
+    return toxicity_scores(docs, model, score_col=score).where(F.col(score) < 0.5).drop(score)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Keep one document of each group of near copies."""
     groups = near_duplicates(docs)
     gone = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept")
-    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(gone.select("doc_id"), "doc_id", "left_anti") \
+               .select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
