@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedyard.functions.text import clean_text
 from feedyard.plans.common import stop_words, topic_source
 from feedyard.schemas import POST_TOPIC, POST_WIRE_FIELDS, PROFILE_TOPIC, PROFILE_WIRE_FIELDS
-from feedyard.session import job_folder
+from feedyard.session import job_folder, keyed_state
 from feedyard.sinks.live_index import Transport, live_documents, live_writer
 from feedyard.sources.topics import TopicSource, decode, stream_topics
 from feedyard.streaming.runner import run_all_available
@@ -43,5 +43,6 @@ def live_index_delivery(spark: SparkSession, root: str, send: Transport, folder:
     documents = {"profiles": message_documents(profiles, PROFILE_WIRE_FIELDS, "profiles"),
                  "posts": message_documents(posts, POST_WIRE_FIELDS, "posts"),
                  "words": word_documents(posts, stop_words(spark, root), "word-count")}
-    run_all_available([(live_writer(stream, send, pause), f"{folder}/checkpoints/{name}")
-                       for name, stream in documents.items()])
+    with keyed_state(spark):
+        run_all_available([(live_writer(stream, send, pause), f"{folder}/checkpoints/{name}")
+                           for name, stream in documents.items()])

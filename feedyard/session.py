@@ -9,9 +9,13 @@ folder: if the setting is missing it raises, and the caller decides.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 # Settings that suit the jobs in this library at any scale.  AQE re-plans
 # joins from runtime sizes (broadcasting only sides that proved small),
 # splits skewed join partitions and coalesces small shuffle partitions.
@@ -25,8 +29,7 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
     # Running word counts keep one entry per distinct word forever; RocksDB
     # keeps that state off the JVM heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -46,6 +49,21 @@ def build_session(master: str | None = None, app_name: str = "feedyard",
     return builder.getOrCreate()
 
 
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, whatever the session prefers.
+
+    Spark's default state store holds one table per query, too few for the values and
+    lists that ``feedyard.streaming.state`` keeps.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output."""
     root = spark.sparkContext.getCheckpointDir()
