@@ -10,7 +10,7 @@ from feedyard.plans.landing import (accepted_lookups, enriched_repositories, lis
                                     lookup_rejects, profile_responses, repo_listings)
 from feedyard.plans.posts import FEED_COLUMNS, music_posts, raw_posts
 from feedyard.schemas import POST_TOPIC, PROFILE_TOPIC, PROFILE_WIRE_NAMES
-from feedyard.session import job_folder
+from feedyard.session import job_folder, keyed_state
 from feedyard.sinks.topic import publish, publish_stream
 from feedyard.sources.topics import TopicSource
 from feedyard.streaming.jobs import read_appended, run_append_stream
@@ -68,8 +68,10 @@ def live_profile_feed(spark: SparkSession, root: str, folder: str | None = None,
     profiles = accepted_lookups(responses).select(
         "login", F.unix_micros("fetched_at").alias("at"), "seq", "profile")
     met = met_owners(repositories.withColumn("at", F.unix_micros("fetched_at")), profiles)
-    run_append_stream(met.select("repo_id", F.timestamp_micros("listed").alias("listed_at"),
-                                 F.timestamp_micros("published").alias("published_at"), *PROFILE_WIRE_NAMES), folder)
+    with keyed_state(spark):
+        run_append_stream(met.select("repo_id", F.timestamp_micros("listed").alias("listed_at"),
+                                     F.timestamp_micros("published").alias("published_at"),
+                                     *PROFILE_WIRE_NAMES), folder)
     rows = read_appended(spark, folder)
     publish_stream(stream_parquet(spark, f"{folder}/rows", rows.schema), PROFILE_WIRE_NAMES,
                    target or TopicSource(path=f"{folder}/topic"), PROFILE_TOPIC, f"{folder}/checkpoints/topic")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from feedyard.plans.feeds import live_profile_feed
 from feedyard.plans.live import live_index_delivery
 from feedyard.session import STATE_STORE
 from tests.conftest import data_dir
@@ -22,3 +23,8 @@ def plain(spark):
 def test_live_index_delivery(plain, folder):
     live_index_delivery(plain, data_dir("sf0.001"), stand_in(f"{folder}/index"), f"{folder}/job")
     assert {index for index, _ in held(f"{folder}/index")[0]} == {"profiles", "posts", "word-count"}
+
+
+def test_live_profile_feed(plain, folder):
+    rows = live_profile_feed(plain, data_dir("sf0.001"), folder)
+    assert rows.count() == rows.select("repo_id").distinct().count() > 50
