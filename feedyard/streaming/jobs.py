@@ -14,6 +14,7 @@ from feedyard.functions.json import utf8_text
 from feedyard.functions.text import clean_text, words
 from feedyard.operators.keyed import first_by_key, latest_by_key
 from feedyard.operators.stopwords import explode_kept_words
+from feedyard.session import keyed_state
 from feedyard.sinks.index import current_documents, index_documents, write_batch
 from feedyard.sinks.merge import MergeTable
 from feedyard.sources.topics import TopicSource, decode, stream_topics
@@ -93,7 +94,8 @@ def run_first_landing_stream(spark: SparkSession, path: str, schema, key: str, o
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
 
-    run_available(passed.writeStream.outputMode("update").foreachBatch(write), f"{folder}/checkpoints/first")
+    with keyed_state(spark):
+        run_available(passed.writeStream.outputMode("update").foreachBatch(write), f"{folder}/checkpoints/first")
 
 
 def read_first_landings(spark: SparkSession, folder: str, key: str, order: str) -> DataFrame:

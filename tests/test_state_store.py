@@ -4,6 +4,8 @@ import pytest
 
 from feedyard.plans.feeds import live_profile_feed
 from feedyard.plans.live import live_index_delivery
+from feedyard.plans.posts import raw_posts
+from feedyard.plans.streams import post_stream_dedup
 from feedyard.session import STATE_STORE
 from tests.conftest import data_dir
 from tests.test_live_index import held, stand_in
@@ -28,3 +30,9 @@ def test_live_index_delivery(plain, folder):
 def test_live_profile_feed(plain, folder):
     rows = live_profile_feed(plain, data_dir("sf0.001"), folder)
     assert rows.count() == rows.select("repo_id").distinct().count() > 50
+
+
+def test_post_stream_dedup(plain, folder):
+    root = data_dir("sf0.001")
+    rows = post_stream_dedup(plain, root, folder)
+    assert rows.count() == raw_posts(plain, root).select("id_str").distinct().count()
