@@ -6,6 +6,7 @@ from feedyard.plans.feeds import live_profile_feed
 from feedyard.plans.live import live_index_delivery
 from feedyard.plans.posts import raw_posts
 from feedyard.plans.streams import post_stream_dedup
+from feedyard.plans.words import word_count_batch, word_count_changelog
 from feedyard.session import STATE_STORE
 from tests.conftest import data_dir
 from tests.test_live_index import held, stand_in
@@ -36,3 +37,9 @@ def test_post_stream_dedup(plain, folder):
     root = data_dir("sf0.001")
     rows = post_stream_dedup(plain, root, folder)
     assert rows.count() == raw_posts(plain, root).select("id_str").distinct().count()
+
+
+def test_word_count_changelog(plain, folder):
+    root = data_dir("sf0.001")
+    changes = word_count_changelog(plain, root, folder)
+    assert sorted(changes.select("word", "number").collect()) == sorted(word_count_batch(plain, root).collect())
