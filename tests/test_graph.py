@@ -4,6 +4,7 @@ import itertools
 
 import numpy as np
 
+from feedyard.operators import similarity
 from feedyard.operators.graph import connected_components, pagerank
 from feedyard.operators.similarity import jaccard_pairs
 from feedyard.plans import graph
@@ -94,3 +95,17 @@ def test_components_on_long_chains(spark):
     got = {r["id"]: (r["component"], r["size"]) for r in connected_components(df).collect()}
     assert got == {**{i: (0, 200) for i in range(200)},
                    **{1000 + i: (1000, 100) for i in range(100)}}
+
+
+def test_similar_sets_of_all_sizes_and_crowds(spark, monkeypatch):
+    """Small limits, so that a few sets are too large to travel whole and crowds are dealt out."""
+    monkeypatch.setattr(similarity, "WHOLE_SET", 6)
+    monkeypatch.setattr(similarity, "CROWD", 4)
+    rng = np.random.default_rng(5)
+    sets = {k: {int(e) for e in rng.integers(0, 9, rng.integers(1, 14))} for k in range(60)}
+    df = spark.createDataFrame([(k, e) for k, s in sets.items() for e in s], "k bigint, e int")
+    for threshold, least in ((0.5, 2), (0.7, 1)):
+        found = [(r.a, r.b, r.shared) for r in jaccard_pairs(df, "k", "e", threshold, least).collect()]
+        expected = [(a, b, len(sets[a] & sets[b])) for a, b in itertools.combinations(sets, 2)
+                    if len(sets[a] & sets[b]) >= max(least, threshold * len(sets[a] | sets[b]))]
+        assert sorted(found) == sorted(expected)
