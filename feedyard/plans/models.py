@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.text import clean_text, words
+from feedyard.operators.lineage import checkpointed
 from feedyard.operators.ordering import top_k_per_group
 from feedyard.operators.stopwords import explode_kept_words
 from feedyard.plans.common import stop_words
@@ -93,12 +94,13 @@ def post_topic_clusters(spark: SparkSession, root: str, topics: int = 8, terms:
                               stop_words(spark, root), ["id_str"])
     docs = kept.groupBy("id_str").agg(F.collect_list("word").alias("words"))
     lda = LDA(k=topics, maxIter=10, optimizer="online", subsamplingRate=1.0, seed=seed)
-    model = Pipeline(stages=[HashingTF(numFeatures=TOPIC_FEATURES, inputCol="words",
-                                       outputCol="features"), lda]).fit(docs)
+    # Every step of the fit reads all posts again, so they are prepared once.
+    docs = checkpointed(HashingTF(numFeatures=TOPIC_FEATURES, inputCol="words", outputCol="features")
+                        .transform(docs))
     share = vector_to_array("topicDistribution").alias("d")
-    best = model.transform(docs).select("words", "id_str", share).select(
+    best = checkpointed(lda.fit(docs).transform(docs).select("words", "id_str", share).select(
         "id_str", "words", F.array_max("d").alias("weight"),
-        (F.array_position("d", F.array_max("d")) - 1).cast("int").alias("topic"))
+        (F.array_position("d", F.array_max("d")) - 1).cast("int").alias("topic")))
     uses = best.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
     total = uses.groupBy("word").agg(F.sum("count").alias("total"))
     weighed = uses.join(total, "word").withColumn(
