@@ -111,18 +111,17 @@ def post_hashtags(spark: SparkSession, root: str) -> DataFrame:
 def word_bigrams(spark: SparkSession, root: str) -> DataFrame:
     """Adjacent word pairs of cleaned post texts: occurrences and posts.
 
-    Pairs are generated inside each post's row (no shuffle), reduced per
-    (pair, post) and then per pair.
+    Pairs are generated and sorted inside each post's row, where a pair's first
+    occurrence counts the post; so one reduction per pair gives both counts.
     """
-    cleaned = clean_post_text(spark, root).select("id_str", words(F.col("clean")).alias("w"))
-    pairs = F.arrays_zip(F.slice(F.col("w"), 1, F.greatest(F.size("w") - 1, F.lit(0))),
-                         F.slice(F.col("w"), 2, F.greatest(F.size("w") - 1, F.lit(0))))
-    exploded = cleaned.where(F.size("w") >= 2).select(
-        "id_str", F.explode(pairs).alias("p")).select(
-        "id_str", F.col("p.0").alias("w1"), F.col("p.1").alias("w2"))
-    per_post = exploded.groupBy("w1", "w2", "id_str").agg(F.count(F.lit(1)).alias("n"))
-    return per_post.groupBy("w1", "w2").agg(F.sum("n").alias("pairs"),
-                                            F.count(F.lit(1)).alias("posts"))
+    cleaned = clean_post_text(spark, root).select(words(F.col("clean")).alias("w")).where(F.size("w") >= 2)
+    following = F.size("w") - 1
+    pairs = cleaned.select(F.sort_array(F.arrays_zip(
+        F.slice("w", 1, following).alias("w1"), F.slice("w", 2, following).alias("w2"))).alias("p"))
+    again = F.transform("p", lambda p, i: F.struct(
+        p["w1"].alias("w1"), p["w2"].alias("w2"), p.eqNullSafe(F.get("p", i - 1)).alias("again")))
+    return pairs.select(F.inline(again)).groupBy("w1", "w2").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(~F.col("again")).alias("posts"))
 
 
 def repeated_post_texts(spark: SparkSession, root: str) -> DataFrame:
