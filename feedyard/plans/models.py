@@ -95,8 +95,8 @@ def post_topic_clusters(spark: SparkSession, root: str, topics: int = 8, terms:
     docs = kept.groupBy("id_str").agg(F.collect_list("word").alias("words"))
     lda = LDA(k=topics, maxIter=10, optimizer="online", subsamplingRate=1.0, seed=seed)
     # Every step of the fit reads all posts again, so they are prepared once.
-    docs = checkpointed(HashingTF(numFeatures=TOPIC_FEATURES, inputCol="words", outputCol="features")
-                        .transform(docs))
+    docs = HashingTF(numFeatures=TOPIC_FEATURES, inputCol="words", outputCol="features") \
+        .transform(docs).checkpoint()
     share = vector_to_array("topicDistribution").alias("d")
     best = checkpointed(lda.fit(docs).transform(docs).select("words", "id_str", share).select(
         "id_str", "words", F.array_max("d").alias("weight"),
