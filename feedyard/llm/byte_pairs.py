@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,27 +38,35 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def replay_merges(pieces: list[bytes], ranks: dict[bytes, int], tokens: list[bytes]) \
-        -> Iterator[list[int]]:
+        -> Iterator[np.ndarray]:
     """The token ids of each piece.
 
     The lowest rank with a place left goes first, and within a piece the leftmost
     place; a merge that opens a lower rank hands over to it at once.
     """
-    single = [ranks[bytes([b])] for b in range(256)]
-    flat = b"".join(pieces)
-    token = [single[b] for b in flat]
+    single = np.array([ranks[bytes([b])] for b in range(256)])
+    flat = np.frombuffer(b"".join(pieces), np.uint8)
+    token = single[flat].tolist()
     after = list(range(1, len(flat) + 1))
     before = list(range(-1, len(flat) - 1))
     starts = np.cumsum([0, *map(len, pieces)]).tolist()
     for start, end in zip(starts, starts[1:]):
         if end > start:
             before[start] = after[end - 1] = -1
+    # The first pairs' ranks, looked up by their two bytes; none spans two pieces.
+    pair_ranks = np.full(1 << 16, -1)
+    for merged, rank in ranks.items():
+        if len(merged) == 2:
+            pair_ranks[merged[0] << 8 | merged[1]] = rank
+    first = np.full(len(flat), -1)
+    first[:-1] = pair_ranks[flat[:-1].astype(int) << 8 | flat[1:]]
+    first[np.array([start - 1 for start in starts if start], int)] = -1
+    rank_at = first.tolist()
+    order = np.argsort(first, kind="stable")
+    order = order[np.searchsorted(first[order], 0):]
+    found, cuts = np.unique(first[order], return_index=True)
     places: dict[int, list[int]] = defaultdict(list)
-    rank_at = [-1] * len(flat)
-    for i, j in enumerate(after):
-        if j > 0 and (rank := ranks.get(flat[i:i + 2])) is not None:
-            rank_at[i] = rank
-            places[rank].append(i)
+    places.update(zip(found.tolist(), (part.tolist() for part in np.split(order, cuts[1:]))))
     queue = list(places)
     heapq.heapify(queue)
     while queue:
@@ -70,6 +79,7 @@ def replay_merges(pieces: list[bytes], ranks: dict[bytes, int], tokens: list[byt
             gone, left = after[i], before[i]
             right = after[gone]
             token[i], after[i], rank_at[gone], rank_at[i] = rank, right, -1, -1
+            token[gone] = -1
             lower = False
             if right > 0:
                 before[right] = i
@@ -92,12 +102,11 @@ def replay_merges(pieces: list[bytes], ranks: dict[bytes, int], tokens: list[byt
                 heapq.heappush(queue, rank)
                 places[rank] += todo[n + 1:]
                 break
-    for start, end in zip(starts, starts[1:]):
-        ids, i = [], start if end > start else -1
-        while i >= 0:
-            ids.append(token[i])
-            i = after[i]
-        yield ids
+    left_over = np.array(token, int)
+    ends = np.concatenate([[0], np.cumsum(left_over >= 0)])[starts].tolist()
+    ids = left_over[left_over >= 0].astype("<u4")
+    for start, end in zip(ends, ends[1:]):
+        yield ids[start:end]
 
 
 class Encoder:
@@ -117,7 +126,7 @@ class Encoder:
         for k in range(0, len(new), REPLAY_PIECES):
             part = new[k:k + REPLAY_PIECES]
             ids = replay_merges([p.encode() for p in part], self.ranks, self.tokens)
-            self.known.update(zip(part, (np.array(i, "<u4").tobytes() for i in ids)))
+            self.known.update(zip(part, map(np.ndarray.tobytes, ids)))
         for pieces in cut:
             yield b"".join(map(self.known.__getitem__, pieces))
 
@@ -132,8 +141,13 @@ def token_table(ranks: dict[bytes, int]) -> list[bytes]:
 
 def decode(ids: Iterable[bytes], tokens: list[bytes]) -> Iterator[bytes]:
     """The bytes that each text's ids stand for."""
-    for one in ids:
-        yield b"".join(map(tokens.__getitem__, np.frombuffer(one, "<u4").tolist()))
+    coded = list(ids)
+    found = pa.array(tokens, pa.large_binary()).take(pa.array(np.frombuffer(b"".join(coded), "<u4")))
+    lengths = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(), dtype=int)])
+    ends = lengths[np.cumsum([0, *(len(one) // 4 for one in coded)])].tolist()
+    joined = found.buffers()[2].to_pybytes() if len(found) else b""  # the tokens one after the other
+    for start, end in zip(ends, ends[1:]):
+        yield joined[start:end]
 
 
 def _coded(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:

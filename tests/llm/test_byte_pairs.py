@@ -5,7 +5,8 @@ import sys
 import numpy as np
 import tiktoken
 
-from feedyard.llm.byte_pairs import Encoder, encoded_documents, read_ranks, replay_merges, token_table
+from feedyard.llm.byte_pairs import (Encoder, decode, encoded_documents, read_ranks, replay_merges,
+                                     token_table)
 from tests.llm.corpora import LETTERS, documents, odd_texts
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -55,3 +56,12 @@ def test_a_merge_that_opens_a_lower_rank_gives_way():
 
 def test_empty_table(spark):
     assert encoded_documents(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_ids_come_as_arrays_and_decode_in_one_go():
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256}
+    tokens = token_table(ranks)
+    coded = [ids.tobytes() for ids in replay_merges([b"", b"abb", b"", b"cab"], ranks, tokens)]
+    assert coded == [np.array(ids, "<u4").tobytes() for ids in ([], [256, 98], [], [99, 256])]
+    assert list(decode(coded, tokens)) == [b"", b"abb", b"", b"cab"]
+    assert list(decode([b""], tokens)) == [b""]
