@@ -94,7 +94,7 @@ def post_topic_clusters(spark: SparkSession, root: str, topics: int = 8, terms:
                               stop_words(spark, root), ["id_str"])
     docs = kept.groupBy("id_str").agg(F.collect_list("word").alias("words"))
     lda = LDA(k=topics, maxIter=10, optimizer="online", subsamplingRate=1.0, seed=seed)
-    # Every step of the fit reads all posts again, so they are prepared once.
+    # Every step of the fit reads all posts again, so they are prepared before it.
     docs = HashingTF(numFeatures=TOPIC_FEATURES, inputCol="words", outputCol="features") \
         .transform(docs).checkpoint()
     share = vector_to_array("topicDistribution").alias("d")
