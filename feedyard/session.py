@@ -11,10 +11,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_choosing_store = Lock()
 
 # Settings that suit the jobs in this library at any scale.  AQE re-plans
 # joins from runtime sizes (broadcasting only sides that proved small),
@@ -54,14 +56,16 @@ def keyed_state(spark: SparkSession) -> Iterator[None]:
     """Streams started inside keep their state in RocksDB, whatever the session prefers.
 
     Spark's default state store holds one table per query, too few for the values and
-    lists that ``feedyard.streaming.state`` keeps.
+    lists that ``feedyard.streaming.state`` keeps.  A stream goes on with the settings it
+    started with, so leave once it has started: jobs side by side take turns here.
     """
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
-    try:
-        yield
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    with _choosing_store:
+        before = spark.conf.get(STATE_STORE)
+        spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+        try:
+            yield
+        finally:
+            spark.conf.set(STATE_STORE, before)
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -88,9 +88,8 @@ def run_changelog(spark: SparkSession, source: TopicSource, topic: str, fields,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/changes/batch={batch_id}")
 
-    with keyed_state(spark):
-        run_available(changes.writeStream.outputMode("update").foreachBatch(write),
-                      f"{folder}/checkpoints/changes")
+    run_available(changes.writeStream.outputMode("update").foreachBatch(write),
+                  f"{folder}/checkpoints/changes", keyed_state(spark))
 
 
 def read_changelog(spark: SparkSession, folder: str) -> DataFrame:

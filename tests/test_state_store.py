@@ -1,13 +1,16 @@
 """Jobs with keyed state run in a session that has Spark's default state store."""
 
+from threading import Event, Thread
+
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from feedyard.plans.feeds import live_profile_feed
 from feedyard.plans.live import live_index_delivery
 from feedyard.plans.posts import raw_posts
 from feedyard.plans.streams import post_stream_dedup
 from feedyard.plans.words import word_count_batch, word_count_changelog
-from feedyard.session import STATE_STORE
+from feedyard.session import RECOMMENDED_CONF, STATE_STORE, keyed_state
 from tests.conftest import data_dir
 from tests.test_live_index import held, stand_in
 
@@ -23,6 +26,37 @@ def plain(spark):
     spark.conf.set(STATE_STORE, before)
 
 
+@pytest.fixture
+def shared(plain, monkeypatch):
+    """The same session, whose own choice also holds for other jobs while one runs."""
+    wait = StreamingQuery.awaitTermination
+
+    def awaited(query):
+        assert plain.conf.get(STATE_STORE) == DEFAULT
+        return wait(query)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", awaited)
+    return plain
+
+
+def test_jobs_side_by_side_start_with_keyed_state(plain):
+    inside, left, found = Event(), Event(), []
+
+    def other():
+        with keyed_state(plain):
+            inside.set()
+            left.wait(10)
+            found.append(plain.conf.get(STATE_STORE))
+
+    job = Thread(target=other)
+    with keyed_state(plain):
+        job.start()
+        inside.wait(1)
+    left.set()
+    job.join()
+    assert found == [RECOMMENDED_CONF[STATE_STORE]]
+
+
 def test_live_index_delivery(plain, folder):
     live_index_delivery(plain, data_dir("sf0.001"), stand_in(f"{folder}/index"), f"{folder}/job")
     assert {index for index, _ in held(f"{folder}/index")[0]} == {"profiles", "posts", "word-count"}
@@ -39,7 +73,7 @@ def test_post_stream_dedup(plain, folder):
     assert rows.count() == raw_posts(plain, root).select("id_str").distinct().count()
 
 
-def test_word_count_changelog(plain, folder):
+def test_word_count_changelog(shared, folder):
     root = data_dir("sf0.001")
-    changes = word_count_changelog(plain, root, folder)
-    assert sorted(changes.select("word", "number").collect()) == sorted(word_count_batch(plain, root).collect())
+    changes = word_count_changelog(shared, root, folder)
+    assert sorted(changes.select("word", "number").collect()) == sorted(word_count_batch(shared, root).collect())
