@@ -43,6 +43,5 @@ def live_index_delivery(spark: SparkSession, root: str, send: Transport, folder:
     documents = {"profiles": message_documents(profiles, PROFILE_WIRE_FIELDS, "profiles"),
                  "posts": message_documents(posts, POST_WIRE_FIELDS, "posts"),
                  "words": word_documents(posts, stop_words(spark, root), "word-count")}
-    with keyed_state(spark):
-        run_all_available([(live_writer(stream, send, pause), f"{folder}/checkpoints/{name}")
-                           for name, stream in documents.items()])
+    run_all_available([(live_writer(stream, send, pause), f"{folder}/checkpoints/{name}")
+                       for name, stream in documents.items()], keyed_state(spark))

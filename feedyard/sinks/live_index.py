@@ -105,5 +105,9 @@ def live_writer(documents: DataFrame, send: Transport, pause: float = 1.0) -> Da
         def streamWriter(self, schema, overwrite) -> BulkWriter:
             return BulkWriter(send, pause)
 
-    documents.sparkSession.dataSource.register(BulkIndex)
+    spark = documents.sparkSession
+    spark.dataSource.register(BulkIndex)
+    # Spark looks the name up in the thread's active session, and a thread of the caller's
+    # own has none until it makes a table.
+    spark.createDataFrame([], documents.schema)
     return documents.writeStream.format("bulk_index")

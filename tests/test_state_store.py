@@ -1,5 +1,6 @@
 """Jobs with keyed state run in a session that has Spark's default state store."""
 
+from concurrent.futures import ThreadPoolExecutor
 from threading import Event, Thread
 
 import pytest
@@ -57,8 +58,10 @@ def test_jobs_side_by_side_start_with_keyed_state(plain):
     assert found == [RECOMMENDED_CONF[STATE_STORE]]
 
 
-def test_live_index_delivery(plain, folder):
-    live_index_delivery(plain, data_dir("sf0.001"), stand_in(f"{folder}/index"), f"{folder}/job")
+def test_live_index_delivery(shared, folder):
+    with ThreadPoolExecutor() as pool:  # as beside other jobs
+        pool.submit(live_index_delivery, shared, data_dir("sf0.001"), stand_in(f"{folder}/index"),
+                    f"{folder}/job").result()
     assert {index for index, _ in held(f"{folder}/index")[0]} == {"profiles", "posts", "word-count"}
 
 
