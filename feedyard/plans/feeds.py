@@ -68,10 +68,9 @@ def live_profile_feed(spark: SparkSession, root: str, folder: str | None = None,
     profiles = accepted_lookups(responses).select(
         "login", F.unix_micros("fetched_at").alias("at"), "seq", "profile")
     met = met_owners(repositories.withColumn("at", F.unix_micros("fetched_at")), profiles)
-    with keyed_state(spark):
-        run_append_stream(met.select("repo_id", F.timestamp_micros("listed").alias("listed_at"),
-                                     F.timestamp_micros("published").alias("published_at"),
-                                     *PROFILE_WIRE_NAMES), folder)
+    run_append_stream(met.select("repo_id", F.timestamp_micros("listed").alias("listed_at"),
+                                 F.timestamp_micros("published").alias("published_at"),
+                                 *PROFILE_WIRE_NAMES), folder, keyed_state(spark))
     rows = read_appended(spark, folder)
     publish_stream(stream_parquet(spark, f"{folder}/rows", rows.schema), PROFILE_WIRE_NAMES,
                    target or TopicSource(path=f"{folder}/topic"), PROFILE_TOPIC, f"{folder}/checkpoints/topic")

@@ -7,6 +7,8 @@ readers return what the sinks hold.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,10 +73,11 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                 .json(f"{folder}/archive")
 
 
-def run_append_stream(stream: DataFrame, folder: str) -> None:
+def run_append_stream(stream: DataFrame, folder: str,
+                      starting: AbstractContextManager = nullcontext()) -> None:
     """Write an append-only stream to a Parquet folder (exactly once)."""
     run_available(stream.writeStream.format("parquet").option("path", f"{folder}/rows"),
-                  f"{folder}/checkpoints/rows")
+                  f"{folder}/checkpoints/rows", starting)
 
 
 def read_appended(spark: SparkSession, folder: str) -> DataFrame:

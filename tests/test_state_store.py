@@ -65,8 +65,8 @@ def test_live_index_delivery(shared, folder):
     assert {index for index, _ in held(f"{folder}/index")[0]} == {"profiles", "posts", "word-count"}
 
 
-def test_live_profile_feed(plain, folder):
-    rows = live_profile_feed(plain, data_dir("sf0.001"), folder)
+def test_live_profile_feed(shared, folder):
+    rows = live_profile_feed(shared, data_dir("sf0.001"), folder)
     assert rows.count() == rows.select("repo_id").distinct().count() > 50
 
 
