@@ -97,8 +97,8 @@ def run_first_landing_stream(spark: SparkSession, path: str, schema, key: str, o
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
 
-    with keyed_state(spark):
-        run_available(passed.writeStream.outputMode("update").foreachBatch(write), f"{folder}/checkpoints/first")
+    run_available(passed.writeStream.outputMode("update").foreachBatch(write), f"{folder}/checkpoints/first",
+                  keyed_state(spark))
 
 
 def read_first_landings(spark: SparkSession, folder: str, key: str, order: str) -> DataFrame:

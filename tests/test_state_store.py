@@ -70,10 +70,10 @@ def test_live_profile_feed(shared, folder):
     assert rows.count() == rows.select("repo_id").distinct().count() > 50
 
 
-def test_post_stream_dedup(plain, folder):
+def test_post_stream_dedup(shared, folder):
     root = data_dir("sf0.001")
-    rows = post_stream_dedup(plain, root, folder)
-    assert rows.count() == raw_posts(plain, root).select("id_str").distinct().count()
+    rows = post_stream_dedup(shared, root, folder)
+    assert rows.count() == raw_posts(shared, root).select("id_str").distinct().count()
 
 
 def test_word_count_changelog(shared, folder):
